@@ -17,7 +17,7 @@ def distinct_assets_per_period(daily_sketches: DataFrame) -> DataFrame:
     """The estimated number of assets per day, week and month, from stored daily sketches alone."""
     day = F.col("reference_date")
     starts = {"day": day, "week": F.trunc(day, "week"), "month": F.trunc(day, "month")}
-    periods = daily_sketches.select("sketch", *(start.alias(name) for name, start in starts.items()))
+    periods = daily_sketches.withColumns(starts)
     return (
         periods.unpivot("sketch", list(starts), "grain", "period_start")
         .groupBy("grain", "period_start")
@@ -27,7 +27,8 @@ def distinct_assets_per_period(daily_sketches: DataFrame) -> DataFrame:
 
 def daily_quantiles(history: DataFrame) -> DataFrame:
     """The count and estimated `QUANTILES` of each measure's finite values per UTC day."""
-    dated = history.where(F.isnotnull("ingestion_timestamp")).withColumn("reference_date", utc_date())
+    timed = history.where(F.isnotnull("ingestion_timestamp"))
+    dated = timed.withColumn("reference_date", utc_date())
     estimates = F.percentile_approx("value", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         dated.unpivot("reference_date", list(PROFILED_MEASURES), "measure", "value")

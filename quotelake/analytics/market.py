@@ -110,7 +110,8 @@ def band_changes(history: DataFrame) -> DataFrame:
 
 def chained_index(history: DataFrame) -> DataFrame:
     """A cap-weighted price index, chained daily over the assets that are present on both days."""
-    daily = last_of_day(usable(history, "price_usd", "market_cap_usd"), "price_usd", "market_cap_usd")
+    measures = ("price_usd", "market_cap_usd")
+    daily = last_of_day(usable(history, *measures), *measures)
     ratio = F.col("price_usd") / _on_previous_day("price_usd")
     weight = F.when(ratio.between(*PLAUSIBLE_DAILY_RATIO), _on_previous_day("market_cap_usd"))
     steps = daily.select(

@@ -8,6 +8,7 @@ from quotelake.operators.correlation import correlated_series
 from quotelake.operators.medians import array_median
 from quotelake.operators.series import as_of, decayed_averages
 from quotelake.operators.snapshots import last_of_day, price_points, time_slices, usable
+from quotelake.session import materialize
 
 LOOK_BACK_DAYS = (1, 7, 30)
 MIN_PAIRED_DAYS = 14
@@ -54,9 +55,13 @@ def rolling_statistics(history: DataFrame) -> DataFrame:
 def price_changes(history: DataFrame) -> DataFrame:
     """Each asset's newest price against the one known `LOOK_BACK_DAYS` earlier, and its first."""
     quotes = usable(history, "price_usd")
-    timed = F.struct("ingestion_timestamp", "price_usd")
-    ends = quotes.groupBy("id").agg(F.max(timed).alias("newest"), F.min(timed).alias("first"))
-    probes = ends.withColumn("days", F.explode(F.lit(list(LOOK_BACK_DAYS))))
+    time = F.col("ingestion_timestamp")
+    # At either end of the series, the highest price wins among quotes that share a time.
+    ends = quotes.groupBy("id").agg(
+        F.max(F.struct(time, "price_usd")).alias("newest"),
+        F.min_by("price_usd", F.struct(time, -F.col("price_usd"))).alias("first_usd"),
+    )
+    probes = materialize(ends).withColumn("days", F.explode(F.lit(list(LOOK_BACK_DAYS))))
     cut_off = hours_before("newest.ingestion_timestamp", F.col("days") * 24)
     price = F.col("newest.price_usd")
     change = price / F.col("base.price_usd") - 1
@@ -70,7 +75,7 @@ def price_changes(history: DataFrame) -> DataFrame:
                 F.max(F.when(F.col("days") == days, change)).alias(f"change_{days}d")
                 for days in LOOK_BACK_DAYS
             ),
-            F.max(price / F.col("first.price_usd") - 1).alias("change_total"),
+            F.max(price / F.col("first_usd") - 1).alias("change_total"),
         )
     )
 
@@ -106,7 +111,8 @@ def unusual_volumes(
         daily_values(history, "volume_usd24_hr")
         .withColumn("earlier", earlier)
         .where((F.size("earlier") >= min_days) & (volume >= factor * F.array_min("earlier")))
-        .select("id", "reference_date", volume, array_median(F.col("earlier")).alias("usual_volume"))
+        .withColumn("usual_volume", array_median(F.col("earlier")))
+        .select("id", "reference_date", volume, "usual_volume")
         .where(volume >= factor * F.col("usual_volume"))
         .withColumn("surge_ratio", volume / F.col("usual_volume"))
     )
@@ -117,7 +123,8 @@ def betas(history: DataFrame, benchmark_id: str, min_days: int = MIN_PAIRED_DAYS
     own, market = F.col("log_return"), F.col("market_return")
     returns = daily_returns(history).where(own.isNotNull())
     # One asset has one return per calendar day, which bounds the broadcast.
-    benchmark = returns.where(F.col("id") == benchmark_id).select("day_no", own.alias("market_return"))
+    leader = returns.where(F.col("id") == benchmark_id)
+    benchmark = leader.select("day_no", own.alias("market_return"))
     market_moves, own_moves = F.min(market) < F.max(market), F.min(own) < F.max(own)
     covariance = F.covar_pop(own, market)
     beta = F.when(own_moves, F.try_divide(covariance, F.var_pop(market))).otherwise(0.0)
@@ -144,7 +151,7 @@ def pairs_moving_together(
 
 
 def trend_signals(history: DataFrame) -> DataFrame:
-    """A fast and a slow exponential average at every snapshot; above 1, their ratio means a rise."""
+    """A fast and a slow exponential average at every snapshot; a ratio above 1 means a rise."""
     slices = time_slices(usable(history, "price_usd"))
     averages = decayed_averages(price_points(history), slices, "price_usd", TREND_HALF_LIFE_HOURS)
     return averages.withColumn("trend_ratio", F.col("fast_usd") / F.col("slow_usd"))

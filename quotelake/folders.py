@@ -16,6 +16,11 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(self.location)
         self._storage = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme and absolute path, as a catalog records it."""
+        return self._storage.makeQualified(self._path).toString()
+
     def child(self, name: str) -> "Folder":
         """The folder called `name` inside this one."""
         return Folder(self._spark, f"{self.location}/{name}")
@@ -34,6 +39,10 @@ class Folder:
         """Whether Spark would find something to read here; it skips `_` and `.` names."""
         return any(not name.startswith(("_", ".")) for name in self.names())
 
+    def create(self) -> None:
+        """Make the folder if it is missing."""
+        self._storage.mkdirs(self._path)
+
     def mark(self, name: str) -> None:
         """Leave an empty marker file in this folder."""
         self._storage.createNewFile(self.child(name)._path)
@@ -53,5 +62,5 @@ class Folder:
 
     def _new_child(self, prefix: str) -> "Folder":
         child = self.child(f"{prefix}-{uuid.uuid4().hex}")
-        self._storage.mkdirs(child._path)
+        child.create()
         return child

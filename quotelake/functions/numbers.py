@@ -8,23 +8,28 @@ from quotelake.functions.common import ColumnOrName, as_column
 # Spark's own cast is too generous: it reads `7d` as 7, `0x1p3` as 8 and `NaN` as a number that
 # exceeds every other. Only text that matches these patterns is handed to it.
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)"
-_NUMBER = rf"(?i)^\s*[+-]?(?:{_DECIMAL}(?:e[+-]?\d+)?|inf(?:inity)?)\s*\z"
-_MODEST_NUMBER = rf"(?i)^\s*[+-]?{_DECIMAL}(?:e[+-]?0*\d\d?)?\s*\z"
+_NUMBER = rf"[+-]?(?:{_DECIMAL}(?:[eE][+-]?\d+)?|(?i:inf|infinity))"
+_MODEST_NUMBER = rf"[+-]?{_DECIMAL}(?:[eE][+-]?0*\d\d?)?"
 
 
-def to_double(text: Column) -> Column:
-    """Decimal, exponent or infinity text as a double; null for anything else."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def _matches(text: Column, pattern: str, padded: bool) -> Column:
+    padding = r"\s*+" if padded else ""
+    return text.rlike(rf"\A{padding}{pattern}{padding}\z")
 
 
-def to_bigint(text: Column) -> Column:
+def to_double(text: Column, padded: bool = True) -> Column:
+    """Decimal, exponent or infinity text as a double, else null. `padded` allows outer spaces."""
+    return F.when(_matches(text, _NUMBER, padded), text.try_cast("double"))
+
+
+def to_bigint(text: Column, padded: bool = True) -> Column:
     """Text with a whole 64-bit value, such as `2`, `2.0` or `2e3`; null for anything else.
 
     The value passes through a decimal, because a double loses digits above 2**53.
     """
     exact = text.try_cast("decimal(38,18)")
-    whole = text.rlike(_MODEST_NUMBER) & (text.try_cast("double") % 1 == 0) & (exact % 1 == 0)
-    return F.when(whole, exact.try_cast("bigint"))
+    whole = (text.try_cast("double") % 1 == 0) & (exact == F.floor(exact))
+    return F.when(_matches(text, _MODEST_NUMBER, padded) & whole, exact.try_cast("bigint"))
 
 
 def nan_to_null_sql(column: str) -> str:

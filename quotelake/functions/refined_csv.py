@@ -31,50 +31,50 @@ def parse_file(text: ColumnOrName, schema: StructType) -> Column:
     Each has `misshapen` (wrong number of fields, or an unclosed quote), `mistyped` (a value that
     does not fit its column) and the typed `row`.
     """
-    body = F.regexp_replace(text, r"\A[^\n]*+\n?", "")
+    body = F.coalesce(F.get(F.split(text, "\n", 2), 1), F.lit(""))
     lines = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    fields = F.transform(lines, lambda line: _fields(line, len(schema)))
-    return F.transform(fields, lambda values: _judge(values, schema))
+    return F.transform(F.transform(lines, _fields), lambda fields: _judge(fields, schema))
 
 
-def _fields(line: Column, expected: int) -> Column:
-    """A record's unquoted fields, empty ones null; null unless there are `expected` of them."""
+def _fields(line: Column) -> Column:
+    """A record's unquoted fields, or null if its quotes are unsound. Most records have none."""
     terminated = F.concat(line, F.lit(","))
-    well_shaped = terminated.rlike(rf"\A(?:{_SOUND_FIELD}){{{expected}}}\z")
-    raw = F.regexp_extract_all(terminated, F.lit(_SOUND_FIELD), 1)
-    return F.when(well_shaped, F.transform(raw, _unquote))
+    quoted = F.transform(F.regexp_extract_all(terminated, F.lit(_SOUND_FIELD), 1), _unquote)
+    sound = terminated.rlike(rf"\A(?:{_SOUND_FIELD})++\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(sound, quoted)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _judge(fields: Column, schema: StructType) -> Column:
+    well_shaped = F.array_size(fields).eqNullSafe(len(schema))
     typed = F.struct(
         *(_convert(fields[at], item.dataType).alias(item.name) for at, item in enumerate(schema))
     )
 
     def verdict(row: Column) -> Column:
-        lost = (fields[at].isNotNull() & row[name].isNull() for at, name in enumerate(schema.names))
+        lost = (row[name].isNull() & (fields[at] != "") for at, name in enumerate(schema.names))
         return F.struct(
-            fields.isNull().alias("misshapen"),
-            reduce(or_, lost).alias("mistyped"),
+            (~well_shaped).alias("misshapen"),
+            F.when(well_shaped, reduce(or_, lost)).otherwise(False).alias("mistyped"),
             row.alias("row"),
         )
 
-    return once(typed, verdict)
+    return once(F.when(well_shaped, typed), verdict)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:
-    """A field as `data_type`, or null if it does not fit. Padded numbers do not fit."""
+    """A field as `data_type`, or null if it is empty or does not fit. Padded numbers do not fit."""
     match data_type:
         case DoubleType():
-            return F.when(~text.rlike(r"\s"), to_double(text))
+            return to_double(text, padded=False)
         case LongType():
-            return F.when(~text.rlike(r"\s"), to_bigint(text))
+            return to_bigint(text, padded=False)
         case TimestampType():
             return F.when(text.rlike(rf"\A{_INSTANT}\z"), text.try_cast(data_type))
         case DateType():
             return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast(data_type))
-    return text
+    return F.when(text != "", text)

@@ -12,7 +12,6 @@ from quotelake.functions.common import ColumnOrName, as_column
 MICROS_PER_HOUR = 3_600_000_000
 
 # Patterns of the stamps in folder names, file names and CSV fields.
-FOLDER_DAY = "yyyy/MM/dd"
 FILE_STAMP = "yyyyMMdd_HHmmss"
 RUN_DATE = "yyyyMMdd"
 RUN_STAMP = "yyyyMMdd'T'HHmmss"

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from quotelake.folders import Folder
 from quotelake.session import scratch_folder
 from quotelake.sinks import views
 from quotelake.sinks.tables import Table
@@ -23,8 +24,9 @@ class Lake:
         """The lake at `root`, with its database created if it is missing."""
         if not root or not database:
             raise ValueError("a lake needs both a root location and a database name")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": f"{root}/tables"})
-        return cls(spark, root.rstrip("/"), database)
+        lake = cls(spark, Folder(spark, root).uri, database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [lake.path("tables")])
+        return lake
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":

@@ -66,5 +66,5 @@ def _best_clustering(scaled: DataFrame, segments: int) -> KMeansModel:
         return model.summary.trainingCost, model
 
     with ThreadPoolExecutor(_STARTS) as pool:
-        fits = pool.map(inheritable_thread_target(fit), range(_STARTS))
+        fits = pool.map(inheritable_thread_target(scaled.sparkSession)(fit), range(_STARTS))
         return min(fits, key=lambda cost_and_model: cost_and_model[0])[1]

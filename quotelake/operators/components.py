@@ -48,7 +48,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Re-attach each node and its lesser neighbours to the least of them."""
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    moved = F.expr("if(neighbour = least, node, neighbour)")
     return (
         _with_least_neighbour(links)
         .select(moved.alias("node"), F.col("least").alias("neighbour"))

@@ -19,7 +19,9 @@ _FLOAT16_PEAK = 30_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def hash_series(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> Iterator[pa.RecordBatch]:
+def hash_series(
+    batches: Iterator[pa.RecordBatch], bits: int, tables: int
+) -> Iterator[pa.RecordBatch]:
     """Give each series (`id`, `days`, `values`) its buckets and a half-precision copy of itself."""
     for batch in batches:
         if not batch.num_rows:
@@ -40,7 +42,7 @@ def hash_series(batches: Iterator[pa.RecordBatch], bits: int, tables: int) -> It
 
 
 def _coarse_copy(days: np.ndarray, values: np.ndarray) -> bytes:
-    """One float16 per day from the first to the last, NaN in gaps. Correlation ignores the scale."""
+    """One float16 per day from the first to the last, NaN in gaps. Correlation ignores scale."""
     centred = values - np.median(values)
     dense = np.full(days[-1] - days[0] + 1, np.nan, np.float16)
     dense[days - days[0]] = centred / np.abs(centred).max() * _FLOAT16_PEAK

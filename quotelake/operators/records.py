@@ -27,8 +27,6 @@ RESERVED_COLUMNS = (
     "raw_path",
     "load_id",
     "asset",
-    "year",
-    "month",
     "day",
 )
 

@@ -14,7 +14,7 @@ from quotelake.operators.snapshots import (
     without_nan,
 )
 from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, MEASURES, PROCESSED_COLUMNS
-from quotelake.session import materialize
+from quotelake.session import materialized
 from quotelake.sinks.tables import Table
 
 SNAPSHOT_KEY = ("id", "ingestion_timestamp", "source_file")
@@ -25,7 +25,7 @@ def _one_row_per_key(batch: DataFrame) -> DataFrame:
     """A processed batch as history rows; of several versions of a snapshot, the greatest."""
     values = [name for name in PROCESSED_COLUMNS if name not in SNAPSHOT_KEY]
     chosen = greatest_per_key(batch.select(*PROCESSED_COLUMNS), SNAPSHOT_KEY, values)
-    return materialize(with_ingestion_metadata(chosen))
+    return with_ingestion_metadata(chosen)
 
 
 def insert_new_snapshots(batch: DataFrame, history: Table) -> None:
@@ -34,17 +34,18 @@ def insert_new_snapshots(batch: DataFrame, history: Table) -> None:
     A stored row's `ingestion_date` may differ from its timestamp's day, so no partition can be
     ruled out. The batch's time range lets Parquet statistics skip most of the table instead.
     """
-    rows = _one_row_per_key(batch)
     time = F.col("ingestion_timestamp")
-    span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-    stored = history.prepare(rows.schema).where(time.between(first, last) | time.isNull())
-    history.append(not_yet_stored(rows, stored, SNAPSHOT_KEY))
+    with materialized(_one_row_per_key(batch)) as rows:
+        span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+        stored = history.prepare(rows.schema).where(time.between(first, last) | time.isNull())
+        history.append(not_yet_stored(rows, stored, SNAPSHOT_KEY))
 
 
 def apply_corrections(batch: DataFrame, history: Table) -> None:
     """Upsert a processed batch: each snapshot replaces all stored rows with its key."""
-    history.replace_rows(_one_row_per_key(batch), SNAPSHOT_KEY)
+    with materialized(_one_row_per_key(batch)) as rows:
+        history.replace_rows(rows, SNAPSHOT_KEY)
 
 
 def backfill(raw_files: DataFrame, history: Table) -> None:
@@ -54,17 +55,18 @@ def backfill(raw_files: DataFrame, history: Table) -> None:
     """
     readable = file_documents(raw_files.where(envelope.is_readable("file_text")), "file_path")
     newest = greatest_per_key(readable, ["source_file"], ["ingestion_timestamp", "file_path"])
-    rows = with_ingestion_metadata(typed_records(newest)).select(*HISTORY_COLUMNS)
-    history.replace_rows(materialize(rows), ["source_file"])
+    records = with_ingestion_metadata(typed_records(newest)).select(*HISTORY_COLUMNS)
+    with materialized(records) as rows:
+        history.replace_rows(rows, ["source_file"])
 
 
 def unify(history: DataFrame, bulk_history: DataFrame, target: Table) -> None:
     """Fill `target` with `history` and the bulk rows whose asset and time `history` lacks."""
     key = ["id", "ingestion_timestamp"]
     bulk = bulk_history.withColumnsRenamed(BULK_TO_HISTORY)
-    new_keys = materialize(not_yet_stored(bulk.select(*key).distinct(), history, key))
-    added = join_on_equal(bulk, new_keys, key, "left_semi")
-    target.replace_all(history.unionByName(added, allowMissingColumns=True))
+    with materialized(not_yet_stored(bulk.select(*key).distinct(), history, key)) as new_keys:
+        added = join_on_equal(bulk, new_keys, key, "left_semi")
+        target.replace_all(history.unionByName(added, allowMissingColumns=True))
 
 
 def compact(history: DataFrame, target: Table) -> None:

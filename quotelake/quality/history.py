@@ -23,7 +23,9 @@ def row_counts(*critical: str) -> dict[str, Column]:
     }
 
 
-def run_all_checks(history: DataFrame, latest_view: DataFrame, history_view: DataFrame) -> DataFrame:
+def run_all_checks(
+    history: DataFrame, latest_view: DataFrame, history_view: DataFrame
+) -> DataFrame:
     """One `result` per `check_name`. All checks on the table share a single scan."""
     counts = row_counts(*CRITICAL_COLUMNS)
     per_snapshot = (
@@ -41,7 +43,8 @@ def run_all_checks(history: DataFrame, latest_view: DataFrame, history_view: Dat
         latest_view.agg(F.count("*").alias("latest_view_rows")),
         history_view.agg(F.count("*").alias("history_view_rows")),
     ]
-    return reduce(DataFrame.union, (row.unpivot([], None, "check_name", "result") for row in results))
+    as_rows = (result.unpivot([], None, "check_name", "result") for result in results)
+    return reduce(DataFrame.union, as_rows)
 
 
 def column_profile(table: DataFrame) -> DataFrame:

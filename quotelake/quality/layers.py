@@ -26,7 +26,7 @@ def first_records(raw_files: DataFrame, count: int = PREVIEW_RECORDS) -> DataFra
 
 
 def key_profile(raw_files: DataFrame) -> DataFrame:
-    """For each record key, how often it is there and filled, its JSON types and when it was seen."""
+    """For each record key: how often it is there and filled, its types and when it was seen."""
     documents = raw_files.select("modified_at", F.col("file_text").alias("document"))
     fields = unnest(documents, envelope.AS_VARIANT_MAP).select(
         "modified_at", F.posexplode_outer("record").alias("field_no", "field_name", "value")
@@ -104,11 +104,12 @@ def lost_in_coercion(responses: DataFrame) -> DataFrame:
     )
 
 
-def audit_refined_files(refined_files: DataFrame) -> DataFrame:
-    """For each CSV file, how many records it has and how many would make a load fail."""
+def checked_refined_files(refined_files: DataFrame) -> DataFrame:
+    """Each CSV file's typed `rows`, how many they are, and how many would make a load fail."""
     counts = once(
         parse_file("file_text", BULK_SCHEMA),
         lambda records: F.struct(
+            records["row"].alias("rows"),
             F.size(records).cast("bigint").alias("records"),
             *(
                 F.size(F.array_remove(records[fault], False)).cast("bigint").alias(fault)

@@ -65,7 +65,8 @@ def misreported_changes(history: DataFrame, tolerance_points: float = 2) -> Data
     """The snapshots whose 24-hour change disagrees with the price stored 24 to 25 hours before."""
     quotes = identified(history).where(is_finite_positive("price_usd"))
     reported = F.col("change_percent24_hr")
-    quote = F.struct("price_usd", F.when(is_finite(reported), reported).alias("change_percent24_hr"))
+    finite_change = F.when(is_finite(reported), reported).alias("change_percent24_hr")
+    quote = F.struct("price_usd", finite_change)
     points = (
         quotes.groupBy("id", "ingestion_timestamp")
         .agg(F.max(quote).alias("quote"))
@@ -90,7 +91,7 @@ def misreported_changes(history: DataFrame, tolerance_points: float = 2) -> Data
 
 
 def bulk_against_history(bulk_history: DataFrame, history: DataFrame, hours: int = 24) -> DataFrame:
-    """Each bulk price next to the newest history price of the preceding `hours`, if there is one."""
+    """Each bulk price next to the newest history price of the preceding `hours`, if any."""
     bulk = usable(bulk_history.withColumnsRenamed(BULK_TO_HISTORY), "price_usd")
     quotes = usable(history, "price_usd")
     time = F.col("ingestion_timestamp")

@@ -17,7 +17,8 @@ STALE_ASSETS_SQL = f"""
         SELECT id, max(ingestion_timestamp) AS last_seen,
                epoch_us(max(last_seen) OVER ()) - epoch_us(last_seen) AS behind
         FROM asset_history WHERE {sql.IDENTIFIED} GROUP BY id)
-    SELECT id, last_seen, behind // 3600000000 AS hours_behind FROM seen WHERE behind > 86400000000"""
+    SELECT id, last_seen, behind // 3600000000 AS hours_behind
+    FROM seen WHERE behind > 86400000000"""
 
 
 def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +133,8 @@ REPORTED_CHANGE_CHECK_SQL = f"""
            quote.reported AS change_percent24_hr,
            (quote.price_usd / base.price_usd - 1) * 100 AS implied_percent
     FROM points quote ASOF JOIN points base
-      ON quote.id = base.id AND quote.ingestion_timestamp - INTERVAL 24 HOURS >= base.ingestion_timestamp
+      ON quote.id = base.id
+     AND quote.ingestion_timestamp - INTERVAL 24 HOURS >= base.ingestion_timestamp
     WHERE base_at >= quote.ingestion_timestamp - INTERVAL 25 HOURS
       AND abs(quote.reported - implied_percent) > 2"""
 

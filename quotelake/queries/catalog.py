@@ -5,7 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.queries import audits, dashboards, gold, ingestion, models, operations, streams, upkeep
+from quotelake.queries import (
+    audits,
+    dashboards,
+    gold,
+    ingestion,
+    models,
+    operations,
+    streams,
+    upkeep,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -35,9 +35,11 @@ def asset_time_series(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSET_TIME_SERIES_SQL = f"""
     SELECT grain, id, {sql.utc_start("grain")} AS period_start, ingestion_timestamp AS snapshot_at,
            price_usd, volume_usd24_hr, market_cap_usd,
-           count(DISTINCT ingestion_timestamp) OVER (PARTITION BY grain, id, period_start) AS snapshots
+           count(DISTINCT ingestion_timestamp)
+               OVER (PARTITION BY grain, id, period_start) AS snapshots
     FROM (SELECT *, unnest(['day', 'hour']) AS grain FROM {sql.HISTORY}) WHERE {sql.IDENTIFIED}
-    QUALIFY row_number() OVER (PARTITION BY grain, id, period_start ORDER BY {sql.NEWEST_FIRST}) = 1"""
+    QUALIFY row_number() OVER (PARTITION BY grain, id, period_start
+                               ORDER BY {sql.NEWEST_FIRST}) = 1"""
 
 
 def compare_assets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,9 +73,11 @@ def latest_as_of_each_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATEST_AS_OF_EACH_DAY_SQL = f"""
     WITH daily AS {sql.DAILY_LATEST},
-    lives AS (SELECT id, min(day) AS first_day, max(max(day)) OVER () AS last_day FROM daily GROUP BY id),
+    lives AS (
+        SELECT id, min(day) AS first_day, max(max(day)) OVER () AS last_day FROM daily GROUP BY id),
     calendar AS (
-        SELECT id, first_day + unnest(range(last_day - first_day + 1))::INT AS reference_date FROM lives)
+        SELECT id, first_day + unnest(range(last_day - first_day + 1))::INT AS reference_date
+        FROM lives)
     SELECT calendar.id, reference_date, ingestion_timestamp AS snapshot_at, rank, price_usd,
            market_cap_usd, (reference_date - day)::INT AS age_days
     FROM calendar ASOF JOIN daily ON calendar.id = daily.id AND reference_date >= day"""
@@ -85,7 +89,8 @@ def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_CANDLES_SQL = f"""
-    SELECT id, {sql.utc_day()} AS reference_date, arg_min(price_usd, ingestion_timestamp) AS open_usd,
+    SELECT id, {sql.utc_day()} AS reference_date,
+           arg_min(price_usd, ingestion_timestamp) AS open_usd,
            max(price_usd) AS high_usd, min(price_usd) AS low_usd,
            arg_max(price_usd, ingestion_timestamp) AS close_usd, count(*) AS snapshots
     FROM {sql.PRICE_POINTS} GROUP BY ALL"""
@@ -112,8 +117,10 @@ def market_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MARKET_DOMINANCE_SQL = f"""
     WITH placed AS (
-        SELECT *, market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY reference_date) AS cap_share,
-               row_number() OVER (PARTITION BY reference_date ORDER BY market_cap_usd DESC, id) AS place
+        SELECT *, market_cap_usd / sum(market_cap_usd) OVER (PARTITION BY reference_date)
+                   AS cap_share,
+               row_number() OVER (PARTITION BY reference_date ORDER BY market_cap_usd DESC, id)
+                   AS place
         FROM {sql.daily("market_cap_usd")})
     SELECT today.*, yesterday.place - today.place AS places_gained
     FROM placed today LEFT JOIN placed yesterday
@@ -266,11 +273,13 @@ PRICE_TREND_SIGNALS_SQL = f"""
                pow(0.5, hours_since / 24) AS fast, pow(0.5, hours_since / 168) AS slow
         FROM {sql.PRICE_POINTS} WINDOW series AS (PARTITION BY id ORDER BY ingestion_timestamp)),
     smoothed AS (
-        SELECT id, place, ingestion_timestamp, price_usd, price_usd AS fast_usd, price_usd AS slow_usd
+        SELECT id, place, ingestion_timestamp, price_usd,
+               price_usd AS fast_usd, price_usd AS slow_usd
         FROM points WHERE place = 1
         UNION ALL
         SELECT new.id, new.place, new.ingestion_timestamp, new.price_usd,
-               fast * fast_usd + (1 - fast) * new.price_usd, slow * slow_usd + (1 - slow) * new.price_usd
+               fast * fast_usd + (1 - fast) * new.price_usd,
+               slow * slow_usd + (1 - slow) * new.price_usd
         FROM smoothed old JOIN points new ON new.id = old.id AND new.place = old.place + 1)
     SELECT * EXCLUDE (place), fast_usd / slow_usd AS trend_ratio FROM smoothed"""
 

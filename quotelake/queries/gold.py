@@ -175,7 +175,8 @@ QUALITY_REPORT_SQL = f"""
                count(*) - count(ingestion_timestamp) AS null_ingestion_timestamp,
                (SELECT count(*) FROM ({DUPLICATE_SNAPSHOTS_SQL})) AS duplicate_snapshots,
                count(*) FILTER {sql.SUSPICIOUS} AS suspicious_rows,
-               (SELECT count(*) FROM {sql.LATEST}) AS latest_view_rows, count(*) AS history_view_rows
+               (SELECT count(*) FROM {sql.LATEST}) AS latest_view_rows,
+               count(*) AS history_view_rows
         FROM {sql.HISTORY})
     FROM results UNPIVOT (result FOR check_name IN (COLUMNS(*)))"""
 

@@ -76,7 +76,8 @@ def per_asset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PER_ASSET_INGEST_SQL = f"""
     WITH answers AS (
-        SELECT DISTINCT * FROM asset_responses SEMI JOIN {sql.WATCHED} USING (run_id, asset_id_param)
+        SELECT DISTINCT * FROM asset_responses
+        SEMI JOIN {sql.WATCHED} USING (run_id, asset_id_param)
         WHERE status = 200)
     SELECT {sql.TYPED_RECORD}, asset_id_param, {_FILE_NAME} AS source_file,
            fetched_at AS ingestion_timestamp, {sql.INGESTION_METADATA}
@@ -101,7 +102,7 @@ BULK_INGEST_SQL = f"""
         SELECT {", ".join(f"{_bulk_value(name)} AS {name}" for name in BULK_TO_HISTORY)},
                ingestion_timestamp
         FROM {sql.records_of(_SUCCESSFUL_PAGES, "body")})
-    SELECT {", ".join(f"{sql.converted(n, column)} AS {n}" for n, column in BULK_TO_HISTORY.items())},
+    SELECT {", ".join(f"{sql.converted(n, kind)} AS {n}" for n, kind in BULK_TO_HISTORY.items())},
            ingestion_timestamp, {sql.utc_day()} AS ingestion_date, 'quote_api' AS source
     FROM texts"""
 
@@ -110,7 +111,9 @@ def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the per-asset answers that cannot be loaded, and list them with their reasons."""
     responses = read_dataset(spark, data_dir, "asset_responses")
     rejects = quarantine_responses(responses, Lake.scratch(spark)).read()
-    return rejects.select("response_id", "run_id", "asset_id_param", "status", "fetched_at", "reason")
+    return rejects.select(
+        "response_id", "run_id", "asset_id_param", "status", "fetched_at", "reason"
+    )
 
 
 RESPONSE_REJECTS_SQL = f"""
@@ -165,12 +168,13 @@ def transform_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw JSON layer into processed Parquet, and read the main columns back."""
     raw_files = read_dataset(spark, data_dir, "raw_files")
     rows = transform.transform_raw_layer(raw_files, Lake.scratch(spark))
-    absent = {name: F.lit(None).cast("string") for name in LATER_COLUMNS if name not in rows.columns}
+    absent = dict.fromkeys(set(LATER_COLUMNS) - set(rows.columns), F.lit(None).cast("string"))
     return rows.withColumns(absent).select(*PROCESSED_COLUMNS, *LATER_COLUMNS)
 
 
 TRANSFORM_RAW_FILES_SQL = f"""
-    SELECT {sql.TYPED_RECORD}, {sql.FILE_LINEAGE}, record ->> 'fullyDilutedUsd' AS fully_diluted_usd,
+    SELECT {sql.TYPED_RECORD}, {sql.FILE_LINEAGE},
+           record ->> 'fullyDilutedUsd' AS fully_diluted_usd,
            record ->> 'listingTier' AS listing_tier, record ->> 'APIRevision' AS api_revision
     FROM {sql.RAW_RECORDS}"""
 
@@ -216,7 +220,8 @@ REFINED_CSV_EXPORT_SQL = f"""
     SELECT * REPLACE (
         nullif(id, '') AS id, nullif(symbol, '') AS symbol, nullif(name, '') AS name,
         nullif(explorer, '') AS explorer, nullif(source, '') AS source,
-        {sql.utc_format("ingestion_timestamp", "%Y-%m-%dT%H:%M:%S.%f+00:00")} AS ingestion_timestamp,
+        {sql.utc_format("ingestion_timestamp", "%Y-%m-%dT%H:%M:%S.%f+00:00")}
+            AS ingestion_timestamp,
         ingestion_date::VARCHAR AS ingestion_date)
     FROM {sql.without_nan("bulk_history", sql.BULK_MEASURES)}"""
 

@@ -64,7 +64,8 @@ BULK_ATTEMPT_OUTCOMES_SQL = f"""
     WITH attempts AS (
         SELECT run_id, attempt_no, count(*) AS pages,
                count(*) FILTER (NOT {sql.GOOD_RESPONSE}) AS failed_pages,
-               sum(len({sql.record_list("body")}))::BIGINT AS records, max(fetched_at) AS finished_at
+               sum(len({sql.record_list("body")}))::BIGINT AS records,
+               max(fetched_at) AS finished_at
         FROM (SELECT DISTINCT * FROM bulk_responses) GROUP BY ALL)
     SELECT run_id, attempt_no, pages, failed_pages, failed_pages = 0 AS succeeded,
            if(succeeded, records, 0) AS loaded_records,
@@ -190,7 +191,7 @@ COERCION_LOSSES_SQL = f"""
 def refined_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refined CSV file, checked against the declared schema."""
     files = read_dataset(spark, data_dir, "refined_files")
-    return layers.audit_refined_files(files).drop("modified_at")
+    return layers.checked_refined_files(files).drop("modified_at", "rows")
 
 
 REFINED_FILE_AUDIT_SQL = f"""

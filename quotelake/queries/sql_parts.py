@@ -66,7 +66,7 @@ def records_of(relation: str, text: str) -> str:
 
 def without_nan(table: str, measures: tuple[str, ...] = MEASURES) -> str:
     """A table with NaN read as null."""
-    replaced = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in measures)
+    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in measures)
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
@@ -121,7 +121,8 @@ NEWEST_FIRST = ", ".join(
 )
 
 LATEST = f"""(
-    SELECT * FROM {HISTORY} QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
+    SELECT * FROM {HISTORY}
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY {NEWEST_FIRST}) = 1)"""
 
 DAILY_LATEST = f"""(
     SELECT *, {utc_day()} AS day FROM {HISTORY} WHERE {IDENTIFIED}
@@ -151,7 +152,8 @@ INGESTION_METADATA = f"'quote_api' AS source, {utc_day()} AS ingestion_date"
 
 RAW_RECORDS = records_of("raw_files", "file_text")
 
-RAW_HISTORY_ROWS = f"(SELECT {TYPED_RECORD}, {FILE_LINEAGE}, {INGESTION_METADATA} FROM {RAW_RECORDS})"
+RAW_HISTORY_ROWS = f"""(
+    SELECT {TYPED_RECORD}, {FILE_LINEAGE}, {INGESTION_METADATA} FROM {RAW_RECORDS})"""
 
 GOOD_RESPONSE = f"coalesce(status = 200 AND {record_list('body')} IS NOT NULL, false)"
 
@@ -182,7 +184,8 @@ _CSV_VALUES = {
 CSV_RECORDS = rf"""(
     WITH lines AS (
         SELECT file_path, regexp_replace(unnest(regexp_extract_all(
-            regexp_replace(file_text, '^[^\n]*\n?', ''), '(?:"[^"]*"?|[^"\n])+')), '\r$', '') AS line
+            regexp_replace(file_text, '^[^\n]*\n?', ''),
+            '(?:"[^"]*"?|[^"\n])+')), '\r$', '') AS line
         FROM refined_files),
     split AS (
         SELECT file_path, len(regexp_extract_all(line, '"')) % 2 = 1 AS unclosed,
@@ -190,7 +193,8 @@ CSV_RECORDS = rf"""(
                 FOR field IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^",])*),', 1)] AS fields
         FROM lines WHERE line <> ''),
     typed AS (
-        SELECT *, {", ".join(f"{value} AS {name}" for name, value in _CSV_VALUES.items())} FROM split)
+        SELECT *, {", ".join(f"{value} AS {name}" for name, value in _CSV_VALUES.items())}
+        FROM split)
     SELECT * EXCLUDE (fields, unclosed), unclosed OR len(fields) <> 15 AS misshapen,
            NOT misshapen AND list_count(fields)
                > {" + ".join(f"({name} IS NOT NULL)::INT" for name in _CSV_VALUES)} AS mistyped

@@ -92,7 +92,8 @@ STREAM_HOURLY_CANDLES_SQL = f"""
 def stream_status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flip of an asset's price status, kept current from a stream with late snapshots."""
     lake = Lake.scratch(spark)
-    quotes.follow_statuses(stream_dataset(spark, data_dir, "asset_history"), lake).awaitTermination()
+    snapshots = stream_dataset(spark, data_dir, "asset_history")
+    quotes.follow_statuses(snapshots, lake).awaitTermination()
     return quotes.status_changes(lake).read().drop("reference_date")
 
 
@@ -110,7 +111,8 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streamed quotes that are more than ten percent away from their asset's stored price."""
     lake = Lake.scratch(spark)
     quotes.store_alert_baselines(read_dataset(spark, data_dir, "asset_history"), lake)
-    quotes.follow_alerts(stream_dataset(spark, data_dir, "processed_batch"), lake).awaitTermination()
+    snapshots = stream_dataset(spark, data_dir, "processed_batch")
+    quotes.follow_alerts(snapshots, lake).awaitTermination()
     return quotes.price_alerts(lake).read().drop("reference_date")
 
 
@@ -128,7 +130,8 @@ STREAM_PRICE_ALERTS_SQL = f"""
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily data-quality counts, kept current from a stream."""
     lake = Lake.scratch(spark)
-    monitors.follow_quality(stream_dataset(spark, data_dir, "asset_history"), lake).awaitTermination()
+    snapshots = stream_dataset(spark, data_dir, "asset_history")
+    monitors.follow_quality(snapshots, lake).awaitTermination()
     return monitors.daily_quality(lake).read().select(
         "reference_date",
         "total_rows",
@@ -161,7 +164,8 @@ STREAM_FAILURE_EPISODES_SQL = """
                   >= lag(fetched_at) OVER (PARTITION BY asset_id_param ORDER BY fetched_at) AS opens
         FROM (SELECT DISTINCT * FROM asset_responses WHERE status IS DISTINCT FROM 200)),
     numbered AS (
-        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY asset_id_param ORDER BY fetched_at) AS episode
+        SELECT *, count(*) FILTER (opens)
+                  OVER (PARTITION BY asset_id_param ORDER BY fetched_at) AS episode
         FROM failures)
     SELECT asset_id_param, min(fetched_at) AS first_failure, max(fetched_at) AS last_failure,
            count(*) AS failures, count(*) FILTER (status = 429) AS throttled

@@ -61,8 +61,10 @@ def backfill_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BACKFILL_FROM_RAW_SQL = f"""
     WITH reprocessed AS (
-        SELECT {sql.TYPED_RECORD}, {sql.FILE_LINEAGE}, {sql.INGESTION_METADATA} FROM {sql.RAW_RECORDS}
-        QUALIFY rank() OVER (PARTITION BY source_file ORDER BY modified_at DESC, file_path DESC) = 1)
+        SELECT {sql.TYPED_RECORD}, {sql.FILE_LINEAGE}, {sql.INGESTION_METADATA}
+        FROM {sql.RAW_RECORDS}
+        QUALIFY rank() OVER (PARTITION BY source_file
+                             ORDER BY modified_at DESC, file_path DESC) = 1)
     FROM asset_history ANTI JOIN reprocessed USING (source_file) UNION ALL FROM reprocessed"""
 
 

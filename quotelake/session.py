@@ -13,6 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -82,10 +83,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a cache, the result survives the loss of executors without being computed again, and
     the optimizer knows its true size.
     """
-    spark = frame.sparkSession
-    location = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    return _write_and_read(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for one block. The files go when the block has succeeded."""
+    with shared_folder(frame.sparkSession).staging_child("quotelake") as folder:
+        yield _write_and_read(frame, folder.location)
+
+
+def _write_and_read(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
 
 
 @contextmanager

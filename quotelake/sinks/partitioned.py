@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from quotelake.folders import Folder
 from quotelake.session import session_settings
 
 _WRITE_SETTINGS = {
@@ -34,6 +35,8 @@ def write_partitioned(
     """
     if not location:
         raise ValueError("an output location is required")
+    # An overwrite commits folder by folder; with nothing to replace, an append is much quicker.
+    mode = "overwrite" if replace and Folder(rows.sparkSession, location).has_data() else "append"
     laid_out = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         (
@@ -43,7 +46,7 @@ def write_partitioned(
             # Hadoop commits whatever lies in the job's staging folder, including what a killed
             # writer left there. An attempt number of its own keeps this job from adopting that.
             .option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-            .mode("overwrite" if replace else "append")
+            .mode(mode)
             .partitionBy(*partition_by)
             .save(location)
         )

@@ -53,10 +53,13 @@ class Table:
     def prepare(self, schema: StructType) -> DataFrame:
         """Get the table ready for rows of `schema`, and return what it holds.
 
-        Creates it, adds the columns it lacks and completes a replacement that was cut short. A
+        Creates it, adds the columns it lacks and completes what a crashed writer left undone. A
         job that derives new rows from stored ones must read through this, not through `read`.
         """
-        if not self.spark.catalog.tableExists(self.name):
+        if self.spark.catalog.tableExists(self.name):
+            self._check_location()
+            self._register_partitions()
+        else:
             self._create(schema)
         known = {name.lower() for name in self.spark.table(self.name).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
@@ -141,14 +144,22 @@ class Table:
     def _folder(self) -> Folder:
         return Folder(self.spark, self.location)
 
+    def _check_location(self) -> None:
+        """Refuse to write files that the catalog's table of this name would never show."""
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        locations = [row.data_type for row in description if row.col_name == "Location"]
+        if not locations or Folder(self.spark, locations[-1]).uri != self._folder().uri:
+            raise ValueError(f"{self.name} already exists, but not at {self.location}")
+
     def _create(self, schema: StructType) -> None:
         """Register the table. Files left by a catalog that is gone decide its columns."""
+        self._folder().create()
         adopting = self._folder().has_data()
         if adopting:
             found = self.spark.read.option("mergeSchema", True).parquet(self.location).schema
             declared = {field.name: field for field in schema if field.name == self.partition_by}
             schema = StructType([declared.get(field.name, field) for field in found])
-        location = self.location.replace("\\", "\\\\").replace("'", "\\'")
+        location = self._folder().uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
             f" PARTITIONED BY ({self.partition_by}) LOCATION '{location}'"

@@ -7,7 +7,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 
 def read_text_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """`file_path`, `file_text` and `modified_at` of the UTF-8 files at any depth below `location`."""
+    """`file_path`, `file_text` and `modified_at` of the UTF-8 files anywhere below `location`."""
     return _as_text(spark.read.format("binaryFile").options(**_search(pattern)).load(location))
 
 

@@ -74,9 +74,8 @@ class RestService:
             timeout=timeout,
             connections=self.connections,
         )
-        answers = requests.repartition(self.tasks, "run_id", "request_no").mapInArrow(
-            lambda batches: call(batches), f"{requests.schema.toNullable().toDDL()}, {ANSWER_COLUMNS}"
-        )
+        schema = f"{requests.schema.toNullable().toDDL()}, {ANSWER_COLUMNS}"
+        answers = requests.repartition(self.tasks, "run_id", "request_no").mapInArrow(call, schema)
         responses = answers.select(
             F.xxhash64("run_id", "request_no", "fetched_at").alias("response_id"),
             "run_id",

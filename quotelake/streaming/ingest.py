@@ -11,7 +11,7 @@ from quotelake.operators.joins import not_yet_stored
 from quotelake.operators.records import file_documents, response_documents, typed_records
 from quotelake.operators.snapshots import with_ingestion_metadata, without_nan
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
-from quotelake.session import cached
+from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table
 from quotelake.sources.service import each_response_once
 from quotelake.streaming.runner import start
@@ -36,7 +36,8 @@ def load_raw_file_batch(raw_files: DataFrame, lake: Lake, batch_id: int) -> None
     named = raw_files.withColumn("source_file", base_name("file_path"))
     by_other_jobs = lake.history.prepare(rows_of(raw_files).schema).where(F.isnull("raw_path"))
     names = not_yet_stored(named.select("source_file").distinct(), by_other_jobs, ["source_file"])
-    with cached(named.join(names, "source_file", "left_semi")) as new_files:
+    with materialized(names) as new_names:
+        new_files = named.join(new_names, "source_file", "left_semi")
         quarantine_raw_files(new_files, lake)
         lake.history.append_missing(rows_of(new_files), ["raw_path", "record_no"])
 

@@ -25,7 +25,8 @@ def daily_quality(lake: Lake) -> Table:
 
 def follow_quality(snapshots: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep `daily_quality` current. A late row counts on its own day."""
-    checked = snapshots.select("id", "rank", "symbol", *MEASURES, utc_date().alias("reference_date"))
+    day = utc_date().alias("reference_date")
+    checked = snapshots.select("id", "rank", "symbol", *MEASURES, day)
     return start(without_nan(checked), recount_days, lake, "daily_quality", every)
 
 
@@ -37,7 +38,8 @@ def recount_days(snapshots: DataFrame, lake: Lake, batch_id: int) -> None:
     """
     counts = row_counts("price_usd", "symbol")
     tallies = lake.table("quality_tallies", "reference_date", "id")
-    new = snapshots.groupBy("reference_date", "id", F.lit(batch_id).cast("bigint").alias("batch_id"))
+    batch = F.lit(batch_id).cast("bigint").alias("batch_id")
+    new = snapshots.groupBy("reference_date", "id", batch)
     tallies.append_missing(
         new.agg(*(count.alias(name) for name, count in counts.items())),
         ["reference_date", "id", "batch_id"],

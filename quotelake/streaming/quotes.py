@@ -42,7 +42,8 @@ def current_quotes(lake: Lake) -> Table:
 def follow_latest(snapshots: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep `current_quotes` current. The stream's state is one row per asset."""
     newest = F.max(F.struct(*recency_order_for(CURRENT_COLUMNS)))
-    latest = without_nan(snapshots).groupBy("id").agg(*(newest[c].alias(c) for c in CURRENT_COLUMNS))
+    shown = (newest[name].alias(name) for name in CURRENT_COLUMNS)
+    latest = without_nan(snapshots).groupBy("id").agg(*shown)
     rows = with_labels(latest).withColumn("bucket", id_bucket())
 
     def store(all_assets: DataFrame, lake: Lake, batch_id: int) -> None:
@@ -72,7 +73,8 @@ def merge_candles(quotes: DataFrame, lake: Lake, batch_id: int) -> None:
     )
     table = hourly_candles(lake)
     days = table.partitions_of(new)
-    opening, closing = F.min(F.struct("open_at", "open_usd")), F.max(F.struct("close_at", "close_usd"))
+    opening = F.min(F.struct("open_at", "open_usd"))
+    closing = F.max(F.struct("close_at", "close_usd"))
     merged = (
         new.unionByName(table.prepare(new.schema).where(table.within(days)))
         .groupBy("id", "hour_start", "reference_date")

@@ -4,11 +4,26 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from quotelake.lake import Lake
 from quotelake.operators.slices import MIN_SLICE_ROWS_SETTING
 from quotelake.session import build_session, session_settings
 
+pytest.register_assert_rewrite("tests.support")
+
+# Every example is a Spark job, so there are few of them and failures are not shrunk.
+settings.register_profile(
+    "spark",
+    max_examples=4,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    phases=[Phase.explicit, Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

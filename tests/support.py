@@ -7,6 +7,8 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotelake.schemas import HISTORY_SCHEMA
 
@@ -44,10 +46,15 @@ def snapshot(asset, time, **values):
     return {"id": asset, "ingestion_timestamp": instant, "ingestion_date": day, **values}
 
 
+def arrow_table(rows, schema):
+    """An Arrow table from dicts, which may leave columns out, and a Spark schema."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return pa.Table.from_pylist(list(rows), to_arrow_schema(struct))
+
+
 def frame(spark, rows, schema):
     """A DataFrame from dicts, which may leave columns out."""
-    types = spark.createDataFrame([], schema).limit(0).toArrow().schema
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), types))
+    return spark.createDataFrame(arrow_table(rows, schema))
 
 
 def history(spark, rows):
@@ -60,6 +67,16 @@ def values(rows, *columns):
     return _tuples((rows.select(*columns) if columns else rows).toArrow())
 
 
+def local_path(location):
+    """The path behind a location on this machine."""
+    return Path(str(location).removeprefix("file:")).resolve()
+
+
+def data_files(location):
+    """The data files at any depth below a location."""
+    return set(local_path(location).rglob("part-*"))
+
+
 def run_sql(statement, data_dir):
     """A statement's result in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as connection:
@@ -96,7 +113,7 @@ def _tuples(table):
 
 
 def _sort_key(row):
-    """Nulls first and NaN last; floats are shortened so that their last digits cannot reorder rows."""
+    """Nulls first and NaN last. Floats are shortened, so their last digits cannot reorder rows."""
 
     def key(value):
         if value is None:
