@@ -131,6 +131,7 @@ def chained_index(history: DataFrame) -> DataFrame:
         .groupBy("reference_date")
         .agg(F.max(F.struct("since", "members", "growth")).alias("step"))
     )
+    # One row per day is left, so this window needs no partitioning.
     calendar = Window.orderBy("reference_date")
     linked = F.col("step.since") == F.lag("reference_date").over(calendar)
     return per_day.select(

@@ -7,7 +7,7 @@ from quotelake.functions.times import hours_before
 from quotelake.operators.correlation import correlated_series
 from quotelake.operators.medians import array_median
 from quotelake.operators.series import as_of, decayed_averages
-from quotelake.operators.snapshots import last_of_day, price_points, time_slices, usable
+from quotelake.operators.snapshots import last_of_day, price_series, time_slices, usable
 from quotelake.session import materialize
 
 LOOK_BACK_DAYS = (1, 7, 30)
@@ -66,7 +66,7 @@ def price_changes(history: DataFrame) -> DataFrame:
     price = F.col("newest.price_usd")
     change = price / F.col("base.price_usd") - 1
     return (
-        as_of(probes, price_points(history), time_slices(quotes), cut_off, "base")
+        as_of(probes, quotes, time_slices(quotes), cut_off, "base")
         .groupBy("id")
         .agg(
             F.max("newest.ingestion_timestamp").alias("snapshot_at"),
@@ -152,6 +152,6 @@ def pairs_moving_together(
 
 def trend_signals(history: DataFrame) -> DataFrame:
     """A fast and a slow exponential average at every snapshot; a ratio above 1 means a rise."""
-    slices = time_slices(usable(history, "price_usd"))
-    averages = decayed_averages(price_points(history), slices, "price_usd", TREND_HALF_LIFE_HOURS)
+    points, slices = price_series(history)
+    averages = decayed_averages(points, slices, "price_usd", TREND_HALF_LIFE_HOURS)
     return averages.withColumn("trend_ratio", F.col("fast_usd") / F.col("slow_usd"))

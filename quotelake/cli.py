@@ -6,7 +6,7 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +17,7 @@ from quotelake.queries.catalog import all_queries
 from quotelake.schemas import HISTORY_SCHEMA
 from quotelake.session import build_session
 from quotelake.sinks.processed import read_processed
+from quotelake.sinks.raw import read_asset_archive
 from quotelake.sinks.refined import write_refined
 from quotelake.sources.files import read_text_files, stream_text_files
 from quotelake.sources.runs import BULK, PER_ASSET, RunSettings
@@ -80,6 +81,11 @@ def _backfill(args: Namespace, lake: Lake) -> None:
     maintenance.backfill(read_text_files(lake.spark, args.folder, "*.json"), lake.history)
 
 
+def _replay_archive(args: Namespace, lake: Lake) -> None:
+    """Rebuild history rows from the answers that per-asset runs archived."""
+    maintenance.replay_archive(read_asset_archive(lake.spark, lake.asset_archive), lake.history)
+
+
 def _load_processed(args: Namespace, lake: Lake) -> None:
     """Load a folder of processed Parquet into history."""
     _LOADS[args.mode](read_processed(lake.spark, args.folder), lake.history)
@@ -89,6 +95,7 @@ def _load_processed(args: Namespace, lake: Lake) -> None:
 def _load_refined(args: Namespace, lake: Lake) -> None:
     """Load a folder of refined CSV files into the bulk table, each wholly or not at all."""
     bulk.load_refined_files(read_text_files(lake.spark, args.folder, "*.csv"), lake)
+    lake.publish_bulk_views()
 
 
 def _export_refined(args: Namespace, lake: Lake) -> None:
@@ -98,18 +105,18 @@ def _export_refined(args: Namespace, lake: Lake) -> None:
 
 def _unify(args: Namespace, lake: Lake) -> None:
     """Add the bulk table's snapshots that history lacks."""
-    maintenance.unify(lake.history.prepare(HISTORY_SCHEMA), lake.bulk_history.read(), lake.history)
+    maintenance.absorb_bulk_history(lake.bulk_history.read(), lake.history)
     lake.publish_views()
 
 
 def _compact(args: Namespace, lake: Lake) -> None:
     """Rewrite history without repeated rows, in few files per day."""
-    maintenance.compact(lake.history.prepare(HISTORY_SCHEMA), lake.history)
+    maintenance.compact(lake.history, args.since)
 
 
 def _thin(args: Namespace, lake: Lake) -> None:
     """Reduce older history to one row per asset and day."""
-    maintenance.thin(lake.history.prepare(HISTORY_SCHEMA), lake.history, args.keep_days)
+    maintenance.thin(lake.history, args.keep_days)
 
 
 def _check(args: Namespace, lake: Lake) -> None:
@@ -162,13 +169,14 @@ def _parser() -> argparse.ArgumentParser:
         "--every", help="keep running at this interval, such as '10 minutes'"
     )
     job("backfill", _backfill, "folder")
+    job("replay-archive", _replay_archive)
     job("load-processed", _load_processed, "folder").add_argument(
         "--mode", choices=_LOADS, default="append"
     )
     job("load-refined", _load_refined, "folder")
     job("export-refined", _export_refined, "folder")
     job("unify", _unify)
-    job("compact", _compact)
+    job("compact", _compact).add_argument("--since", type=date.fromisoformat, help="first day")
     job("thin", _thin).add_argument("--keep-days", type=int, default=maintenance.FULL_DETAIL_DAYS)
     job("check", _check)
 

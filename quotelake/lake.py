@@ -91,6 +91,11 @@ class Lake:
         """The view with every snapshot of the bulk path."""
         return self.name("assets_history_bulk")
 
+    @property
+    def bulk_latest_view(self) -> str:
+        """The view with each asset's newest snapshot of the bulk path."""
+        return self.name("assets_latest_bulk")
+
     def quarantine(self, kind: str) -> Table:
         """What a job set aside, with a `reason`, by the day on which it came (`received_on`)."""
         return self.table(f"rejected_{kind}", "received_on")
@@ -99,3 +104,9 @@ class Lake:
         """Create or replace the latest and history views over `table`, by default the history."""
         views.publish_latest_view(self.spark, table or self.history.name, self.latest_view)
         views.publish_history_view(self.spark, table or self.history.name, self.history_view)
+
+    def publish_bulk_views(self) -> None:
+        """Create or replace the latest and history views over the bulk table."""
+        table = self.bulk_history.name
+        views.publish_latest_view(self.spark, table, self.bulk_latest_view, views.BULK_LAYOUT)
+        views.publish_history_view(self.spark, table, self.bulk_history_view, views.BULK_LAYOUT)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import correlation_kernels as kernels
 from quotelake.session import materialize
 
-SERIES_PER_BUCKET = 64
+SERIES_PER_BUCKET = 128
 SERIES_PER_BLOCK = 1_000
 
 _MIN_BITS = 3

@@ -24,10 +24,11 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
 
     An anti join cannot broadcast its left side, so on its own it would shuffle all of `stored`
     for the smallest batch. Finding the matches first lets Spark broadcast a batch that is under
-    its size threshold and stream the table past it.
+    its size threshold and stream the table past it. For a larger batch, the stored keys are made
+    distinct before they are joined, so none is heavy.
     """
-    matches = join_on_equal(stored.select(*keys), batch.select(*keys), keys, "left_semi")
-    return join_on_equal(batch, matches.distinct(), keys, "left_anti")
+    matches = join_on_equal(stored.select(*keys).distinct(), batch.select(*keys), keys, "left_semi")
+    return join_on_equal(batch, matches, keys, "left_anti")
 
 
 def with_group_figure(

@@ -12,16 +12,17 @@ from quotelake.operators.slices import Slices, running_sum, total
 def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with the median of each of the non-null `columns`.
 
-    Spark's `median` gathers all of a group's values in one buffer. Here equal values are counted,
-    the counts are accumulated in slices, and only the one or two middle values remain.
+    Spark's `median` gathers all of a group's values in one buffer. Here they are counted off in
+    slices, and only the one or two in the middle remain.
     """
     group = [*keys, "_column"]
     values = rows.unpivot(list(keys), list(columns), "_column", "_value")
-    counted = Slices.plan(values, group, ["_value"]).scan(
-        values.groupBy(*group, "_value").count(),
-        _up_to_here=running_sum("count"),
-        _all=total("count"),
-    )
+    slices = Slices.plan(values, group, ["_value"])
+    if slices.heavy_ties:
+        values = values.groupBy(*group, "_value").count()
+    else:
+        values = values.withColumn("count", F.lit(1))
+    counted = slices.scan(values, _up_to_here=running_sum("count"), _all=total("count"))
     middle = counted.where("2 * _up_to_here >= _all AND 2 * (_up_to_here - count) <= _all")
     return middle.groupBy(*keys).agg(
         *(F.avg(F.when(F.col("_column") == name, F.col("_value"))).alias(name) for name in columns)

@@ -3,15 +3,16 @@
 Each takes `Slices` ordered by one time column, so no key's series has to fit in one task.
 """
 
+import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotelake.functions.times import MICROS_PER_HOUR, micros_between, period_start
-from quotelake.operators.joins import join_on_equal
+from quotelake.functions.times import MICROS_PER_HOUR
 from quotelake.operators.slices import (
-    SLICE,
+    Scan,
     Slices,
     following,
     last_known,
@@ -20,27 +21,30 @@ from quotelake.operators.slices import (
     running_sum,
 )
 
-# Terms of a decayed sum are scaled by 2 ** -n for n up to this, which a double holds with ease.
-_HALF_LIVES_PER_PIECE = 128
+# Within an era, terms are scaled by up to 2 ** 256 either way, which a double holds. What is a
+# whole era old has decayed by 2 ** 512, some 138 digits below a double's precision.
+_HALF_LIVES_PER_ERA = 512
 
 
 def as_of(probes: DataFrame, facts: DataFrame, slices: Slices, at: Column, name: str) -> DataFrame:
     """Give each probe the newest fact of its key at or before the instant `at`.
 
-    The fact arrives as the struct column `name`, null if there is none. `facts` has one row per
-    key and time. Both sides are merged onto one time line and the facts are carried forward, so
-    the work is one sort, and no probe is ever paired with more than its match.
+    The fact arrives as the struct column `name`, null if there is none; of simultaneous facts, the
+    greatest. Both sides are merged onto one time line and the facts are carried forward, so the
+    work is one sort, and no probe is ever paired with more than its match.
     """
     (time,) = slices.order
     fact_events = facts.select(
         *slices.keys, time, F.struct(*facts.drop(*slices.keys).columns).alias("_fact")
     )
+    if slices.heavy_ties:
+        fact_events = slices.greatest_of_ties(fact_events, "_fact")
     probe_events = probes.select(
         *slices.keys, at.alias(time), F.struct(*probes.drop(*slices.keys).columns).alias("_probe")
     )
     events = fact_events.unionByName(probe_events, allowMissingColumns=True)
     events = events.withColumn("_is_probe", F.isnotnull("_probe"))
-    matched = slices.scan(events, then_by=["_is_probe"], **{name: last_known("_fact")})
+    matched = slices.scan(events, then_by=["_is_probe", "_fact"], **{name: last_known("_fact")})
     return matched.where("_is_probe").select(*slices.keys, "_probe.*", name)
 
 
@@ -55,13 +59,13 @@ def stretches(points: DataFrame, slices: Slices, values: Sequence[str]) -> DataF
     state = F.col("_state")
     edges = (
         slices.scan(
-            points.select(*slices.keys, time, F.struct(*values).alias("_state")),
+            points.withColumn("_state", F.struct(*values)),
             _place=row_number(),
             _before=previous("_state"),
             _after=following("_state", time),
         )
         .select(
-            *slices.keys,
+            *slices.unit,
             time,
             "_state",
             "_place",
@@ -90,58 +94,72 @@ def stretches(points: DataFrame, slices: Slices, values: Sequence[str]) -> DataF
 def decayed_averages(
     points: DataFrame, slices: Slices, value: str, half_life_hours: Mapping[str, int]
 ) -> DataFrame:
-    """Add one exponential average of `value` per half-life, for unevenly spaced points.
+    """The keys, time and `value`, with one exponential average of it per named half-life.
 
     An average starts at the key's first value and then follows `w * previous + (1 - w) * value`,
     where `w` halves with every half-life since the previous point. Unrolled, it is the sum of all
-    earlier terms `(1 - w) * value`, each decayed by its age, and a sum can be split. The series is
-    cut into pieces; terms are decayed to the end of their piece and summed there, and each piece
-    starts from the decayed totals of the pieces before it.
+    terms `(1 - w) * value` so far, each decayed by its age, and a sum can be split.
     """
     (time,) = slices.order
-    piece_hours = _HALF_LIVES_PER_PIECE * min(half_life_hours.values())
-    piece = (*slices.keys, SLICE, "_piece_end")
-    piece_end = F.unix_micros(period_start(time, piece_hours)) + piece_hours * MICROS_PER_HOUR
-    to_piece_end = F.col("_piece_end") - F.unix_micros(time)
-    gap = micros_between(F.col("_before")[time], time)
-
-    def decay_exponent(micros: Column, name: str) -> Column:
-        return F.ln(F.lit(0.5)) * (micros / (half_life_hours[name] * MICROS_PER_HOUR))
-
-    def term(name: str) -> Column:
-        weight = F.coalesce(-F.expm1(decay_exponent(gap, name)), F.lit(1.0))
-        return weight * F.col(value) * F.exp(decay_exponent(to_piece_end, name))
-
-    def inherited(name: str) -> Column:
-        return F.aggregate(
-            "_earlier",
-            F.lit(0.0),
-            lambda so_far, old: so_far
-            + old[name] * F.exp(decay_exponent(F.col("_piece_end") - old["_piece_end"], name)),
+    now = F.unix_micros(time)
+    rows = slices.scan(points, _before=previous(now.alias("at")))
+    scans = {}
+    for name, hours in half_life_hours.items():
+        decay = _Decay(hours * MICROS_PER_HOUR, now)
+        weight = F.coalesce(-F.expm1(decay.exponent(F.col("_before.at"), now)), F.lit(1.0))
+        rows = decay.sum_in_slice(rows.withColumn(name, weight * F.col(value)), slices, name)
+        scans[name] = decay.sum_across_slices(name)
+    return slices.scan(rows, **scans).select(*slices.keys, time, value, *scans)
+
+
+@dataclass(frozen=True)
+class _Decay:
+    """Sums whose terms halve every `half_life`. That, and a row's time `now`, are microseconds."""
+
+    half_life: int
+    now: Column
+
+    def exponent(self, since: Column, until: Column) -> Column:
+        return math.log(0.5) * ((until - since) / self.half_life)
+
+    def aged(self, state: Column, until: Column) -> Column:
+        """What a `sum` that was valid `at` some time is worth at another; 0 if there is none."""
+        return F.coalesce(state["sum"] * F.exp(self.exponent(state["at"], until)), F.lit(0.0))
+
+    def sum_in_slice(self, rows: DataFrame, slices: Slices, name: str) -> DataFrame:
+        """Replace the terms in column `name` by their decayed sum since the slice began.
+
+        Valued at one common time, the middle of their era, terms add up in a plain running sum.
+        """
+        era = _HALF_LIVES_PER_ERA * self.half_life
+        middle = F.col("_middle")
+        in_slice = Window.partitionBy(*slices.unit).orderBy(middle, *slices.order)
+        in_era = Window.partitionBy(*slices.unit, middle).orderBy(*slices.order)
+        so_far = F.sum(self.aged(_state(F.col(name), self.now), middle)).over(in_era)
+        before = F.lag("_era").over(in_slice)
+        return (
+            rows.withColumn("_middle", self.now - F.pmod(self.now, F.lit(era)) + era // 2)
+            .withColumn("_era", _state(so_far, middle))
+            .withColumn("_ended", F.when(before["at"] < middle, before))
+            .withColumn("_ended", F.last("_ended", ignorenulls=True).over(in_slice))
+            .withColumn(name, sum(self.aged(F.col(part), self.now) for part in ("_era", "_ended")))
         )
 
-    def average(name: str) -> Column:
-        window = Window.partitionBy(*piece).orderBy(time)
-        own = F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return (F.col("_inherited")[name] + own) / F.exp(decay_exponent(to_piece_end, name))
+    def sum_across_slices(self, name: str) -> Scan:
+        """Add to the sums in column `name` what remains of the final sums of earlier slices."""
 
-    names = list(half_life_hours)
-    terms = (
-        slices.assign(slices.scan(points, _before=previous(time)))
-        .withColumn("_piece_end", piece_end)
-        .withColumns({name: term(name) for name in names})
-    )
-    earlier_pieces = (
-        Window.partitionBy(*slices.keys)
-        .orderBy(SLICE, "_piece_end")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    inheritances = (
-        terms.groupBy(*piece)
-        .agg(*(F.sum(name).alias(name) for name in names))
-        .withColumn("_earlier", F.collect_list(F.struct("_piece_end", *names)).over(earlier_pieces))
-        .select(*piece, F.struct(*(inherited(n).alias(n) for n in names)).alias("_inherited"))
-    )
-    return join_on_equal(terms, inheritances, piece, "inner").select(
-        *points.columns, *(average(name).alias(name) for name in names)
-    )
+        def fold(finals: Column, window: WindowSpec) -> Column:
+            earlier = F.collect_list(finals).over(window.rowsBetween(Window.unboundedPreceding, -1))
+            at = F.lag(finals).over(window)["at"]
+            return _state(F.aggregate(earlier, F.lit(0.0), lambda a, b: a + self.aged(b, at)), at)
+
+        return Scan(
+            within_slice=lambda _: F.col(name),
+            summary=lambda position: F.max_by(_state(F.col(name), self.now), position),
+            across_slices=fold,
+            combine=lambda own, inherited: own + self.aged(inherited, self.now),
+        )
+
+
+def _state(total: Column, at: Column) -> Column:
+    return F.struct(total.alias("sum"), at.alias("at"))

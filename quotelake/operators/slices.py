@@ -10,7 +10,7 @@ keys are never cut, and if no key is heavy the plan is a plain window.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,7 +34,12 @@ _CUT_FORMAT = {"timeZone": "UTC", "timestampFormat": ISO_INSTANT}
 
 @dataclass(frozen=True)
 class Scan:
-    """A window calculation in four parts, so that it can be stitched across slices."""
+    """A window calculation in four parts, so that it can be stitched across slices.
+
+    `within_slice` is its value as if the slice were the whole key. `summary` aggregates a slice,
+    given each row's position. `across_slices` turns the summaries into what a slice inherits from
+    the others, and `combine` corrects the first value with that, which is null for light keys.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
@@ -113,11 +118,17 @@ def last_known(column: str) -> Scan:
 
 @dataclass(frozen=True)
 class Slices:
-    """Where the heavy keys of some rows are cut. Build one with `Slices.plan`."""
+    """Where the heavy keys of some rows are cut. Build one with `Slices.plan`.
+
+    `heavy_ties` tells that a whole slice or more lies at a single position, where no cut can help.
+    Frames that the methods return keep their `SLICE` column and their layout, so a chain of calls
+    shuffles the rows only once.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     heavy_keys: tuple[int, ...] = ()
+    heavy_ties: bool = False
     cuts: Column | None = None
     cut_count: int = 0
 
@@ -140,46 +151,74 @@ class Slices:
             return uncut
 
         step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-        positions = rows.select(uncut._position().alias("cut"))
+        sample = rows.sample(step / slice_rows, seed=0).select(uncut._position().alias("cut"))
         place = F.row_number().over(Window.partitionBy("cut._key").orderBy("cut"))
+        cuts = F.sort_array(F.collect_list("cut"))
         found = (
-            positions.sample(step / slice_rows, seed=0)
-            .withColumn("place", place)
+            sample.withColumn("place", place)
             .where(F.col("place") % step == 0)
             .agg(
-                F.collect_set("cut._key").alias("heavy_keys"),
-                F.to_json(F.sort_array(F.collect_list("cut")), _CUT_FORMAT).alias("cuts"),
+                F.array_distinct(cuts["_key"]).alias("heavy_keys"),
+                F.size(F.collect_set("cut")).alias("distinct_cuts"),
+                F.to_json(cuts, _CUT_FORMAT).alias("cuts"),
                 F.count("*").alias("cut_count"),
             )
             .first()
         )
-        cut_type = ArrayType(positions.schema["cut"].dataType)
-        cuts = F.from_json(F.lit(found.cuts), cut_type, _CUT_FORMAT)
-        return cls(uncut.keys, uncut.order, tuple(sorted(found.heavy_keys)), cuts, found.cut_count)
+        cut_type = ArrayType(sample.schema["cut"].dataType)
+        return replace(
+            uncut,
+            heavy_keys=tuple(found.heavy_keys),
+            heavy_ties=found.distinct_cuts < found.cut_count,
+            cuts=F.from_json(F.lit(found.cuts), cut_type, _CUT_FORMAT),
+            cut_count=found.cut_count,
+        )
+
+    @property
+    def unit(self) -> tuple[str, ...]:
+        """The columns whose values name one slice: what a window may safely be partitioned by."""
+        return (*self.keys, SLICE) if self.heavy_keys else self.keys
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the `SLICE` column, which never decreases along a key's order."""
-        if not self.heavy_keys:
-            return rows.withColumn(SLICE, F.lit(0))
+        """If any key is heavy, add `SLICE`, which never decreases along a key's order."""
+        if not self.heavy_keys or SLICE in rows.columns:
+            return rows
         cuts_passed = once(self._position(), self._count_cuts_up_to)
         return rows.withColumn(SLICE, F.when(self._is_heavy(), cuts_passed).otherwise(0))
 
+    def greatest_of_ties(self, rows: DataFrame, value: str) -> DataFrame:
+        """One row per key and position, with the greatest `value` among the rows that share it.
+
+        This rides on the shuffle and the sort that `scan` needs anyway. Only heavy ties get a
+        shuffle of their own, so that they are merged where they are read.
+        """
+        if self.heavy_ties:
+            return rows.groupBy(*self.keys, *self.order).agg(F.max(value).alias(value))
+        position = F.struct(*self.order)
+        upcoming = F.lead(position).over(Window.partitionBy(*self.unit).orderBy(*self.order, value))
+        return (
+            self.assign(rows)
+            .withColumn("_tied", position.eqNullSafe(upcoming))
+            .where("NOT _tied")
+            .select(*self.unit, *self.order, value)
+        )
+
     def scan(self, rows: DataFrame, then_by: Sequence[str] = (), **scans: Scan) -> DataFrame:
-        """Add one column per scan. With `then_by`, the order must have no ties within a key."""
+        """Add one column per scan. Rows that tie even on `then_by` must be interchangeable."""
         order = (*self.order, *then_by)
         sliced = self.assign(rows)
-        in_slice = Window.partitionBy(*self.keys, SLICE).orderBy(*order)
+        in_slice = Window.partitionBy(*self.unit).orderBy(*order)
         local = sliced.withColumns(
             {name: scan.within_slice(in_slice) for name, scan in scans.items()}
         )
         if not self.heavy_keys:
-            return local.drop(SLICE)
+            return local
 
         carried = {f"_carried_{name}": scan for name, scan in scans.items()}
         over_slices = Window.partitionBy(*self.keys).orderBy(SLICE)
         summaries = (
             sliced.where(self._is_heavy())
-            .groupBy(*self.keys, SLICE)
+            .groupBy(*self.unit)
             .agg(*(scan.summary(F.struct(*order)).alias(name) for name, scan in carried.items()))
             .withColumns(
                 {name: s.across_slices(F.col(name), over_slices) for name, s in carried.items()}
@@ -190,8 +229,8 @@ class Slices:
             for name, scan in scans.items()
         }
         # A key with n cuts has at most n + 1 slices, so the summaries number 2 * cut_count or less.
-        joined = join_on_equal(local, F.broadcast(summaries), [*self.keys, SLICE], "left")
-        return joined.withColumns(stitched).drop(SLICE, *carried)
+        joined = join_on_equal(local, F.broadcast(summaries), self.unit, "left")
+        return joined.withColumns(stitched).drop(*carried)
 
     def _key_hash_sql(self) -> str:
         return f"xxhash64({', '.join(self.keys) or 0})"

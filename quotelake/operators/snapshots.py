@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.labels import market_cap_band, price_status
 from quotelake.functions.numbers import is_finite_positive, nan_to_null_sql
 from quotelake.functions.times import utc_date
-from quotelake.operators.slices import Slices, running_sum, total
+from quotelake.operators.slices import Slices, row_number, running_sum, total
 from quotelake.schemas import HISTORY_COLUMNS, SOURCE_NAME
 
 # Of two rows of one asset, the greater by these columns is the newer; null is lowest. The time
@@ -59,6 +59,13 @@ def time_slices(rows: DataFrame) -> Slices:
     return Slices.plan(rows, ["id"], ["ingestion_timestamp"])
 
 
+def price_series(history: DataFrame) -> tuple[DataFrame, Slices]:
+    """The `price_points`, with the slices in which to walk them and already laid out in those."""
+    quotes = usable(history, "price_usd")
+    slices = time_slices(quotes)
+    return slices.greatest_of_ties(quotes, "price_usd"), slices
+
+
 def recency_order_for(columns: Sequence[str]) -> tuple[str, ...]:
     """As much of `RECENCY_ORDER` as can change the values of `columns` in the newest row.
 
@@ -96,16 +103,37 @@ def last_of_day(rows: DataFrame, *measures: str) -> DataFrame:
     )
 
 
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` and the number of `copies` of each distinct row, with NaN read as null.
+
+    The other columns are compared by a 128-bit fingerprint, so that long texts are not shuffled.
+    """
+    # The hash passes over nulls, so the flags say which values are missing.
+    content = [part for name in rows.drop(*keys).columns for part in (F.isnull(name), name)]
+    fingerprint = (F.xxhash64(F.lit(half), *content) for half in range(2))
+    counted = without_nan(rows).groupBy(*keys, *fingerprint).agg(F.count("*").alias("copies"))
+    return counted.select(*keys, "copies")
+
+
 def with_recency(history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`id`, `columns` and `recency`, which numbers an asset's rows from 1 for the newest.
+    """`id`, `recency`, which numbers an asset's rows from 1 for the newest, and `columns`."""
+    order = recency_order_for(columns)
+    rows = without_nan(history).select("id", *order)
+    slices = Slices.plan(rows, ["id"], order)
+    if slices.heavy_ties:
+        numbered = _number_many_copies(rows, order)
+    else:
+        numbered = slices.scan(rows, _all=total(F.lit(1)), _place=row_number())
+    return numbered.select("id", (F.col("_all") - F.col("_place") + 1).alias("recency"), *columns)
+
+
+def _number_many_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add each row's `_place` among `_all` rows of its id, when some row has very many copies.
 
     No cut in the sort order can separate exact copies. They are counted instead, and travel as
     chunks of bounded size, whose `_share` of the copies gives the cuts something to fall between.
     """
-    order = recency_order_for(columns)
-    rows = without_nan(history).select("id", *order)
     slices = Slices.plan(rows.withColumn("_share", F.rand(1)), ["id"], [*order, "_share"])
-
     count, start = F.col("count"), F.col("_start")
     starts = F.sequence(F.lit(0).cast("bigint"), count - 1, F.lit(_COPIES_PER_CHUNK))
     chunks = (
@@ -115,7 +143,5 @@ def with_recency(history: DataFrame, columns: Sequence[str]) -> DataFrame:
         .withColumn("_share", start / count)
         .withColumn("_copies", F.least(count - start, F.lit(_COPIES_PER_CHUNK)))
     )
-    counted = slices.scan(chunks, _all=total("_copies"), _up_to_here=running_sum("_copies"))
-    newer = F.col("_all") - F.col("_up_to_here")
-    recency = F.explode(F.sequence(newer + 1, newer + F.col("_copies")))
-    return counted.select("id", recency.alias("recency"), *columns)
+    counted = slices.scan(chunks, _all=total("_copies"), _last=running_sum("_copies"))
+    return counted.withColumn("_place", F.explode(F.expr("sequence(_last - _copies + 1, _last)")))

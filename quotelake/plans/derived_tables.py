@@ -7,13 +7,7 @@ from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
 from quotelake.operators.joins import join_on_equal
 from quotelake.operators.series import stretches
-from quotelake.operators.snapshots import (
-    identified,
-    latest_snapshots,
-    price_points,
-    time_slices,
-    usable,
-)
+from quotelake.operators.snapshots import identified, latest_snapshots, time_slices, usable
 from quotelake.schemas import PROCESSED_COLUMNS
 from quotelake.sinks.tables import Table, id_bucket
 
@@ -88,17 +82,15 @@ def refresh_closes(batch: DataFrame, history: DataFrame, lake: Lake) -> Table:
     if not days:
         return table
 
-    time = F.col("ingestion_timestamp")
     first, last = F.lit(f"{min(days)}T00:00:00Z"), F.lit(f"{max(days)}T23:59:59.999999Z")
     touched = new.select(*key).distinct()
     known = (
-        price_points(history.where(time.between(first.cast("timestamp"), last.cast("timestamp"))))
-        .withColumn("reference_date", utc_date())
+        usable(history, "price_usd")
+        .where(F.col("ingestion_timestamp").between(F.to_timestamp(first), F.to_timestamp(last)))
+        .withColumns({"reference_date": utc_date(), "refreshed": F.lit(False)})
         .where(table.within(days))
     )
-    quotes = new.withColumn("refreshed", F.lit(True)).unionByName(
-        known.withColumn("refreshed", F.lit(False))
-    )
+    quotes = known.unionByName(new.withColumn("refreshed", F.lit(True)))
     fresh = _closes(quotes).where("refreshed")
     kept = table.prepare(fresh.schema).where(table.within(days)).join(touched, key, "left_anti")
     table.replace_partitions(kept.unionByName(fresh), days)
@@ -108,15 +100,13 @@ def refresh_closes(batch: DataFrame, history: DataFrame, lake: Lake) -> Table:
 def attribute_versions(history: DataFrame) -> DataFrame:
     """One row per stretch of time in which an asset kept its symbol, name and explorer link."""
     rows = identified(history).where(F.isnotnull("symbol") & F.isnotnull("name"))
-    points = (
-        rows.groupBy("id", "ingestion_timestamp")
-        .agg(F.max(F.struct(*ATTRIBUTES)).alias("attributes"))
-        .select("id", "ingestion_timestamp", "attributes.*")
-    )
-    return stretches(points, time_slices(rows), ATTRIBUTES).select(
+    slices = time_slices(rows)
+    described = rows.withColumn("attributes", F.struct(*ATTRIBUTES))
+    points = slices.greatest_of_ties(described, "attributes")
+    return stretches(points, slices, ["attributes"]).select(
         "id",
         F.col("stretch_no").cast("int").alias("version_no"),
-        *ATTRIBUTES,
+        "attributes.*",
         F.col("first_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),
     )

@@ -1,21 +1,30 @@
 """Jobs that change a stored history. Each can be run again, or after a crash, without harm."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import envelope
 from quotelake.functions.times import utc_date
 from quotelake.operators.joins import join_on_equal, not_yet_stored
-from quotelake.operators.records import file_documents, typed_records
+from quotelake.operators.records import file_documents, response_documents, typed_records
 from quotelake.operators.snapshots import (
     RECENCY_ORDER,
     greatest_per_key,
     with_ingestion_metadata,
     without_nan,
 )
-from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, MEASURES, PROCESSED_COLUMNS
+from quotelake.schemas import (
+    BULK_TO_HISTORY,
+    HISTORY_COLUMNS,
+    HISTORY_SCHEMA,
+    MEASURES,
+    PROCESSED_COLUMNS,
+)
 from quotelake.session import materialized
 from quotelake.sinks.tables import Table
+from quotelake.sources.service import each_response_once
 
 SNAPSHOT_KEY = ("id", "ingestion_timestamp", "source_file")
 FULL_DETAIL_DAYS = 30
@@ -28,24 +37,30 @@ def _one_row_per_key(batch: DataFrame) -> DataFrame:
     return with_ingestion_metadata(chosen)
 
 
-def insert_new_snapshots(batch: DataFrame, history: Table) -> None:
-    """Append the snapshots of a processed batch that `history` lacks.
+def _in_time_range_of(rows: DataFrame) -> Column:
+    """A filter that every timestamp in `rows` passes.
 
-    A stored row's `ingestion_date` may differ from its timestamp's day, so no partition can be
-    ruled out. The batch's time range lets Parquet statistics skip most of the table instead.
+    A stored row's `ingestion_date` may differ from its timestamp's day, so a search by key can rule
+    out no partition. This lets Parquet statistics skip most of the table instead.
     """
     time = F.col("ingestion_timestamp")
+    micros = F.unix_micros(time)
+    *span, any_null = rows.agg(F.min(micros), F.max(micros), F.max(time.isNull())).first()
+    inside = time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+    return (inside | time.isNull()) if any_null else inside
+
+
+def insert_new_snapshots(batch: DataFrame, history: Table) -> None:
+    """Append the snapshots of a processed batch that `history` lacks."""
     with materialized(_one_row_per_key(batch)) as rows:
-        span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
-        stored = history.prepare(rows.schema).where(time.between(first, last) | time.isNull())
+        stored = history.prepare(rows.schema).where(_in_time_range_of(rows))
         history.append(not_yet_stored(rows, stored, SNAPSHOT_KEY))
 
 
 def apply_corrections(batch: DataFrame, history: Table) -> None:
     """Upsert a processed batch: each snapshot replaces all stored rows with its key."""
     with materialized(_one_row_per_key(batch)) as rows:
-        history.replace_rows(rows, SNAPSHOT_KEY)
+        history.replace_rows(rows, SNAPSHOT_KEY, near=_in_time_range_of(rows))
 
 
 def backfill(raw_files: DataFrame, history: Table) -> None:
@@ -55,43 +70,89 @@ def backfill(raw_files: DataFrame, history: Table) -> None:
     """
     readable = file_documents(raw_files.where(envelope.is_readable("file_text")), "file_path")
     newest = greatest_per_key(readable, ["source_file"], ["ingestion_timestamp", "file_path"])
-    records = with_ingestion_metadata(typed_records(newest)).select(*HISTORY_COLUMNS)
+    _replace_by_source_file(newest, history)
+
+
+def replay_archive(archive: DataFrame, history: Table) -> None:
+    """Rebuild the rows that came from these archived per-asset answers, without the service."""
+    answers = each_response_once(archive).withColumn("status", F.lit(200))
+    _replace_by_source_file(response_documents(answers), history)
+
+
+def _replace_by_source_file(documents: DataFrame, history: Table) -> None:
+    records = with_ingestion_metadata(typed_records(documents)).select(*HISTORY_COLUMNS)
     with materialized(records) as rows:
         history.replace_rows(rows, ["source_file"])
 
 
-def unify(history: DataFrame, bulk_history: DataFrame, target: Table) -> None:
-    """Fill `target` with `history` and the bulk rows whose asset and time `history` lacks."""
+def absorb_bulk_history(bulk_history: DataFrame, history: Table) -> None:
+    """Append the bulk path's rows whose asset and time `history` lacks, in its spelling."""
     key = ["id", "ingestion_timestamp"]
     bulk = bulk_history.withColumnsRenamed(BULK_TO_HISTORY)
-    with materialized(not_yet_stored(bulk.select(*key).distinct(), history, key)) as new_keys:
-        added = join_on_equal(bulk, new_keys, key, "left_semi")
-        target.replace_all(history.unionByName(added, allowMissingColumns=True))
+    stored = history.prepare(HISTORY_SCHEMA).where(_in_time_range_of(bulk))
+    with materialized(not_yet_stored(bulk.select(*key).distinct(), stored, key)) as new_keys:
+        history.append(join_on_equal(bulk, new_keys, key, "left_semi"))
+
 
+def compacted(history: DataFrame) -> DataFrame:
+    """The distinct rows of `history`, without NaN, each under the day of its timestamp."""
+    # Adding zero turns -0.0 into 0.0 and changes nothing else.
+    plain_zeros = {name: F.col(name) + 0.0 for name in MEASURES}
+    return without_nan(_refiled(history)).withColumns(plain_zeros).distinct()
+
+
+def _refiled(history: DataFrame) -> DataFrame:
+    return history.withColumn("ingestion_date", F.coalesce(utc_date(), "ingestion_date"))
 
-def compact(history: DataFrame, target: Table) -> None:
-    """Fill `target` with the distinct rows of `history`, each under the day of its timestamp.
 
-    `history` may be the content of `target`, which stays as it is until the rewrite is complete.
+def compact(history: Table, since: date | None = None) -> None:
+    """Compact the table in place, in few sorted files per day.
+
+    With `since`, only the days from then on are rewritten, and those to which their misfiled rows
+    belong. The old files stay until the new ones are complete.
     """
-    # Adding zero turns -0.0 into 0.0 and changes nothing else.
-    repaired = without_nan(history).withColumns(
-        {
-            **{name: F.col(name) + 0.0 for name in MEASURES},
-            "ingestion_date": F.coalesce(utc_date(), "ingestion_date"),
-        }
-    )
-    target.replace_all(repaired.distinct())
+    stored = history.prepare(HISTORY_SCHEMA)
+    if since is None:
+        history.replace_all(compacted(stored))
+        return
+    days, due = set(), history.partitions_of(stored.where(F.col("ingestion_date") >= since))
+    while due:
+        days |= due
+        due = history.partitions_of(_refiled(stored.where(history.within(due)))) - days
+    history.replace_partitions(compacted(stored.where(history.within(days))), days)
 
 
-def thin(history: DataFrame, target: Table, full_detail_days: int = FULL_DETAIL_DAYS) -> None:
-    """Fill `target` with `history`, keeping only each asset's last row of every older day.
+def thinned(history: DataFrame, full_detail_days: int = FULL_DETAIL_DAYS) -> DataFrame:
+    """`history` with only each asset's last row of every older day.
 
     A day is older if it lies more than `full_detail_days` before the last day in `history`.
     """
-    last_day = history.agg(F.max(utc_date())).first()[0]
-    age = F.datediff(F.lit(last_day).cast("date"), "_day")
-    is_old = F.coalesce(age > full_detail_days, F.lit(False))
-    rows = without_nan(history).withColumn("_day", utc_date())
-    daily = greatest_per_key(rows.where(is_old), ["id", "_day"], RECENCY_ORDER)
-    target.replace_all(rows.where(~is_old).unionByName(daily).drop("_day"))
+    return _last_of_old_days(history, _is_old(history, full_detail_days))
+
+
+def thin(history: Table, full_detail_days: int = FULL_DETAIL_DAYS) -> None:
+    """Thin the table in place, rewriting only the partitions that can lose a row."""
+    stored = history.prepare(HISTORY_SCHEMA)
+    is_old = _is_old(stored, full_detail_days)
+    crowded = (
+        stored.where(is_old)
+        .groupBy("id", utc_date())
+        .agg(F.count("*").alias("rows"), F.collect_set(F.struct("ingestion_date")).alias("filed"))
+        .where("rows > 1")
+    )
+    days = history.partitions_of(crowded.select(F.inline("filed")))
+    history.replace_partitions(_last_of_old_days(stored.where(history.within(days)), is_old), days)
+
+
+def _is_old(history: DataFrame, full_detail_days: int) -> Column:
+    """A comparison of the bare timestamp, which Parquet statistics can answer."""
+    last_day = history.agg(F.max(F.unix_date(utc_date()))).first()[0] or 0
+    first_kept = F.timestamp_seconds(F.lit((last_day - full_detail_days) * 86_400))
+    return F.col("ingestion_timestamp").isNotNull() & (F.col("ingestion_timestamp") < first_kept)
+
+
+def _last_of_old_days(history: DataFrame, is_old: Column) -> DataFrame:
+    rows = without_nan(history)
+    old = rows.where(is_old).withColumn("_day", utc_date())
+    daily = greatest_per_key(old, ["id", "_day"], RECENCY_ORDER).drop("_day")
+    return rows.where(~is_old).unionByName(daily)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.labels import is_suspicious, suspicious_value_rules
 from quotelake.operators.joins import join_on_equal
-from quotelake.operators.snapshots import without_nan
+from quotelake.operators.snapshots import count_copies, without_nan
 from quotelake.sinks.views import with_table_names
 
 CRITICAL_COLUMNS = ("id", "symbol", "price_usd", "ingestion_timestamp")
@@ -81,9 +81,12 @@ def repeated_ids(relations: Mapping[str, DataFrame]) -> DataFrame:
 def repeated_snapshots(history: DataFrame) -> DataFrame:
     """Asset and time pairs with several rows (`qtd`), and how many `versions` those rows are."""
     key = ["id", "ingestion_timestamp"]
-    versions = without_nan(history).groupBy(*history.columns).count()
-    counts = versions.groupBy(*key).agg(F.sum("count").alias("qtd"), F.count("*").alias("versions"))
-    return counts.where("qtd > 1")
+    return (
+        count_copies(history, key)
+        .groupBy(*key)
+        .agg(F.sum("copies").alias("qtd"), F.count("*").alias("versions"))
+        .where("qtd > 1")
+    )
 
 
 def rule_breakers(history: DataFrame) -> DataFrame:

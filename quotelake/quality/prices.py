@@ -7,7 +7,13 @@ from quotelake.functions.numbers import is_finite, is_finite_positive
 from quotelake.functions.times import MICROS_PER_HOUR, hours_before, micros_between
 from quotelake.operators.series import as_of, stretches
 from quotelake.operators.slices import following, previous
-from quotelake.operators.snapshots import identified, price_points, time_slices, usable
+from quotelake.operators.snapshots import (
+    identified,
+    price_points,
+    price_series,
+    time_slices,
+    usable,
+)
 from quotelake.schemas import BULK_TO_HISTORY
 
 
@@ -32,10 +38,8 @@ def cap_mismatches(history: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 def spikes(history: DataFrame, factor: float = 5) -> DataFrame:
     """The snapshots at least `factor` times above, or below, both of their neighbours."""
-    slices = time_slices(usable(history, "price_usd"))
-    rows = slices.scan(
-        price_points(history), before=previous("price_usd"), after=following("price_usd")
-    )
+    points, slices = price_series(history)
+    rows = slices.scan(points, before=previous("price_usd"), after=following("price_usd"))
     price, before, after = F.col("price_usd"), F.col("before.price_usd"), F.col("after.price_usd")
     peak = (price >= factor * before) & (price >= factor * after)
     dip = (before >= factor * price) & (after >= factor * price)
@@ -46,9 +50,9 @@ def spikes(history: DataFrame, factor: float = 5) -> DataFrame:
 
 def frozen_stretches(history: DataFrame, snapshots: int = 3, hours: int = 48) -> DataFrame:
     """The stretches of at least `snapshots` quotes and `hours` in which a price never moved."""
-    slices = time_slices(usable(history, "price_usd"))
+    points, slices = price_series(history)
     return (
-        stretches(price_points(history), slices, ["price_usd"])
+        stretches(points, slices, ["price_usd"])
         .where(F.col("points") >= snapshots)
         .where(micros_between("first_at", "last_at") >= hours * MICROS_PER_HOUR)
         .select(
@@ -98,7 +102,7 @@ def bulk_against_history(bulk_history: DataFrame, history: DataFrame, hours: int
     slices = time_slices(bulk.unionByName(quotes))
     recent = F.col("known.ingestion_timestamp") >= hours_before(time, hours)
     match = F.when(recent, F.col("known"))
-    return as_of(price_points(bulk), price_points(quotes), slices, time, "known").select(
+    return as_of(price_points(bulk), quotes, slices, time, "known").select(
         "id",
         time,
         F.col("price_usd").alias("bulk_usd"),

@@ -1,12 +1,57 @@
-"""Deeper checks of the history: coverage, identity and the plausibility of quotes."""
+"""Deeper checks of the history: loads, coverage, identity and the plausibility of quotes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.quality import coverage, prices
+from quotelake.quality import coverage, loads, prices
 from quotelake.queries import sql_parts as sql
 from quotelake.sources.datasets import read_dataset
 
 
+def daily_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calendar day's rows and assets, flagging days whose load is missing or short."""
+    return loads.daily_loads(read_dataset(spark, data_dir, "asset_history"))
+
+
+DAILY_LOAD_REPORT_SQL = f"""
+    WITH dated AS (SELECT id, {sql.utc_day()} AS day FROM asset_history),
+    calendar AS (
+        SELECT min(day) + unnest(range(max(day) - min(day) + 1))::INT AS reference_date FROM dated),
+    counted AS (
+        SELECT reference_date, count(day) AS snapshots, count(DISTINCT id) AS assets
+        FROM calendar LEFT JOIN dated ON day = reference_date GROUP BY ALL)
+    SELECT *, median(assets) OVER (ORDER BY reference_date
+                                   ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_assets,
+           CASE WHEN snapshots = 0 THEN 'missing' WHEN assets < 0.8 * usual_assets THEN 'short'
+                ELSE 'normal' END AS load_state
+    FROM counted"""
+
+
+def partition_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history partition's misfiled rows and surplus copies, to tell which need compacting."""
+    return loads.partition_health(read_dataset(spark, data_dir, "asset_history"))
+
+
+PARTITION_REPORT_SQL = f"""
+    SELECT ingestion_date, count(*) AS stored_rows,
+           count(ingestion_timestamp) FILTER ({sql.utc_day()} IS DISTINCT FROM ingestion_date)
+               AS misfiled_rows,
+           count(*) - count(DISTINCT snapshot) AS surplus_copies
+    FROM {sql.HISTORY} snapshot GROUP BY ingestion_date"""
+
+
+def repeated_bulk_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads that were appended to the bulk table more than once."""
+    return loads.repeated_loads(read_dataset(spark, data_dir, "bulk_history"))
+
+
+REPEATED_BULK_LOADS_SQL = f"""
+    SELECT ingestion_timestamp, sum(copies)::BIGINT AS stored_rows, count(*) AS distinct_rows,
+           min(copies) AS times_loaded
+    FROM (SELECT *, count(*) AS copies FROM {sql.without_nan("bulk_history", sql.BULK_MEASURES)}
+          WHERE ingestion_timestamp IS NOT NULL GROUP BY ALL)
+    GROUP BY ALL HAVING times_loaded > 1"""
+
+
 def stale_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that the latest view still shows although no load updates them any more."""
     return coverage.stale(read_dataset(spark, data_dir, "asset_history"))

@@ -7,7 +7,13 @@ from quotelake.lake import Lake
 from quotelake.operators.snapshots import with_recency
 from quotelake.quality import history as checks
 from quotelake.queries import sql_parts as sql
-from quotelake.schemas import BULK_TO_HISTORY, BUSINESS_NAMES, HISTORY_SCHEMA, PROCESSED_COLUMNS
+from quotelake.schemas import (
+    BULK_TO_HISTORY,
+    BUSINESS_NAMES,
+    HISTORY_SCHEMA,
+    PROCESSED_COLUMNS,
+    RECORD_COLUMNS,
+)
 from quotelake.sinks import views
 from quotelake.sources.datasets import dataset_path, read_dataset
 
@@ -54,7 +60,7 @@ HISTORY_VIEW_SQL = _business_columns(sql.HISTORY)
 def history_view_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history view of the bulk path's table."""
     lake, table = _catalogued(spark, data_dir, "bulk_history")
-    return views.publish_bulk_history_view(spark, table, lake.bulk_history_view)
+    return views.publish_history_view(spark, table, lake.bulk_history_view, views.BULK_LAYOUT)
 
 
 HISTORY_VIEW_BULK_SQL = _business_columns(
@@ -65,6 +71,18 @@ HISTORY_VIEW_BULK_SQL = _business_columns(
 )
 
 
+def latest_view_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest view of the bulk path's table."""
+    lake, table = _catalogued(spark, data_dir, "bulk_history")
+    return views.publish_latest_view(spark, table, lake.bulk_latest_view, views.BULK_LAYOUT)
+
+
+LATEST_VIEW_BULK_SQL = f"""
+    SELECT DISTINCT ON (cod_id) * FROM ({HISTORY_VIEW_BULK_SQL})
+    ORDER BY dt_hr_ingestao DESC NULLS LAST, arquivo_ref DESC NULLS LAST,
+             {", ".join(f"{BUSINESS_NAMES[name]} DESC NULLS LAST" for name in RECORD_COLUMNS)}"""
+
+
 def ranked_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot of every asset, numbered in rank order."""
     return listing_by_rank(read_dataset(spark, data_dir, "asset_history"))

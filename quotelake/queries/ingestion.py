@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quotelake.lake import Lake
-from quotelake.plans import bulk, transform
-from quotelake.plans.per_asset import ingest_per_asset
+from quotelake.plans import bulk, maintenance, transform
+from quotelake.plans.per_asset import ingest_per_asset, unfinished_runs
 from quotelake.plans.quarantine import quarantine_responses
 from quotelake.queries import sql_parts as sql
 from quotelake.schemas import (
@@ -30,6 +30,11 @@ LATER_COLUMNS = ("fully_diluted_usd", "listing_tier", "api_revision")
 _FILE_NAME = f"""'quotes_' || asset_id_param || '_'
     || {sql.utc_format("fetched_at", "%Y%m%d_%H%M%S")} || '.json'"""
 
+_ANSWER_ROWS = f"""
+    SELECT {sql.TYPED_RECORD}, asset_id_param, {_FILE_NAME} AS source_file,
+           fetched_at AS ingestion_timestamp, {sql.INGESTION_METADATA}
+    FROM {sql.records_of("answers", "body")}"""
+
 _SUCCESSFUL_PAGES = f"""(
     SELECT *, max(fetched_at) OVER attempt AS ingestion_timestamp
     FROM (SELECT DISTINCT * FROM bulk_responses) JOIN ingest_runs USING (run_id)
@@ -66,6 +71,20 @@ REQUEST_PLAN_SQL = f"""
     FROM requests"""
 
 
+def resume_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The URLs that would complete the per-asset runs that stopped or partly failed."""
+    runs = read_dataset(spark, data_dir, "ingest_runs")
+    responses = read_dataset(spark, data_dir, "asset_responses")
+    return per_asset_requests(unfinished_runs(runs, responses)).select("run_id", "ids", "url")
+
+
+RESUME_REQUEST_PLAN_SQL = f"""
+    WITH delivered AS (
+        SELECT run_id, asset_id_param AS ids FROM asset_responses WHERE {sql.GOOD_RESPONSE})
+    SELECT DISTINCT run_id, ids, url FROM ({REQUEST_PLAN_SQL})
+    ANTI JOIN delivered USING (run_id, ids) WHERE run_mode = 'per_asset'"""
+
+
 def per_asset_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the per-asset job on recorded answers, and return the history table that it fills."""
     lake = Lake.scratch(spark)
@@ -79,9 +98,7 @@ PER_ASSET_INGEST_SQL = f"""
         SELECT DISTINCT * FROM asset_responses
         SEMI JOIN {sql.WATCHED} USING (run_id, asset_id_param)
         WHERE status = 200)
-    SELECT {sql.TYPED_RECORD}, asset_id_param, {_FILE_NAME} AS source_file,
-           fetched_at AS ingestion_timestamp, {sql.INGESTION_METADATA}
-    FROM {sql.records_of("answers", "body")}"""
+    {_ANSWER_ROWS}"""
 
 
 def bulk_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +161,19 @@ ARCHIVE_BY_ASSET_DATE_SQL = f"""
     FROM asset_responses WHERE status = 200 AND len(json_keys({sql.json_object("body")})) > 0"""
 
 
+def history_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the per-asset answers, then rebuild a lost history table from the archive alone."""
+    lake = Lake.scratch(spark)
+    responses = each_response_once(read_dataset(spark, data_dir, "asset_responses"))
+    raw.archive_by_asset(responses, lake.asset_archive)
+    maintenance.replay_archive(raw.read_asset_archive(spark, lake.asset_archive), lake.history)
+    return lake.history.read().select(*HISTORY_COLUMNS)
+
+
+HISTORY_FROM_ARCHIVE_SQL = f"""
+    WITH answers AS (SELECT DISTINCT * FROM asset_responses WHERE status = 200) {_ANSWER_ROWS}"""
+
+
 def archive_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the bulk runs' first attempts, then apply their reruns, and read the result back."""
     location = Lake.scratch(spark).run_archive

@@ -71,8 +71,8 @@ BACKFILL_FROM_RAW_SQL = f"""
 def unify_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both paths' histories as one table in the canonical columns, with its views published."""
     lake = Lake.scratch(spark)
-    history = read_dataset(spark, data_dir, "asset_history")
-    maintenance.unify(history, read_dataset(spark, data_dir, "bulk_history"), lake.history)
+    lake.history.append(read_dataset(spark, data_dir, "asset_history"))
+    maintenance.absorb_bulk_history(read_dataset(spark, data_dir, "bulk_history"), lake.history)
     lake.publish_views()
     return lake.history.read().select(*HISTORY_COLUMNS)
 
@@ -89,7 +89,7 @@ UNIFY_HISTORIES_SQL = f"""
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rewritten without repeated loads, with repaired dates, clustered by asset."""
     table = Lake.scratch(spark).history
-    maintenance.compact(read_dataset(spark, data_dir, "asset_history"), table)
+    table.replace_all(maintenance.compacted(read_dataset(spark, data_dir, "asset_history")))
     return table.read().select(*HISTORY_COLUMNS)
 
 
@@ -101,7 +101,7 @@ COMPACT_HISTORY_SQL = f"""
 def thin_old_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rewritten with its last 30 days in full, and one row per asset and day before."""
     table = Lake.scratch(spark).history
-    maintenance.thin(read_dataset(spark, data_dir, "asset_history"), table)
+    table.replace_all(maintenance.thinned(read_dataset(spark, data_dir, "asset_history")))
     return table.read().select(*HISTORY_COLUMNS)
 
 

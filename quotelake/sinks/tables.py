@@ -104,15 +104,20 @@ class Table:
             nearby = stored.where(self.within(self.partitions_of(rows)))
             self._write(not_yet_stored(rows, nearby, keys), replace=False)
 
-    def replace_rows(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def replace_rows(
+        self, rows: DataFrame, keys: Sequence[str], near: Column | None = None
+    ) -> None:
         """Put `rows` in the place of all stored rows that share a key with one of them.
 
-        Only partitions that lose or gain a row are rewritten. `rows` is read several times, so
+        Only partitions that lose or gain a row are rewritten. A filter `near`, true for every row
+        that can be replaced, shortens the search for them. `rows` is read several times, so
         materialize it if it is costly.
         """
         stored = self.prepare(rows.schema)
         new_keys = rows.select(*keys)
-        outgoing = join_on_equal(stored, new_keys, keys, "left_semi")
+        searched = stored if near is None else stored.where(near)
+        located = searched.select(*keys, self.partition_by).distinct()
+        outgoing = join_on_equal(located, new_keys, keys, "left_semi")
         touched = self.partitions_of(outgoing.unionByName(rows, allowMissingColumns=True))
         kept = join_on_equal(stored.where(self.within(touched)), new_keys, keys, "left_anti")
         self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)

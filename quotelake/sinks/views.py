@@ -3,6 +3,8 @@
 Views are stored as SQL, so they outlive the job that made them and show rows appended later.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.labels import market_cap_band_sql, price_status_sql
@@ -13,32 +15,30 @@ from quotelake.schemas import BULK_TO_HISTORY, BUSINESS_NAMES, MEASURES, PROCESS
 
 # For each history column that a view shows, the table column that holds it. The bulk path has no
 # requested id, and names its source where the per-asset path names a file.
-_HISTORY_SOURCES = {column: column for column in PROCESSED_COLUMNS}
-_BULK_SOURCES = {
+HISTORY_LAYOUT = {column: column for column in PROCESSED_COLUMNS}
+BULK_LAYOUT = {
     **{column: stored for stored, column in BULK_TO_HISTORY.items()},
     "source_file": "source",
     "ingestion_timestamp": "ingestion_timestamp",
 }
 
 
-def publish_history_view(spark: SparkSession, table: str, view: str) -> DataFrame:
-    """Create or replace `view`, with every snapshot of a history table."""
-    return _publish(spark, view, f"SELECT {_select_list(_HISTORY_SOURCES)} FROM {table}")
-
-
-def publish_bulk_history_view(spark: SparkSession, table: str, view: str) -> DataFrame:
-    """Create or replace `view`, with every snapshot of the bulk path's table."""
-    return _publish(spark, view, f"SELECT {_select_list(_BULK_SOURCES)} FROM {table}")
+def publish_history_view(
+    spark: SparkSession, table: str, view: str, layout: Mapping[str, str] = HISTORY_LAYOUT
+) -> DataFrame:
+    """Create or replace `view`, with every snapshot of `table`."""
+    return _publish(spark, view, f"SELECT {_select_list(layout)} FROM {table}")
 
 
-def publish_latest_view(spark: SparkSession, table: str, view: str) -> DataFrame:
-    """Create or replace `view`, with the newest whole snapshot of each asset."""
-    values = _values(_HISTORY_SOURCES)
+def publish_latest_view(
+    spark: SparkSession, table: str, view: str, layout: Mapping[str, str] = HISTORY_LAYOUT
+) -> DataFrame:
+    """Create or replace `view`, with the newest whole snapshot of each asset in `table`."""
+    values = _values(layout)
     newest_first = ", ".join(f"{values[name]} DESC" for name in RECENCY_ORDER if name in values)
     recency = f"row_number() OVER (PARTITION BY id ORDER BY {newest_first})"
     ranked = f"(SELECT *, {recency} AS _recency FROM {table})"
-    query = f"SELECT {_select_list(_HISTORY_SOURCES)} FROM {ranked} WHERE _recency = 1"
-    return _publish(spark, view, query)
+    return _publish(spark, view, f"SELECT {_select_list(layout)} FROM {ranked} WHERE _recency = 1")
 
 
 def with_table_names(view: DataFrame) -> DataFrame:
@@ -46,15 +46,15 @@ def with_table_names(view: DataFrame) -> DataFrame:
     return view.withColumnsRenamed({shown: column for column, shown in BUSINESS_NAMES.items()})
 
 
-def _values(sources: dict[str, str]) -> dict[str, str]:
+def _values(layout: Mapping[str, str]) -> dict[str, str]:
     return {
         column: nan_to_null_sql(stored) if column in MEASURES else stored
-        for column, stored in sources.items()
+        for column, stored in layout.items()
     }
 
 
-def _select_list(sources: dict[str, str]) -> str:
-    values = _values(sources)
+def _select_list(layout: Mapping[str, str]) -> str:
+    values = _values(layout)
     values["reference_date"] = utc_date_sql(values["ingestion_timestamp"])
     values["price_status"] = price_status_sql(values["change_percent24_hr"])
     values["market_cap_band"] = market_cap_band_sql(values["market_cap_usd"])

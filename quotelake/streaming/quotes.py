@@ -159,12 +159,10 @@ def _merge_day_ends(batch: DataFrame, lake: Lake) -> DataFrame:
 
 def _steps_within_days(stored: DataFrame) -> DataFrame:
     """One row per asset and time, with the point `before` it on the same day."""
-    keys = ["id", "reference_date"]
-    change = F.max("change_percent24_hr").alias("change_percent24_hr")
-    return Slices.plan(stored, keys, ["ingestion_timestamp"]).scan(
-        stored.groupBy(*keys, "ingestion_timestamp").agg(change),
-        before=previous("ingestion_timestamp", "change_percent24_hr"),
-    )
+    slices = Slices.plan(stored, ["id", "reference_date"], ["ingestion_timestamp"])
+    points = slices.greatest_of_ties(stored, "change_percent24_hr")
+    steps = slices.scan(points, before=previous("ingestion_timestamp", "change_percent24_hr"))
+    return steps.select(*stored.columns, "before")
 
 
 def stored_prices(lake: Lake) -> Table:

@@ -16,8 +16,8 @@ from hypothesis import strategies as st
 
 from quotelake.lake import Lake
 from quotelake.operators.records import discover_schema, file_documents
-from quotelake.plans import bulk, per_asset, transform
-from quotelake.schemas import BULK_COLUMNS, BULK_SCHEMA
+from quotelake.plans import bulk, maintenance, per_asset, transform
+from quotelake.schemas import BULK_COLUMNS, BULK_SCHEMA, HISTORY_COLUMNS
 from quotelake.sinks import raw
 from quotelake.sinks.processed import read_processed
 from quotelake.sinks.refined import refined_reader, write_refined
@@ -87,11 +87,15 @@ def test_the_per_asset_job_loads_what_it_can_and_keeps_the_rest(spark, lake):
     assert "TimeoutError" in str(values(rejects)) and KEY not in str(values(rejects))
 
 
-def test_a_second_run_appends_only_its_own_rows(lake):
+def test_runs_append_their_own_rows_and_the_archive_rebuilds_them(lake):
     for run_id in (1, 2):
         answering = service({"alpha": (200, ALPHA)}, "ids", 30)
         per_asset.run_per_asset(replace(SINGLE, run_id=run_id), answering, lake)
-    assert lake.history.read().count() == 2
+    loaded = values(lake.history.read(), *HISTORY_COLUMNS)
+    assert len(loaded) == 2
+
+    maintenance.replay_archive(raw.read_asset_archive(lake.spark, lake.asset_archive), lake.history)
+    assert values(lake.history.read(), *HISTORY_COLUMNS) == loaded
 
 
 @pytest.mark.parametrize(
@@ -147,6 +151,7 @@ def test_a_bulk_rerun_replaces_its_archive_and_appends_again(spark, lake):
     bulk.run_bulk(one_page, pages((200, BETA), attempt_no=2), lake)
     assert archived() == [(2, 2, BETA), (3, 1, ALPHA)]
     assert lake.bulk_history.read().count() == 4
+    assert spark.table(lake.bulk_latest_view).count() == 2
 
     runs = PAGED.as_runs(spark)
     replayed = first.fetch_pages(runs)

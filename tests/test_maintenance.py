@@ -40,8 +40,8 @@ JOBS = {
         lambda table: maintenance.backfill(frame(table.spark, [RAW_FILE], FILES_SCHEMA), table),
         [1, 2, 4, 30],
     ),
-    "compact": (lambda table: maintenance.compact(table.read(), table), [1, 2, 3, 4]),
-    "thin": (lambda table: maintenance.thin(table.read(), table), [2, 3, 3, 4]),
+    "compact": (maintenance.compact, [1, 2, 3, 4]),
+    "thin": (maintenance.thin, [2, 3, 3, 4]),
 }
 
 
@@ -56,6 +56,23 @@ def test_a_second_run_changes_nothing(spark, lake, name):
     assert values(lake.history.read(), "price_usd") == [(price,) for price in prices]
 
 
+@pytest.mark.parametrize(
+    ("job", "prices"),
+    [
+        (lambda table: maintenance.compact(table, since=date(2026, 1, 2)), [1, 2, 3, 4, 9]),
+        (maintenance.thin, [2, 3, 3, 4, 9]),
+    ],
+)
+def test_rewrites_follow_misfiled_rows_and_spare_other_days(spark, lake, job, prices):
+    refiled_copy = {**STORED[1], "ingestion_date": date(2026, 1, 1)}
+    rows = [*STORED, refiled_copy, snapshot("a", "2025-12-01", price_usd=9.0)]
+    lake.history.append(history(spark, rows))
+    spared = data_files(f"{lake.history.location}/ingestion_date=2025-12-01")
+    job(lake.history)
+    assert values(lake.history.read(), "price_usd") == [(price,) for price in prices]
+    assert spared and spared < data_files(lake.history.location)
+
+
 def test_the_latest_table_gives_way_only_to_later_rows(spark, lake):
     batch = history(spark, [*BATCH, snapshot("b", "2026-03-02")])
     derived_tables.upsert_latest(history(spark, STORED), lake)

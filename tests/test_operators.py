@@ -111,7 +111,8 @@ def test_stretches_cross_slices(spark, small_slices):
     assert values(found, *columns) == sorted(expected)
 
 
-def test_decayed_averages_follow_the_recurrence_over_thousands_of_half_lives(spark, small_slices):
+@pytest.mark.parametrize("sliced", [True, False])
+def test_decayed_averages_follow_the_recurrence_for_6000_half_lives(spark, small_slices, sliced):
     series = random_series(4, 1_500, 6_000, [1e-9, 0.5, 3.0, 1e12])
     half_lives = {"fast": 1, "slow": 700}
     expected = {}
@@ -122,7 +123,9 @@ def test_decayed_averages_follow_the_recurrence_over_thousands_of_half_lives(spa
             weights = [0.5 ** (hours / half_life) for half_life in half_lives.values()]
             averages = [w * old + (1 - w) * value for w, old in zip(weights, averages, strict=True)]
             last_time, expected[time] = time, averages
-    smoothed = decayed_averages(*as_points(spark, series), "value", half_lives)
+    table, slices = as_points(spark, series)
+    uncut = Slices(slices.keys, slices.order)
+    smoothed = decayed_averages(table, slices if sliced else uncut, "value", half_lives)
     found = values(smoothed, "at", *half_lives)
     assert len(found) == len(expected)
     for time, *averages in found:

@@ -41,6 +41,10 @@ def plan_of(spark, data_root, capsys):
         ("refined_file_audit", 0),
         ("latest_view", 1),
         ("market_cap_mismatches", 1),
+        ("recency_rank", 1),
+        ("price_spikes", 1),
+        ("frozen_quotes", 1),
+        ("price_trend_signals", 1),
         ("rolling_price_stats", 2),
         ("max_drawdown", 2),
         ("volume_surges", 2),
