@@ -54,7 +54,8 @@ def _settings(args: Namespace, run_mode: str, page_count: int | None = None) ->
 def _per_asset(args: Namespace, lake: Lake) -> None:
     """Fetch each watched asset on its own and append it to history."""
     service = RestService(os.environ.get(API_KEY_VARIABLE), tasks=args.tasks)
-    per_asset.run_per_asset(_settings(args, PER_ASSET), service, lake)
+    if rejected := per_asset.run_per_asset(_settings(args, PER_ASSET), service, lake):
+        logger.warning("answers set aside in %s: %s", lake.quarantine("responses").name, rejected)
 
 
 def _bulk(args: Namespace, lake: Lake) -> None:

@@ -15,14 +15,15 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    VariantType,
 )
 
 from quotelake.functions.common import ColumnOrName, once
 
-# Ways to read a record: every key as text, in document order; or every key with its JSON type.
+# Reads every key of a record, in document order. Nested values come as their JSON text.
 AS_TEXT_MAP = MapType(StringType(), StringType())
-AS_VARIANT_MAP = MapType(StringType(), VariantType())
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_KEY_OR_STRING = rf'"(?:({_STRING_CONTENT})(?="\s*+:)|{_STRING_CONTENT})"'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -36,11 +37,6 @@ def text_fields(keys: Iterable[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
 
 
-def variant_fields(keys: Iterable[str]) -> StructType:
-    """Read only these keys of a record, with their JSON types."""
-    return StructType([StructField(key, VariantType()) for key in keys])
-
-
 def _parse_document(text: ColumnOrName, document_type: DataType) -> Column:
     """The document, or null unless all of the text is one JSON value of that type.
 
@@ -109,52 +105,75 @@ def reject_reason() -> Column:
     )
 
 
-def json_kind(value: Column) -> Column:
-    """`array`, `boolean`, `number`, `object` or `string` for a variant; null for JSON null."""
-    return once(
-        F.lower(F.substring_index(F.schema_of_variant(value), "<", 1)),
-        lambda kind: F.when(kind.isin("array", "boolean", "object", "string"), kind).when(
-            kind != "void", "number"
-        ),
+def records_with_outlines(text: ColumnOrName, record_type: DataType) -> Column:
+    """Like `records`, but each is read twice: as `text`, and as an `outline` for `json_kind`.
+
+    Read as text, the number 1 and the string "1" are alike, and so are an object and a string
+    that holds one. In the outline every string is empty, which tells them apart.
+    """
+    outlines = records(F.regexp_replace(text, _KEY_OR_STRING, '"$1"'), record_type)
+    return F.zip_with(
+        records(text, record_type),
+        outlines,
+        lambda record, outline: F.struct(record.alias("text"), outline.alias("outline")),
+    )
+
+
+def json_kind(outline: Column) -> Column:
+    """`array`, `boolean`, `number`, `object` or `string` by a value's outline; null for null."""
+    return (
+        F.when(outline == "", "string")
+        .when(outline.startswith("{"), "object")
+        .when(outline.startswith("["), "array")
+        .when(outline.isin("true", "false"), "boolean")
+        .when(outline.isNotNull(), "number")
     )
 
 
-def nested_leaves(texts: Column, variants: Column) -> Column:
-    """The values inside a record's nested objects, at any depth, as (`path`, `value`) pairs.
+def last_entries(record: Column) -> Column:
+    """The entries of a record read as a map. JSON may repeat a key, and then the last counts."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
+
+    def is_last(entry: Column, place: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"])
+
+    all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
+    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+
+
+def nested_leaves(record: Column) -> Column:
+    """The values inside a record's nested objects, at any depth, each with its `path` and `text`.
 
-    `texts` and `variants` are the same record read in both ways: the text keeps arrays as they
-    were written, and the variant tells an object from a string that looks like one.
+    `record` comes from `records_with_outlines`, read as a map. Each step opens one more level,
+    and there cannot be more levels than opening braces.
     """
 
-    def members(prefix: Column, text_map: Column, variant_map: Column) -> Column:
+    def members(prefix: Column, texts: Column, outlines: Column) -> Column:
         return F.zip_with(
-            F.map_entries(text_map),
-            F.map_values(variant_map),
-            lambda entry, variant: F.struct(
+            F.map_entries(texts),
+            F.map_values(outlines),
+            lambda entry, outline: F.struct(
                 F.concat(prefix, entry["key"]).alias("path"),
-                entry["value"].alias("value"),
-                (entry["value"].startswith("{") & (json_kind(variant) == "object")).alias("nested"),
+                entry["value"].alias("text"),
+                outline.alias("outline"),
             ),
         )
 
+    def is_object(field: Column) -> Column:
+        return field["outline"].startswith("{")
+
     def open_object(field: Column) -> Column:
-        inner = members(
-            F.concat(field["path"], F.lit(".")),
-            F.from_json(field["value"], AS_TEXT_MAP),
-            F.from_json(field["value"], AS_VARIANT_MAP),
-        )
-        return F.when(field["nested"], inner).otherwise(F.array(field))
+        readings = (F.from_json(field[reading], AS_TEXT_MAP) for reading in ("text", "outline"))
+        inner = members(F.concat(field["path"], F.lit(".")), *readings)
+        return F.when(is_object(field), inner).otherwise(F.array(field))
+
+    def open_level(fields: Column, _: Column) -> Column:
+        opened = F.flatten(F.transform(fields, open_object))
+        return F.when(F.exists(fields, is_object), opened).otherwise(fields)
 
     def open_all_levels(objects: Column) -> Column:
-        braces = F.regexp_count(F.array_join(objects["value"], ""), F.lit(r"\{"))
-        return F.aggregate(
-            F.array_repeat(F.lit(0), braces),
-            objects,
-            lambda fields, _: F.when(
-                F.exists(fields, lambda field: field["nested"]),
-                F.flatten(F.transform(fields, open_object)),
-            ).otherwise(fields),
-        )
+        braces = F.regexp_count(F.array_join(objects["outline"], ""), F.lit(r"\{"))
+        return F.aggregate(F.array_repeat(F.lit(0), braces), objects, open_level)
 
-    top_level = F.filter(members(F.lit(""), texts, variants), lambda field: field["nested"])
-    return once(top_level, open_all_levels)
+    top_level = members(F.lit(""), record["text"], record["outline"])
+    return once(F.filter(top_level, is_object), open_all_levels)

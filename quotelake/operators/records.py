@@ -57,8 +57,17 @@ def file_documents(raw_files: DataFrame, *keep: str) -> DataFrame:
 
 def unnest(documents: DataFrame, record_type: DataType) -> DataFrame:
     """One row per `record`, with its place in the document, from 0, as `record_no`."""
-    records = F.posexplode(envelope.records("document", record_type))
-    return documents.select("*", records.alias("record_no", "record")).drop("document")
+    return _explode(documents, envelope.records("document", record_type))
+
+
+def unnest_with_outlines(documents: DataFrame, record_type: DataType) -> DataFrame:
+    """Like `unnest`, with each `record` as its `text` and the `outline` that gives JSON types."""
+    return _explode(documents, envelope.records_with_outlines("document", record_type))
+
+
+def _explode(documents: DataFrame, records: Column) -> DataFrame:
+    numbered = F.posexplode(records).alias("record_no", "record")
+    return documents.select("*", numbered).drop("document")
 
 
 def coerce(text: Column, column: str) -> Column:
@@ -136,20 +145,14 @@ def discover_schema(documents: DataFrame) -> OpenSchema:
 
 def nested_fields(documents: DataFrame) -> DataFrame:
     """One row per value inside a record's nested objects, under its dotted `field_path`."""
-    both_readings = F.arrays_zip(
-        envelope.records("document", envelope.AS_TEXT_MAP).alias("texts"),
-        envelope.records("document", envelope.AS_VARIANT_MAP).alias("variants"),
-    )
-    carried = documents.drop("document").columns
-    leaves = envelope.nested_leaves(F.col("record.texts"), F.col("record.variants"))
     return (
-        documents.select(*carried, F.posexplode(both_readings).alias("record_no", "record"))
-        .withColumn("leaf", F.explode(leaves))
+        unnest_with_outlines(documents, envelope.AS_TEXT_MAP)
+        .withColumn("leaf", F.explode(envelope.nested_leaves(F.col("record"))))
         .select(
-            *carried,
+            *documents.drop("document").columns,
             "record_no",
-            F.try_element_at("record.texts", F.lit("id")).alias("id"),
+            F.try_element_at("record.text", F.lit("id")).alias("id"),
             F.col("leaf.path").alias("field_path"),
-            F.col("leaf.value").alias("field_value"),
+            F.col("leaf.text").alias("field_value"),
         )
     )

@@ -25,7 +25,7 @@ SLICE = "_slice"
 
 # Keys with fewer rows than this are not worth cutting. The session setting overrides the default.
 MIN_SLICE_ROWS_SETTING = "spark.quotelake.minSliceRows"
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 5_000
 
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 50

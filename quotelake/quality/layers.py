@@ -1,15 +1,14 @@
 """What the raw and refined layers hold: keys, drift, lossy values and files left unloaded."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions import envelope
 from quotelake.functions.common import once
-from quotelake.functions.numbers import to_bigint, to_double
 from quotelake.functions.refined_csv import parse_file
 from quotelake.functions.text import base_name, lower_case, snake_case
 from quotelake.operators.joins import with_group_figure
-from quotelake.operators.records import record_keys, typed_records, unnest
+from quotelake.operators.records import coerce, record_keys, typed_records, unnest_with_outlines
 from quotelake.schemas import BULK_SCHEMA, MEASURES, RECORD_COLUMNS, RECORD_KEYS
 from quotelake.session import materialize
 
@@ -28,11 +27,13 @@ def first_records(raw_files: DataFrame, count: int = PREVIEW_RECORDS) -> DataFra
 def key_profile(raw_files: DataFrame) -> DataFrame:
     """For each record key: how often it is there and filled, its types and when it was seen."""
     documents = raw_files.select("modified_at", F.col("file_text").alias("document"))
-    fields = unnest(documents, envelope.AS_VARIANT_MAP).select(
-        "modified_at", F.posexplode_outer("record").alias("field_no", "field_name", "value")
+    entries = F.posexplode_outer(envelope.last_entries(F.col("record.outline")))
+    fields = unnest_with_outlines(documents, envelope.AS_TEXT_MAP).select(
+        "modified_at", entries.alias("field_no", "field")
     )
+    kind = envelope.json_kind(F.col("field.value"))
     # Each record has exactly one row that is its first field, or stands for its lack of any.
-    per_kind = fields.groupBy("field_name", envelope.json_kind(F.col("value")).alias("kind")).agg(
+    per_kind = fields.groupBy(F.col("field.key").alias("field_name"), kind.alias("kind")).agg(
         F.count("*").alias("fields"),
         F.count_if(F.coalesce("field_no", F.lit(0)) == 0).alias("records"),
         F.min("modified_at").alias("first_seen"),
@@ -82,18 +83,16 @@ def lost_in_coercion(responses: DataFrame) -> DataFrame:
     documents = responses.select(
         "response_id", "fetched_at", envelope.answered_body().alias("document")
     )
-    values = (
-        unnest(documents, envelope.variant_fields(numeric))
-        .select("response_id", "record_no", "fetched_at", "record.*")
-        .unpivot(["response_id", "record_no", "fetched_at"], list(numeric), "field_name", "value")
-        .withColumn("raw_text", F.col("value").try_cast("string"))
-    )
-    text = F.col("raw_text")
-    is_rank = F.col("field_name") == "rank"
-    lost = F.when(is_rank, to_bigint(text).isNull()).otherwise(to_double(text).isNull())
+
+    def loss(key: str) -> Column:
+        text, outline = F.col("record.text")[key], F.col("record.outline")[key]
+        lost = (envelope.json_kind(outline) == "string") & coerce(text, numeric[key]).isNull()
+        return F.when(lost, F.struct(F.lit(key).alias("field_name"), text.alias("raw_text")))
+
+    losses = F.inline(F.array_compact(F.array(*map(loss, numeric))))
     return (
-        values.where(F.when(lost, envelope.json_kind(F.col("value")) == "string"))
-        .drop("value")
+        unnest_with_outlines(documents, envelope.text_fields(numeric))
+        .select("response_id", "record_no", "fetched_at", losses)
         .distinct()
         .groupBy("field_name", "raw_text")
         .agg(

@@ -15,10 +15,19 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# For large data: larger output files, and stream state on disk instead of on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 def build_session(
     app_name: str = "quotelake",
@@ -32,7 +41,10 @@ def build_session(
             builder.master(f"local[{local_cores}]")
             .config("spark.sql.shuffle.partitions", local_cores)
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
+            .config("spark.sql.artifact.isolation.enabled", "false")
         )
+    else:
+        builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

@@ -13,7 +13,7 @@ from quotelake.session import cached, session_settings
 from quotelake.sinks.partitioned import write_partitioned
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STAGING = "_staging"
+_STAGING = ".staging"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 _ID_BUCKETS = 8

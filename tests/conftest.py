@@ -33,6 +33,7 @@ def spark(tmp_path_factory):
         local_cores=os.cpu_count(),
         settings={
             "spark.driver.memory": "4g",
+            "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

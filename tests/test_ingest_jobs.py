@@ -68,7 +68,8 @@ def pages(*answers, attempt_no=1):
 def test_the_per_asset_job_loads_what_it_can_and_keeps_the_rest(spark, lake):
     answers = {"alpha": (200, ALPHA), "a&b": (200, '{"data":[]}'), "busy": (429, "slow down")}
     run = replace(SINGLE, asset_ids="alpha, a&b,busy,silent,alpha")
-    per_asset.run_per_asset(run, service(answers, "ids", 30), lake)
+    rejected = per_asset.run_per_asset(run, service(answers, "ids", 30), lake)
+    assert rejected == {"no_records": 1, "http_status": 1, "no_answer": 1}
 
     loaded = lake.history.read()
     assert values(loaded, "id", "rank", "price_usd", "new_field") == [("alpha", 1, 5.5, "x")] * 2
@@ -185,6 +186,7 @@ def test_clashing_keys_get_no_column(spark, lake):
         transform.transform_raw_layer(files, lake, strict=True)
     assert not data_files(lake.root)
     assert values(transform.transform_raw_layer(files, lake), "price_usd", "ab") == [(1.0, "3")]
+    assert dict(values(lake.quarantine("keys").read(), "field_name", "snake_name")) == refused
     reported = lake.quarantine("raw_files").read()
     assert values(reported, "file_path", "reason") == [("cut.json", "invalid_json")]
 

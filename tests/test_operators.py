@@ -15,10 +15,12 @@ from quotelake.operators import slices as scans
 from quotelake.operators.components import component_roots
 from quotelake.operators.joins import not_yet_stored, with_group_figure
 from quotelake.operators.medians import exact_medians
+from quotelake.operators.records import nested_fields
 from quotelake.operators.series import as_of, decayed_averages, stretches
 from quotelake.operators.slices import SLICE, Slices
 from quotelake.operators.snapshots import with_recency
-from tests.support import at, frame, history, snapshot, values
+from quotelake.quality.layers import key_profile
+from tests.support import FILES_SCHEMA, at, frame, history, snapshot, values
 
 START = at("2020-01-01")
 KEYS = ["hot"] * 4 + ["cold", None]
@@ -174,3 +176,22 @@ def test_null_keys_count_as_stored(spark):
     batch = frame(spark, [{"key": key} for key in ("new", "old", None)], "key string")
     stored = frame(spark, [{"key": key} for key in ("old", "old", None)], "key string")
     assert values(not_yet_stored(batch, stored, ["key"])) == [("new",)]
+
+
+def test_a_repeated_key_does_not_cost_a_document_its_nested_fields(spark):
+    document = '{"data": [{"id": "a", "list": [{"k": 1, "k": 2}], "tokens": {"1": ["x", 1.5]}}]}'
+    documents = frame(spark, [{"document": document}], "document string")
+    assert values(nested_fields(documents)) == [(0, "a", "tokens.1", '["x",1.5]')]
+
+
+def test_nested_fields_are_found_at_any_depth(spark):
+    document = '{"data": [' + '{"k": ' * 150 + "true" + "}" * 150 + "]}"
+    documents = frame(spark, [{"document": document}], "document string")
+    assert values(nested_fields(documents)) == [(0, None, ".".join("k" * 150), "true")]
+
+
+def test_a_repeated_key_is_profiled_by_its_last_value(spark):
+    text = r'{"data": [{"a": "\\\\", "b\":": "\": 1", "a": 2}, {}]}'
+    files = frame(spark, [{"file_text": text, "modified_at": START}], FILES_SCHEMA)
+    profile = values(key_profile(files), "field_name", "present", "absent", "json_types")
+    assert profile == [("a", 1, 1, "number"), ('b":', 1, 1, "string")]

@@ -1,5 +1,7 @@
 """Intermediate results go to the shared folder, and settings do not leak."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from quotelake.session import materialize, materialized, session_settings, shared_folder
@@ -26,3 +28,9 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), session_settings(spark, changed):
         raise KeyError
     assert {key: spark.conf.get(key, None) for key in changed} == before
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

@@ -91,7 +91,7 @@ def test_replacing_rows_can_empty_a_partition_and_leaves_others_alone(spark, tab
     table.replace_rows(history(spark, moved), ["id"])
     assert prices(table) == [1.0, 2.0, 3.0, 9.0, 9.0]
     assert untouched < data_files(table.location)
-    assert not list((local_path(table.location) / "_staging").iterdir())
+    assert not list((local_path(table.location) / ".staging").iterdir())
 
 
 def test_a_failure_while_computing_leaves_the_table_as_it_was(table):
@@ -101,11 +101,11 @@ def test_a_failure_while_computing_leaves_the_table_as_it_was(table):
     assert table.prepare(failing.schema).count() == len(ROWS)
 
 
-def test_the_next_writer_finishes_a_replacement_that_lost_a_partition(
-    spark, table, monkeypatch, tmp_path
-):
+def test_the_next_writer_finishes_a_replacement_that_lost_a_partition(spark, table, monkeypatch):
     def die_in_mid_commit(*args, **kwargs):
-        (local_path(table.location) / "ingestion_date=2026-01-01").rename(tmp_path / "lost")
+        # Spark cannot see a folder whose name starts with an underscore.
+        root = local_path(table.location)
+        (root / "ingestion_date=2026-01-01").rename(root / "_lost")
         raise OSError("killed")
 
     correction = history(spark, [{**ROWS[0], "price_usd": 7.0}])
