@@ -17,6 +17,7 @@ from quotelake.operators.snapshots import (
     usable,
     without_nan,
 )
+from quotelake.session import materialize
 
 LOCAL_ZONE = "America/Sao_Paulo"
 
@@ -44,8 +45,8 @@ CHARTED_MEASURES = ("price_usd", "volume_usd24_hr", "market_cap_usd")
 
 def listing_by_rank(history: DataFrame) -> DataFrame:
     """Each asset's newest snapshot, with its `list_position` by rank and id, nulls first."""
-    slices = Slices.plan(history, [], ["rank", "id"])
-    numbered = slices.scan(latest_snapshots(history, LISTING_COLUMNS), list_position=row_number())
+    latest = materialize(latest_snapshots(history, LISTING_COLUMNS))
+    numbered = Slices.plan(latest, [], ["rank", "id"]).scan(latest, list_position=row_number())
     return numbered.select("list_position", *LISTING_COLUMNS)
 
 

@@ -18,6 +18,7 @@ from quotelake.operators.snapshots import (
     usable,
     with_labels,
 )
+from quotelake.session import materialize
 
 SUBTOTAL = "ALL"
 MOVERS_PER_SIDE = 10
@@ -57,14 +58,9 @@ def overview(history: DataFrame) -> DataFrame:
 
 def dominance(history: DataFrame) -> DataFrame:
     """Each asset's daily share of the total market cap, its place and the places it gained."""
-    caps = usable(history, "market_cap_usd")
-    smallness = -F.col("market_cap_usd")
-    slices = Slices.plan(
-        caps.withColumns({"reference_date": utc_date(), "smallness": smallness}),
-        keys=["reference_date"],
-        order=["smallness", "id"],
-    )
-    daily = last_of_day(caps, "market_cap_usd").withColumn("smallness", smallness)
+    caps = materialize(last_of_day(usable(history, "market_cap_usd"), "market_cap_usd"))
+    daily = caps.withColumn("smallness", -F.col("market_cap_usd"))
+    slices = Slices.plan(daily, ["reference_date"], ["smallness", "id"])
     placed = slices.scan(daily, place=row_number(), market=total("market_cap_usd"))
     placed_yesterday = _on_previous_day("reference_date") == F.date_sub("reference_date", 1)
     return placed.select(

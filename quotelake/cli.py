@@ -19,10 +19,11 @@ from quotelake.session import build_session
 from quotelake.sinks.processed import read_processed
 from quotelake.sinks.raw import read_asset_archive
 from quotelake.sinks.refined import write_refined
+from quotelake.sources.datasets import stream_parquet
 from quotelake.sources.files import read_text_files, stream_text_files
 from quotelake.sources.runs import BULK, PER_ASSET, RunSettings
 from quotelake.sources.service import RestService
-from quotelake.streaming.ingest import ingest_raw_files
+from quotelake.streaming import ingest, monitors, quotes
 
 API_KEY_VARIABLE = "QUOTE_API_KEY"
 
@@ -32,6 +33,17 @@ _LOADS = {
     "upsert": maintenance.apply_corrections,
 }
 
+_STREAMS = {
+    "responses": ingest.ingest_responses,
+    "distinct": ingest.drop_redeliveries,
+    "latest": quotes.follow_latest,
+    "candles": quotes.follow_candles,
+    "statuses": quotes.follow_statuses,
+    "alerts": quotes.follow_alerts,
+    "quality": monitors.follow_quality,
+    "failures": monitors.follow_failures,
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -74,7 +86,18 @@ def _ingest_raw(args: Namespace, lake: Lake) -> None:
     lake.history.prepare(HISTORY_SCHEMA)
     lake.publish_views()
     arriving = stream_text_files(lake.spark, args.folder, "*.json")
-    ingest_raw_files(arriving, lake, args.every).awaitTermination()
+    ingest.ingest_raw_files(arriving, lake, args.every).awaitTermination()
+
+
+def _stream(args: Namespace, lake: Lake) -> None:
+    """Run a streaming job on the Parquet files, of responses or snapshots, in a folder."""
+    arriving = stream_parquet(lake.spark, args.folder)
+    _STREAMS[args.name](arriving, lake, args.every).awaitTermination()
+
+
+def _set_baselines(args: Namespace, lake: Lake) -> None:
+    """Fix the newest prices in history as those that the `alerts` stream measures against."""
+    quotes.store_alert_baselines(lake.history.read(), lake)
 
 
 def _backfill(args: Namespace, lake: Lake) -> None:
@@ -166,9 +189,12 @@ def _parser() -> argparse.ArgumentParser:
     job("transform-raw", _transform_raw, "folder").add_argument(
         "--strict", action="store_true", help="stop if record keys clash"
     )
-    job("ingest-raw", _ingest_raw, "folder").add_argument(
-        "--every", help="keep running at this interval, such as '10 minutes'"
-    )
+    stream = job("stream", _stream)
+    stream.add_argument("name", choices=_STREAMS)
+    for follower in (job("ingest-raw", _ingest_raw), stream):
+        follower.add_argument("folder")
+        follower.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
+    job("set-baselines", _set_baselines)
     job("backfill", _backfill, "folder")
     job("replay-archive", _replay_archive)
     job("load-processed", _load_processed, "folder").add_argument(

@@ -54,11 +54,16 @@ class Folder:
         return child
 
     @contextmanager
-    def staging_child(self, prefix: str) -> Iterator["Folder"]:
-        """Make a uniquely named child for one block. It is kept only if the block fails."""
+    def temporary_child(self, prefix: str, keep_on_failure: bool = False) -> Iterator["Folder"]:
+        """Make a uniquely named child for one block, and remove it afterwards."""
         child = self._new_child(prefix)
-        yield child
-        self._storage.delete(child._path, True)
+        keep = keep_on_failure
+        try:
+            yield child
+            keep = False
+        finally:
+            if not keep:
+                self._storage.delete(child._path, True)
 
     def _new_child(self, prefix: str) -> "Folder":
         child = self.child(f"{prefix}-{uuid.uuid4().hex}")

@@ -16,3 +16,11 @@ def as_column(column: ColumnOrName) -> Column:
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate a costly `value` a single time, however often `use` mentions it."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def settled(value: Column) -> Column:
+    """A costly `value` as a whole column that later filters read instead of computing it again.
+
+    The optimizer copies a plain column's expression into each filter on it, but not a generator's.
+    """
+    return F.explode(F.array(value))

@@ -74,7 +74,7 @@ def is_readable(text: ColumnOrName) -> Column:
     return record_count(text) > 0
 
 
-def key_count(text: ColumnOrName) -> Column:
+def _key_count(text: ColumnOrName) -> Column:
     """The number of top-level keys of a JSON object, null if the text is not one."""
     return F.array_size(F.map_keys(_parse_document(text, AS_TEXT_MAP)))
 
@@ -82,7 +82,7 @@ def key_count(text: ColumnOrName) -> Column:
 def unreadable_reason(text: ColumnOrName) -> Column:
     """Why a document gives no records, or null if it does. Only failures are parsed twice."""
     reason = once(
-        key_count(text),
+        _key_count(text),
         lambda keys: F.when(keys.isNull(), "invalid_json")
         .when(keys == 0, "empty_object")
         .otherwise("no_records"),

@@ -1,5 +1,6 @@
 """Pieces of DuckDB SQL that several of the queries' statements share."""
 
+from quotelake.functions.labels import MARKET_CAP_BANDS, SMALLEST_BAND
 from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, MEASURES, RECORD_KEYS
 
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"
@@ -107,9 +108,9 @@ def status(change: str = "change_percent24_hr") -> str:
 
 
 def band(cap: str = "market_cap_usd") -> str:
-    """The size band, found by counting the bounds that the cap reaches."""
-    reached = f"len([bound FOR bound IN [1e9, 1e10, 1e11] IF {cap} >= bound])"
-    return f"['SMALL CAP', 'MID CAP', 'LARGE CAP', 'MEGA CAP'][1 + {reached}]"
+    """The size band."""
+    cases = (f"if({cap} >= {least:e}, '{name}', NULL)" for name, least in MARKET_CAP_BANDS.items())
+    return f"coalesce({', '.join(cases)}, '{SMALLEST_BAND}')"
 
 
 IDENTIFIED = "id IS NOT NULL AND ingestion_timestamp IS NOT NULL"

@@ -100,8 +100,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for one block. The files go when the block has succeeded."""
-    with shared_folder(frame.sparkSession).staging_child("quotelake") as folder:
+    """Like `materialize`, for one block. The files go when the block ends."""
+    with shared_folder(frame.sparkSession).temporary_child("quotelake") as folder:
         yield _write_and_read(frame, folder.location)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NullType, StructType
 
 from quotelake.folders import Folder
 from quotelake.operators.joins import join_on_equal, not_yet_stored
@@ -139,7 +139,8 @@ class Table:
         if not at_risk:
             self._write(rows, replace=True)
             return
-        with self._folder().child(_STAGING).staging_child("replacement") as staged:
+        staging = self._folder().child(_STAGING)
+        with staging.temporary_child("replacement", keep_on_failure=True) as staged:
             rows.write.parquet(f"{staged.location}/rows")
             names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(at_risk))))
             names.write.text(f"{staged.location}/partitions")
@@ -161,9 +162,11 @@ class Table:
         self._folder().create()
         adopting = self._folder().has_data()
         if adopting:
-            found = self.spark.read.option("mergeSchema", True).parquet(self.location).schema
-            declared = {field.name: field for field in schema if field.name == self.partition_by}
-            schema = StructType([declared.get(field.name, field) for field in found])
+            found = self.spark.read.option("mergeSchema", True).parquet(self.location)
+            # If all rows lack a date, the folder names do not reveal the column's type.
+            if isinstance(found.schema[self.partition_by].dataType, NullType):
+                found = found.withColumn(self.partition_by, F.lit(None).cast("date"))
+            schema = found.schema
         location = self._folder().uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
@@ -187,15 +190,16 @@ class Table:
         self._register_partitions()
 
     def _apply(self, staged: Folder) -> None:
+        """Copy staged rows into the table. A dynamic overwrite skips partitions that get none."""
         rows = self.spark.read.parquet(f"{staged.location}/rows")
         listed = self.spark.read.text(f"{staged.location}/partitions").collect()
         self._write(rows, replace=True)
-        no_rows = self.spark.table(self.name).drop(self.partition_by).schema
+        nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[1:])
         for emptied in {row.value for row in listed} - self.partitions_of(rows):
             value = "NULL" if emptied == _NULL_PARTITION else f"'{emptied}'"
             self.spark.sql(
                 f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {value})"
-                f" SELECT {', '.join(['NULL'] * len(no_rows))} WHERE false"
+                f" SELECT {nulls} WHERE false"
             )
         staged.mark(_APPLIED)
 

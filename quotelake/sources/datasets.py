@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.sources.files import NO_FILE_TOO_OLD
+
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -15,6 +17,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `name` as a stream of its present and future files."""
-    schema = read_dataset(spark, data_dir, name).schema
     # A file stream takes a plain path for a folder; a pattern may also match a single file.
-    return spark.readStream.schema(schema).parquet(dataset_path(data_dir, f"{{{name}}}"))
+    return stream_parquet(spark, dataset_path(data_dir, f"{{{name}}}"))
+
+
+def stream_parquet(spark: SparkSession, location: str, batch_bytes: int = 256 * 2**30) -> DataFrame:
+    """Parquet files as a stream, a backlog in batches of about `batch_bytes`. One must exist."""
+    reader = spark.readStream.schema(spark.read.parquet(location).schema)
+    return reader.options(maxBytesPerTrigger=batch_bytes, **NO_FILE_TOO_OLD).parquet(location)

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# By default a stream ignores files that are a week older than the newest one it has seen.
+NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
+
 
 def read_text_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
     """`file_path`, `file_text` and `modified_at` of the UTF-8 files anywhere below `location`."""
@@ -16,9 +19,8 @@ def stream_text_files(
 ) -> DataFrame:
     """Like `read_text_files`, as a stream that also delivers the files that arrive later."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    reader = reader.options(**_search(pattern), maxFilesPerTrigger=files_per_batch)
-    # By default a stream ignores files that are a week older than the newest one it has seen.
-    return _as_text(reader.option("maxFileAge", "36500d").load(location))
+    options = {**_search(pattern), **NO_FILE_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
+    return _as_text(reader.options(**options).load(location))
 
 
 def _search(pattern: str) -> dict[str, str]:

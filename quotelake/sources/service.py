@@ -12,6 +12,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.common import settled
+from quotelake.functions.envelope import reject_reason
 from quotelake.session import materialize
 from quotelake.sources.http import ANSWER_COLUMNS, Transport, answer_batches, http_get
 from quotelake.sources.runs import (
@@ -42,6 +44,11 @@ def each_response_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def judged(responses: DataFrame) -> DataFrame:
+    """Add the `reason` why each response cannot be loaded, null if it can."""
+    return responses.withColumn("reason", settled(reject_reason()))
+
+
 @dataclass(frozen=True)
 class RestService:
     """The live service, called from executors with at most `tasks * connections` open requests.

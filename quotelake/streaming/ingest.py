@@ -13,7 +13,7 @@ from quotelake.operators.snapshots import with_ingestion_metadata, without_nan
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
 from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table
-from quotelake.sources.service import each_response_once
+from quotelake.sources.service import each_response_once, judged
 from quotelake.streaming.runner import start
 
 
@@ -57,8 +57,8 @@ def ingest_responses(responses: DataFrame, lake: Lake, every: str | None = None)
 
 def load_response_batch(batch: DataFrame, lake: Lake, batch_id: int) -> None:
     """One micro-batch of `ingest_responses`."""
-    with cached(each_response_once(batch)) as responses:
-        dated = responses.withColumn("received_on", utc_date("fetched_at"))
+    with cached(judged(each_response_once(batch))) as responses:
+        dated = responses.drop("reason").withColumn("received_on", utc_date("fetched_at"))
         response_log(lake).append_missing(dated, ["response_id"])
         quarantine_responses(responses, lake)
         records = typed_records(response_documents(responses, "response_id"))

@@ -7,7 +7,8 @@ import pytest
 from quotelake import cli
 from quotelake.lake import Lake
 from quotelake.schemas import BULK_COLUMNS
-from tests.support import data_files, values
+from quotelake.streaming.quotes import price_alerts
+from tests.support import data_files, history, snapshot, values
 
 
 @pytest.fixture
@@ -64,6 +65,15 @@ def test_layers_load_into_one_history(own_lake, tmp_path):
     assert data_files(tmp_path / "export")
 
 
+def test_a_stream_follows_a_folder_of_parquet(spark, own_lake, tmp_path):
+    own_lake.history.append(history(spark, [snapshot("a", "2026-01-01", price_usd=1.0)]))
+    later = [snapshot("a", "2026-01-02", price_usd=price) for price in (1.05, 2.0)]
+    history(spark, later).write.parquet(str(tmp_path / "arriving"))
+    assert run(own_lake, "set-baselines") == 0
+    assert run(own_lake, "stream", "alerts", tmp_path / "arriving") == 0
+    assert values(price_alerts(own_lake).read(), "price_ratio") == [(2.0,)]
+
+
 def test_a_run_without_a_key_ends_with_status_one(own_lake, monkeypatch):
     monkeypatch.delenv(cli.API_KEY_VARIABLE, raising=False)
     assert run(own_lake, "per-asset", "--assets", "alpha", "--base-url", "https://api.example") == 1

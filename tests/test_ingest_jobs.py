@@ -24,7 +24,7 @@ from quotelake.sinks.refined import refined_reader, write_refined
 from quotelake.sources import http
 from quotelake.sources.files import read_text_files
 from quotelake.sources.runs import BULK, PER_ASSET, RunSettings
-from quotelake.sources.service import RestService
+from quotelake.sources.service import RestService, judged
 from tests.support import (
     FILES_SCHEMA,
     RESPONSES_SCHEMA,
@@ -125,7 +125,7 @@ def test_one_assets_day_is_read_without_the_rest(spark, lake):
         {"response_id": n, "asset_id_param": a, "fetched_at": at(t), "status": 200, "body": ALPHA}
         for n, (a, t) in enumerate(asked)
     ]
-    responses = frame(spark, rows, RESPONSES_SCHEMA)
+    responses = judged(frame(spark, rows, RESPONSES_SCHEMA))
     raw.archive_by_asset(responses, lake.asset_archive)
     day = raw.read_asset_day(spark, lake.asset_archive, "a/b ç", date(2026, 4, 1))
     assert values(day, "response_id", "asset_id_param") == [(0, "a/b ç")]

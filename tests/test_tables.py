@@ -70,6 +70,13 @@ def test_a_new_catalog_adopts_the_files_with_all_their_columns(spark, lake, tabl
     assert prices(writer) == [1.0, 1.0, 2.0, 3.0, 4.0, 4.0, 5.0]
 
 
+def test_a_table_of_undated_rows_can_be_adopted(spark, lake):
+    lake.history.append(history(spark, ROWS[4:]))
+    adopted = replace(lake.history, name=lake.name("adopted"))
+    adopted.append(history(spark, ROWS[:1]))
+    assert prices(adopted) == [1.0, 5.0]
+
+
 def test_an_append_ignores_what_a_killed_writer_left_behind(spark, table):
     root = local_path(table.location)
     day = "ingestion_date=2026-01-02"
