@@ -66,7 +66,19 @@ def _settings(args: Namespace, run_mode: str, page_count: int | None = None) ->
 def _per_asset(args: Namespace, lake: Lake) -> None:
     """Fetch each watched asset on its own and append it to history."""
     service = RestService(os.environ.get(API_KEY_VARIABLE), tasks=args.tasks)
-    if rejected := per_asset.run_per_asset(_settings(args, PER_ASSET), service, lake):
+    _warn_about(per_asset.run_per_asset(_settings(args, PER_ASSET), service, lake), lake)
+
+
+def _resume(args: Namespace, lake: Lake) -> None:
+    """Fetch the assets that stopped or partly failed per-asset runs still lack."""
+    if not os.environ.get(API_KEY_VARIABLE):
+        raise per_asset.RunRefusedError(f"{API_KEY_VARIABLE} is not set")
+    service = RestService(os.environ[API_KEY_VARIABLE])
+    _warn_about(per_asset.resume_runs(args.since, service, lake), lake)
+
+
+def _warn_about(rejected: dict[str, int], lake: Lake) -> None:
+    if rejected:
         logger.warning("answers set aside in %s: %s", lake.quarantine("responses").name, rejected)
 
 
@@ -186,6 +198,9 @@ def _parser() -> argparse.ArgumentParser:
     paged.add_argument("--pages", type=int)
     paged.add_argument("--attempt", type=int, default=1, help="raise it for each rerun")
 
+    job("resume", _resume).add_argument(
+        "--since", type=date.fromisoformat, default=datetime.now(UTC).date(), help="logical date"
+    )
     job("transform-raw", _transform_raw, "folder").add_argument(
         "--strict", action="store_true", help="stop if record keys clash"
     )

@@ -10,12 +10,15 @@ from quotelake.functions.times import FILE_STAMP, utc_text
 # meets the next word (`API|Revision`), and at anything that is not an ASCII letter or digit.
 _WORD_BREAK = r"(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])|[^A-Za-z0-9]+"
 
+# Every white-space character; the last is the ideographic space, U+3000.
+_WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 _LONGEST_FOLDER_NAME = 80
 
 
 def strip(text: ColumnOrName) -> Column:
     """Text without outer white space of any kind; Spark's `trim` removes only spaces."""
-    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def watch_list_entries(asset_ids: ColumnOrName) -> Column:

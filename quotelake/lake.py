@@ -76,6 +76,16 @@ class Lake:
         """The bulk path's snapshots, in its own spelling."""
         return self.table("bulk_history", "ingestion_date", "id", "symbol", "name")
 
+    @property
+    def run_log(self) -> Table:
+        """The settings of every per-asset run that started."""
+        return self.table("run_log", "logical_date", "run_id")
+
+    @property
+    def request_log(self) -> Table:
+        """How every per-asset request ended: its `judged` response, without the body."""
+        return self.table("request_log", "received_on", "run_id")
+
     @property
     def latest_view(self) -> str:
         """The view with each asset's newest snapshot."""

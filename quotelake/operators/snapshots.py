@@ -16,6 +16,8 @@ from quotelake.schemas import HISTORY_COLUMNS, SOURCE_NAME
 _LEADING = ("ingestion_timestamp", "source_file")
 RECENCY_ORDER = (*_LEADING, *(name for name in HISTORY_COLUMNS if name not in ("id", *_LEADING)))
 
+FINGERPRINT = ("fingerprint_high", "fingerprint_low")
+
 _COPIES_PER_CHUNK = 1_000
 
 
@@ -103,16 +105,17 @@ def last_of_day(rows: DataFrame, *measures: str) -> DataFrame:
     )
 
 
-def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `keys` and the number of `copies` of each distinct row, with NaN read as null.
-
-    The other columns are compared by a 128-bit fingerprint, so that long texts are not shuffled.
-    """
+def with_fingerprint(rows: DataFrame) -> DataFrame:
+    """Add `FINGERPRINT`, 128 bits that stand for the whole row when rows are compared."""
     # The hash passes over nulls, so the flags say which values are missing.
-    content = [part for name in rows.drop(*keys).columns for part in (F.isnull(name), name)]
-    fingerprint = (F.xxhash64(F.lit(half), *content) for half in range(2))
-    counted = without_nan(rows).groupBy(*keys, *fingerprint).agg(F.count("*").alias("copies"))
-    return counted.select(*keys, "copies")
+    content = [part for name in rows.columns for part in (F.isnull(name), name)]
+    return rows.withColumns({half: F.xxhash64(F.lit(half), *content) for half in FINGERPRINT})
+
+
+def count_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `keys` and the number of `copies` of each distinct row, without shuffling its texts."""
+    distinct = with_fingerprint(without_nan(rows)).groupBy(*keys, *FINGERPRINT)
+    return distinct.agg(F.count("*").alias("copies")).drop(*FINGERPRINT)
 
 
 def with_recency(history: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that change a stored history. Each can be run again, or after a crash, without harm."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -94,7 +95,7 @@ def absorb_bulk_history(bulk_history: DataFrame, history: Table) -> None:
         history.append(join_on_equal(bulk, new_keys, key, "left_semi"))
 
 
-def compacted(history: DataFrame) -> DataFrame:
+def _compacted(history: DataFrame) -> DataFrame:
     """The distinct rows of `history`, without NaN, each under the day of its timestamp."""
     # Adding zero turns -0.0 into 0.0 and changes nothing else.
     plain_zeros = {name: F.col(name) + 0.0 for name in MEASURES}
@@ -105,6 +106,11 @@ def _refiled(history: DataFrame) -> DataFrame:
     return history.withColumn("ingestion_date", F.coalesce(utc_date(), "ingestion_date"))
 
 
+def compact_into(history: DataFrame, target: Table) -> None:
+    """Make the compacted `history` the content of `target`, each asset's rows in adjacent files."""
+    replace(target, by_range=True).replace_all(_compacted(history))
+
+
 def compact(history: Table, since: date | None = None) -> None:
     """Compact the table in place, in few sorted files per day.
 
@@ -113,13 +119,14 @@ def compact(history: Table, since: date | None = None) -> None:
     """
     stored = history.prepare(HISTORY_SCHEMA)
     if since is None:
-        history.replace_all(compacted(stored))
+        compact_into(stored, history)
         return
     days, due = set(), history.partitions_of(stored.where(F.col("ingestion_date") >= since))
     while due:
         days |= due
         due = history.partitions_of(_refiled(stored.where(history.within(due)))) - days
-    history.replace_partitions(compacted(stored.where(history.within(days))), days)
+    rows = _compacted(stored.where(history.within(days)))
+    replace(history, by_range=True).replace_partitions(rows, days)
 
 
 def thinned(history: DataFrame, full_detail_days: int = FULL_DETAIL_DAYS) -> DataFrame:

@@ -74,7 +74,7 @@ REQUEST_PLAN_SQL = f"""
 def resume_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that would complete the per-asset runs that stopped or partly failed."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
-    responses = read_dataset(spark, data_dir, "asset_responses")
+    responses = judged(read_dataset(spark, data_dir, "asset_responses"))
     return per_asset_requests(unfinished_runs(runs, responses)).select("run_id", "ids", "url")
 
 

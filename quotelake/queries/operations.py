@@ -7,13 +7,14 @@ from quotelake.operators.records import nested_fields
 from quotelake.quality import layers, requests
 from quotelake.queries import sql_parts as sql
 from quotelake.sources.datasets import read_dataset
-from quotelake.sources.service import each_response_once
+from quotelake.sources.service import each_response_once, judged
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each per-asset run, whether it could start and how much of its watch list came back."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
-    return requests.per_asset_run_outcomes(runs, read_dataset(spark, data_dir, "asset_responses"))
+    responses = read_dataset(spark, data_dir, "asset_responses")
+    return requests.per_asset_run_outcomes(runs, judged(responses))
 
 
 RUN_OUTCOMES_SQL = f"""
@@ -35,7 +36,8 @@ RUN_OUTCOMES_SQL = f"""
 def resume_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched assets that stopped or partly failed runs still have to fetch."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
-    return requests.undelivered_assets(runs, read_dataset(spark, data_dir, "asset_responses"))
+    responses = read_dataset(spark, data_dir, "asset_responses")
+    return requests.undelivered_assets(runs, judged(responses))
 
 
 RESUME_BACKLOG_SQL = f"""

@@ -89,7 +89,7 @@ UNIFY_HISTORIES_SQL = f"""
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rewritten without repeated loads, with repaired dates, clustered by asset."""
     table = Lake.scratch(spark).history
-    table.replace_all(maintenance.compacted(read_dataset(spark, data_dir, "asset_history")))
+    maintenance.compact_into(read_dataset(spark, data_dir, "asset_history"), table)
     return table.read().select(*HISTORY_COLUMNS)
 
 

@@ -4,6 +4,7 @@ import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quotelake.folders import Folder
 from quotelake.session import session_settings
@@ -24,6 +25,7 @@ def write_partitioned(
     partition_by: Sequence[str],
     *,
     sort_by: Sequence[str] = (),
+    by_range: bool = False,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     replace: bool = False,
@@ -31,13 +33,19 @@ def write_partitioned(
     """Append `rows` in `key=value` folders, or with `replace` renew the folders that they fill.
 
     Rebalancing gives each folder one file, and splits a folder that is too big for one task
-    over as many as it needs.
+    over as many as it needs. With `by_range`, at the cost of a sampling pass, such a folder's files
+    hold separate ranges of `sort_by`, so that a reader can skip whole files.
     """
     if not location:
         raise ValueError("an output location is required")
     # An overwrite commits folder by folder; with nothing to replace, an append is much quicker.
     mode = "overwrite" if replace and Folder(rows.sparkSession, location).has_data() else "append"
-    laid_out = rows.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *sort_by)
+    if by_range:
+        # The hash of the whole row lets a range end in the middle of a heavy key.
+        spread = rows.repartitionByRange(*partition_by, *sort_by, F.xxhash64(*rows.columns))
+    else:
+        spread = rows.hint("rebalance", *partition_by)
+    laid_out = spread.sortWithinPartitions(*partition_by, *sort_by)
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         (
             laid_out.write.format(file_format)

@@ -30,7 +30,8 @@ class Table:
 
     The table is created on first use and gains the columns of whatever is written to it. It has
     one folder per value of `partition_by`, a date or a small integer, and files sorted by
-    `cluster_by`. Partitions are named by the text of their value.
+    `cluster_by`; see `write_partitioned` for `by_range`. Partitions are named by the text of their
+    value.
     """
 
     spark: SparkSession
@@ -38,6 +39,7 @@ class Table:
     location: str
     partition_by: str = "ingestion_date"
     cluster_by: tuple[str, ...] = ("id", "symbol", "name")
+    by_range: bool = False
 
     def __post_init__(self) -> None:
         if not self.name or not self.location:
@@ -185,7 +187,12 @@ class Table:
         if changed:
             raise ValueError(f"{self.name} stores other types in these columns: {changed}")
         write_partitioned(
-            rows, self.location, [self.partition_by], sort_by=self.cluster_by, replace=replace
+            rows,
+            self.location,
+            [self.partition_by],
+            sort_by=self.cluster_by,
+            by_range=self.by_range,
+            replace=replace,
         )
         self._register_partitions()
 

@@ -9,7 +9,12 @@ from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
 from quotelake.operators.joins import not_yet_stored
 from quotelake.operators.records import file_documents, response_documents, typed_records
-from quotelake.operators.snapshots import with_ingestion_metadata, without_nan
+from quotelake.operators.snapshots import (
+    FINGERPRINT,
+    with_fingerprint,
+    with_ingestion_metadata,
+    without_nan,
+)
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
 from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table
@@ -76,6 +81,6 @@ def drop_redeliveries(snapshots: DataFrame, lake: Lake, every: str | None = None
 
 
 def keep_first_deliveries(snapshots: DataFrame, lake: Lake, batch_id: int) -> None:
-    """One micro-batch of `drop_redeliveries`."""
-    rows = snapshots.distinct().withColumn("reference_date", utc_date())
-    distinct_snapshots(lake).append_missing(rows, snapshots.columns)
+    """One micro-batch of `drop_redeliveries`. Of the stored rows, only fingerprints are read."""
+    rows = with_fingerprint(snapshots.distinct()).withColumn("reference_date", utc_date())
+    distinct_snapshots(lake).append_missing(rows, FINGERPRINT)

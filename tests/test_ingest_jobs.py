@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from quotelake.lake import Lake
 from quotelake.operators.records import discover_schema, file_documents
 from quotelake.plans import bulk, maintenance, per_asset, transform
+from quotelake.quality.requests import per_asset_run_outcomes
 from quotelake.schemas import BULK_COLUMNS, BULK_SCHEMA, HISTORY_COLUMNS
 from quotelake.sinks import raw
 from quotelake.sinks.processed import read_processed
@@ -99,6 +100,29 @@ def test_runs_append_their_own_rows_and_the_archive_rebuilds_them(lake):
     assert values(lake.history.read(), *HISTORY_COLUMNS) == loaded
 
 
+def test_resuming_fetches_only_what_a_crash_or_a_failure_left_out(lake, monkeypatch):
+    def die(*args):
+        raise OSError("killed")
+
+    def loaded():
+        return values(lake.history.read(), "asset_id_param")
+
+    throttling = service({"a": (200, ALPHA), "b": (429, "")}, "ids", 30)
+    healthy = service({"a": (200, ALPHA), "b": (200, ALPHA)}, "ids", 30)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(per_asset, "append_processed", die)
+        per_asset.run_per_asset(replace(SINGLE, asset_ids="a,b"), healthy, lake)
+
+    day = SINGLE.logical_ts.date()
+    assert per_asset.resume_runs(day, throttling, lake) == {"http_status": 1}
+    assert loaded() == [("a",)]
+    for _ in range(2):
+        assert per_asset.resume_runs(day, healthy, lake) == {}
+        assert loaded() == [("a",), ("b",)]
+    outcomes = per_asset_run_outcomes(lake.run_log.read(), lake.request_log.read())
+    assert values(outcomes, "outcome") == [("complete",)]
+
+
 @pytest.mark.parametrize(
     ("change", "reason"),
     [

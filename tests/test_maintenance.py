@@ -2,10 +2,12 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from quotelake.analytics.estimates import distinct_assets_per_period
 from quotelake.plans import derived_tables, maintenance
+from quotelake.session import session_settings
 from tests.support import FILES_SCHEMA, at, data_files, envelope, frame, history, snapshot, values
 
 # The second row was stamped just before midnight and filed under the next day.
@@ -73,6 +75,16 @@ def test_rewrites_follow_misfiled_rows_and_spare_other_days(spark, lake, job, pr
     assert spared and spared < data_files(lake.history.location)
 
 
+def test_compaction_splits_a_big_day_into_even_files_with_separate_id_ranges(spark, lake):
+    ids = ["hot" if number % 2 else f"cold{number}" for number in range(2_000)]
+    rows = [snapshot(asset, "2026-01-01", rank=number) for number, asset in enumerate(ids)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        maintenance.compact_into(history(spark, rows), lake.history)
+    files = sorted(pq.ParquetFile(path).read()["id"].to_pylist() for path in data_files(lake.root))
+    assert sum(files, []) == sorted(ids)
+    assert max(map(len, files)) < 800
+
+
 def test_the_latest_table_gives_way_only_to_later_rows(spark, lake):
     batch = history(spark, [*BATCH, snapshot("b", "2026-03-02")])
     derived_tables.upsert_latest(history(spark, STORED), lake)

@@ -18,7 +18,7 @@ from quotelake.operators.medians import exact_medians
 from quotelake.operators.records import nested_fields
 from quotelake.operators.series import as_of, decayed_averages, stretches
 from quotelake.operators.slices import SLICE, Slices
-from quotelake.operators.snapshots import with_recency
+from quotelake.operators.snapshots import count_copies, with_recency
 from quotelake.quality.layers import key_profile
 from tests.support import FILES_SCHEMA, at, frame, history, snapshot, values
 
@@ -87,6 +87,13 @@ def test_recency_numbers_thousands_of_copies_without_gaps(spark, small_slices):
     assert numbered == list(enumerate([2, *[1] * 3_500, 3], start=1))
 
 
+def test_copies_ignore_nan_and_the_sign_of_zero_but_not_where_a_value_stands(spark):
+    same = [{"supply": 0.0}, {"supply": -0.0}, {"supply": 0.0, "price_usd": float("nan")}]
+    others = [{"max_supply": 0.0}, {"symbol": "ab", "name": ""}, {"symbol": "a", "name": "b"}]
+    rows = history(spark, [snapshot("a", None, **given) for given in same + others])
+    assert values(count_copies(rows, ["id"]), "copies") == [(1,), (1,), (1,), (3,)]
+
+
 def test_as_of_finds_the_newest_fact_not_after_each_probe(spark, small_slices):
     known, asked = random_series(1, 120, 300, range(999)), random_series(2, 150, 300, [0])
     facts, slices = as_points(spark, known)
