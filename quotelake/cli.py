@@ -233,6 +233,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if the job refused its input or failed to fetch."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("quotelake").setLevel(logging.INFO)
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():

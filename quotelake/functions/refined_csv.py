@@ -1,6 +1,6 @@
 """Strict, file-by-file reading of refined CSV text.
 
-Spark's CSV source judges records one at a time and forgives unclosed quotes and numbers such as
+Spark's CSV source checks records one at a time and forgives unclosed quotes and numbers such as
 `7d`. A warehouse load accepts a file wholly or not at all, so files of unknown origin are checked
 here, each within its own row and without a shuffle.
 """
@@ -33,7 +33,7 @@ def parse_file(text: ColumnOrName, schema: StructType) -> Column:
     """
     body = F.coalesce(F.get(F.split(text, "\n", 2), 1), F.lit(""))
     lines = F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
-    return F.transform(F.transform(lines, _fields), lambda fields: _judge(fields, schema))
+    return F.transform(F.transform(lines, _fields), lambda fields: _check_record(fields, schema))
 
 
 def _fields(line: Column) -> Column:
@@ -49,13 +49,13 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _judge(fields: Column, schema: StructType) -> Column:
+def _check_record(fields: Column, schema: StructType) -> Column:
     well_shaped = F.array_size(fields).eqNullSafe(len(schema))
     typed = F.struct(
         *(_convert(fields[at], item.dataType).alias(item.name) for at, item in enumerate(schema))
     )
 
-    def verdict(row: Column) -> Column:
+    def outcome(row: Column) -> Column:
         lost = (row[name].isNull() & (fields[at] != "") for at, name in enumerate(schema.names))
         return F.struct(
             (~well_shaped).alias("misshapen"),
@@ -63,7 +63,7 @@ def _judge(fields: Column, schema: StructType) -> Column:
             row.alias("row"),
         )
 
-    return once(F.when(well_shaped, typed), verdict)
+    return once(F.when(well_shaped, typed), outcome)
 
 
 def _convert(text: Column, data_type: DataType) -> Column:

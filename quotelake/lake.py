@@ -83,7 +83,7 @@ class Lake:
 
     @property
     def request_log(self) -> Table:
-        """How every per-asset request ended: its `judged` response, without the body."""
+        """How every per-asset request ended: its `triaged` response, without the body."""
         return self.table("request_log", "received_on", "run_id")
 
     @property

@@ -44,6 +44,10 @@ def as_of(probes: DataFrame, facts: DataFrame, slices: Slices, at: Column, name:
     )
     events = fact_events.unionByName(probe_events, allowMissingColumns=True)
     events = events.withColumn("_is_probe", F.isnotnull("_probe"))
+    if slices.heavy_ties:
+        # Many different probes may share one instant. Ordered by hash, they can be cut apart.
+        events = events.withColumn("_spread", F.when(F.col("_is_probe"), F.xxhash64("_probe")))
+        slices = Slices.plan(events, slices.keys, [time, "_spread"])
     matched = slices.scan(events, then_by=["_is_probe", "_fact"], **{name: last_known("_fact")})
     return matched.where("_is_probe").select(*slices.keys, "_probe.*", name)
 

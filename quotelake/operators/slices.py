@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType
 from quotelake.functions.common import ColumnOrName, once
 from quotelake.functions.times import ISO_INSTANT
 from quotelake.operators.joins import join_on_equal
-from quotelake.session import shuffle_partitions
+from quotelake.session import cached, shuffle_partitions
 
 SLICE = "_slice"
 
@@ -134,24 +134,27 @@ class Slices:
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Slices":
-        """Find the cuts by counting and sampling the `keys` and `order` columns of `rows`.
+        """Find the cuts from a sample, in one pass over the `keys` and `order` columns of `rows`.
 
         The cuts also suit any subset of `rows`, so plan on the cheap rows of a scan and apply
         the result after aggregating. There are at most about four cuts per shuffle partition,
-        whatever the size of the data, which bounds the sample, the cuts and every summary.
+        whatever the size of the data, which bounds what is sorted and collected here, and every
+        summary later.
         """
         spark = rows.sparkSession
         uncut = cls(tuple(keys), tuple(order))
-        row_count = rows.count()
-        slice_rows = max(
-            int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))),
-            row_count // (_SLICES_PER_PARTITION * shuffle_partitions(spark)),
-        )
-        if row_count <= slice_rows:
-            return uncut
-
-        step = min(_SAMPLED_ROWS_PER_SLICE, slice_rows)
-        sample = rows.sample(step / slice_rows, seed=0).select(uncut._position().alias("cut"))
+        min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+        step = min(_SAMPLED_ROWS_PER_SLICE, min_rows)
+        enough = step * _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        sampled = rows.sample(step / min_rows, seed=0).select(uncut._position().alias("cut"))
+        with cached(sampled) as sample:
+            size = sample.count()
+            if size <= step:
+                return uncut
+            return uncut._cut_every(step, sample.sample(min(1.0, enough / size), seed=1_000_003))
+
+    def _cut_every(self, step: int, sample: DataFrame) -> "Slices":
+        """Cut each key at every `step`-th of its sampled positions."""
         place = F.row_number().over(Window.partitionBy("cut._key").orderBy("cut"))
         cuts = F.sort_array(F.collect_list("cut"))
         found = (
@@ -167,7 +170,7 @@ class Slices:
         )
         cut_type = ArrayType(sample.schema["cut"].dataType)
         return replace(
-            uncut,
+            self,
             heavy_keys=tuple(found.heavy_keys),
             heavy_ties=found.distinct_cuts < found.cut_count,
             cuts=F.from_json(F.lit(found.cuts), cut_type, _CUT_FORMAT),

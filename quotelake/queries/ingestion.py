@@ -22,7 +22,7 @@ from quotelake.sinks.refined import refined_reader, write_refined
 from quotelake.sinks.views import with_table_names
 from quotelake.sources.datasets import dataset_path, read_dataset
 from quotelake.sources.runs import bulk_requests, per_asset_requests
-from quotelake.sources.service import RecordedService, each_response_once, judged
+from quotelake.sources.service import RecordedService, each_response_once, triaged
 
 # Columns for keys that the service added after the history table was designed.
 LATER_COLUMNS = ("fully_diluted_usd", "listing_tier", "api_revision")
@@ -74,7 +74,7 @@ REQUEST_PLAN_SQL = f"""
 def resume_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The URLs that would complete the per-asset runs that stopped or partly failed."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
-    responses = judged(read_dataset(spark, data_dir, "asset_responses"))
+    responses = triaged(read_dataset(spark, data_dir, "asset_responses"))
     return per_asset_requests(unfinished_runs(runs, responses)).select("run_id", "ids", "url")
 
 
@@ -127,7 +127,7 @@ BULK_INGEST_SQL = f"""
 def response_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the per-asset answers that cannot be loaded, and list them with their reasons."""
     responses = read_dataset(spark, data_dir, "asset_responses")
-    rejects = quarantine_responses(judged(responses), Lake.scratch(spark)).read()
+    rejects = quarantine_responses(triaged(responses), Lake.scratch(spark)).read()
     return rejects.select(
         "response_id", "run_id", "asset_id_param", "status", "fetched_at", "reason"
     )
@@ -147,7 +147,7 @@ def archive_by_asset_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the per-asset answers by asset, year, month and day, and read them back."""
     location = Lake.scratch(spark).asset_archive
     responses = each_response_once(read_dataset(spark, data_dir, "asset_responses"))
-    raw.archive_by_asset(judged(responses), location)
+    raw.archive_by_asset(triaged(responses), location)
     folder_day = F.concat_ws("/", "year", "month", "day").alias("folder_day")
     return raw.read_asset_archive(spark, location).select(
         "response_id", "asset_id_param", folder_day, "file_name", "fetched_at", "body"
@@ -165,7 +165,7 @@ def history_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the per-asset answers, then rebuild a lost history table from the archive alone."""
     lake = Lake.scratch(spark)
     responses = each_response_once(read_dataset(spark, data_dir, "asset_responses"))
-    raw.archive_by_asset(judged(responses), lake.asset_archive)
+    raw.archive_by_asset(triaged(responses), lake.asset_archive)
     maintenance.replay_archive(raw.read_asset_archive(spark, lake.asset_archive), lake.history)
     return lake.history.read().select(*HISTORY_COLUMNS)
 
@@ -179,7 +179,7 @@ def archive_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     location = Lake.scratch(spark).run_archive
     runs = read_dataset(spark, data_dir, "ingest_runs")
     pages = RecordedService(read_dataset(spark, data_dir, "bulk_responses")).fetch_pages(runs)
-    attempts = bulk.judge_attempts(pages, runs)
+    attempts = bulk.check_attempts(pages, runs)
     bulk.archive_attempts(pages, attempts.where("attempt_no <= 1"), location)
     bulk.archive_attempts(pages, attempts.where("attempt_no > 1"), location)
     return raw.read_run_archive(spark, location).select(

@@ -7,14 +7,14 @@ from quotelake.operators.records import nested_fields
 from quotelake.quality import layers, requests
 from quotelake.queries import sql_parts as sql
 from quotelake.sources.datasets import read_dataset
-from quotelake.sources.service import each_response_once, judged
+from quotelake.sources.service import each_response_once, triaged
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each per-asset run, whether it could start and how much of its watch list came back."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
     responses = read_dataset(spark, data_dir, "asset_responses")
-    return requests.per_asset_run_outcomes(runs, judged(responses))
+    return requests.per_asset_run_outcomes(runs, triaged(responses))
 
 
 RUN_OUTCOMES_SQL = f"""
@@ -37,7 +37,7 @@ def resume_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched assets that stopped or partly failed runs still have to fetch."""
     runs = read_dataset(spark, data_dir, "ingest_runs")
     responses = read_dataset(spark, data_dir, "asset_responses")
-    return requests.undelivered_assets(runs, judged(responses))
+    return requests.undelivered_assets(runs, triaged(responses))
 
 
 RESUME_BACKLOG_SQL = f"""
@@ -50,7 +50,7 @@ RESUME_BACKLOG_SQL = f"""
 
 def bulk_attempt_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which bulk attempts failed, and which reruns loaded their run a second time."""
-    attempts = requests.attempt_verdicts(read_dataset(spark, data_dir, "bulk_responses"))
+    attempts = requests.attempt_outcomes(read_dataset(spark, data_dir, "bulk_responses"))
     return requests.with_repeat_loads(attempts).select(
         *requests.ATTEMPT,
         "pages",

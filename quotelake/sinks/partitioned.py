@@ -1,5 +1,6 @@
 """The one way in which the lake writes folders of files."""
 
+import logging
 import secrets
 from collections.abc import Mapping, Sequence
 
@@ -18,6 +19,8 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def write_partitioned(
     rows: DataFrame,
@@ -58,3 +61,4 @@ def write_partitioned(
             .partitionBy(*partition_by)
             .save(location)
         )
+    logger.info("wrote %s to %s (%s)", file_format, location, mode)

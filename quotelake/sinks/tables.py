@@ -1,5 +1,6 @@
 """Partitioned Parquet tables in the Spark catalog, for one writer at a time."""
 
+import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
@@ -18,6 +19,8 @@ _READY = "_READY"
 _APPLIED = "_APPLIED"
 _ID_BUCKETS = 8
 
+logger = logging.getLogger(__name__)
+
 
 def id_bucket() -> Column:
     """The partition value for tables that are keyed by asset and have no day to split on."""
@@ -66,6 +69,7 @@ class Table:
         known = {name.lower() for name in self.spark.table(self.name).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
         if added.fields:
+            logger.info("adding columns %s to %s", added.names, self.name)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         self._finish_interrupted_replacement()
         return self.read()
@@ -215,4 +219,5 @@ class Table:
         for staged in map(staging.child, staging.names()):
             markers = staged.names()
             if _READY in markers and _APPLIED not in markers:
+                logger.warning("completing the interrupted replacement in %s", staged.location)
                 self._apply(staged)

@@ -3,6 +3,7 @@
 Views are stored as SQL, so they outlive the job that made them and show rows appended later.
 """
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ BULK_LAYOUT = {
     "ingestion_timestamp": "ingestion_timestamp",
 }
 
+logger = logging.getLogger(__name__)
+
 
 def publish_history_view(
     spark: SparkSession, table: str, view: str, layout: Mapping[str, str] = HISTORY_LAYOUT
@@ -63,4 +66,5 @@ def _select_list(layout: Mapping[str, str]) -> str:
 
 def _publish(spark: SparkSession, view: str, query: str) -> DataFrame:
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
+    logger.info("published %s", view)
     return spark.table(view)

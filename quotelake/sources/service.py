@@ -44,7 +44,7 @@ def each_response_once(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
-def judged(responses: DataFrame) -> DataFrame:
+def triaged(responses: DataFrame) -> DataFrame:
     """Add the `reason` why each response cannot be loaded, null if it can."""
     return responses.withColumn("reason", settled(reject_reason()))
 

@@ -18,7 +18,7 @@ from quotelake.operators.snapshots import (
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
 from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table
-from quotelake.sources.service import each_response_once, judged
+from quotelake.sources.service import each_response_once, triaged
 from quotelake.streaming.runner import start
 
 
@@ -62,7 +62,7 @@ def ingest_responses(responses: DataFrame, lake: Lake, every: str | None = None)
 
 def load_response_batch(batch: DataFrame, lake: Lake, batch_id: int) -> None:
     """One micro-batch of `ingest_responses`."""
-    with cached(judged(each_response_once(batch))) as responses:
+    with cached(triaged(each_response_once(batch))) as responses:
         dated = responses.drop("reason").withColumn("received_on", utc_date("fetched_at"))
         response_log(lake).append_missing(dated, ["response_id"])
         quarantine_responses(responses, lake)

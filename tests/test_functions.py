@@ -133,11 +133,11 @@ def test_why_a_document_is_unreadable(spark):
     check(spark, envelope.unreadable_reason, cases)
 
 
-def test_csv_records_are_judged_one_by_one(spark):
+def test_csv_records_are_checked_one_by_one(spark):
     schema = frame(spark, [], "name string, price double").schema
     long_name = 'a""\n' * 50_000
 
-    def verdicts(file_text):
+    def outcomes(file_text):
         return F.transform(
             parse_file(file_text, schema),
             lambda record: F.when(record["misshapen"], "misshapen")
@@ -154,4 +154,4 @@ def test_csv_records_are_judged_one_by_one(spark):
         'header\n"a"b,1\nok,1\n"open,1\nlost,1\n': ["misshapen", "ok", "misshapen"],
         f'header\n"{long_name}",1': [long_name.replace('""', '"')],
     }
-    check(spark, verdicts, cases)
+    check(spark, outcomes, cases)

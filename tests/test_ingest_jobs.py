@@ -25,7 +25,7 @@ from quotelake.sinks.refined import refined_reader, write_refined
 from quotelake.sources import http
 from quotelake.sources.files import read_text_files
 from quotelake.sources.runs import BULK, PER_ASSET, RunSettings
-from quotelake.sources.service import RestService, judged
+from quotelake.sources.service import RestService, triaged
 from tests.support import (
     FILES_SCHEMA,
     RESPONSES_SCHEMA,
@@ -149,7 +149,7 @@ def test_one_assets_day_is_read_without_the_rest(spark, lake):
         {"response_id": n, "asset_id_param": a, "fetched_at": at(t), "status": 200, "body": ALPHA}
         for n, (a, t) in enumerate(asked)
     ]
-    responses = judged(frame(spark, rows, RESPONSES_SCHEMA))
+    responses = triaged(frame(spark, rows, RESPONSES_SCHEMA))
     raw.archive_by_asset(responses, lake.asset_archive)
     day = raw.read_asset_day(spark, lake.asset_archive, "a/b ç", date(2026, 4, 1))
     assert values(day, "response_id", "asset_id_param") == [(0, "a/b ç")]
@@ -180,7 +180,7 @@ def test_a_bulk_rerun_replaces_its_archive_and_appends_again(spark, lake):
 
     runs = PAGED.as_runs(spark)
     replayed = first.fetch_pages(runs)
-    bulk.archive_attempts(replayed, bulk.judge_attempts(replayed, runs), lake.run_archive)
+    bulk.archive_attempts(replayed, bulk.check_attempts(replayed, runs), lake.run_archive)
     assert archived() == [(2, 2, BETA), (3, 1, ALPHA)]
 
 

@@ -126,7 +126,7 @@ def test_a_prediction_ignores_its_own_and_later_days(
     assert expected and predictions(altered, "altered") == pytest.approx(expected)
 
 
-def test_anomalies_are_judged_by_each_assets_own_habits(spark, lake):
+def test_anomalies_are_scored_by_each_assets_own_habits(spark, lake):
     draw = np.random.default_rng(1)
     times = [at("2026-01-01") + timedelta(hours=8 * step) for step in range(180)]
     prices = {"wild": np.exp(np.cumsum(draw.normal(0.01, 0.04, 180))), "pegged": np.ones(180)}

@@ -107,6 +107,16 @@ def test_as_of_finds_the_newest_fact_not_after_each_probe(spark, small_slices):
     assert values(matched, "at", "match.value") == sorted(expected)
 
 
+def test_as_of_when_most_facts_and_probes_share_one_instant(spark, small_slices):
+    earlier, later = START - timedelta(hours=1), START + timedelta(hours=1)
+    crowd = [(START, float(number)) for number in range(200)]
+    points, slices = as_points(spark, {"hot": [(earlier, 500.0), *crowd, (later, 7.0)]})
+    assert slices.heavy_ties
+    matched = as_of(points, points.where("value != 7"), slices, F.col("at"), "match")
+    expected = [(earlier, 500.0), *[(START, 199.0)] * 200, (later, 199.0)]
+    assert values(matched, "at", "match.value") == expected
+
+
 def test_stretches_cross_slices(spark, small_slices):
     series = random_series(3, 300, 1_000, [1.0] * 12 + [2.0, None])
     expected = []
