@@ -112,6 +112,22 @@ def closes_side_by_side(history: DataFrame, ids: Sequence[str]) -> DataFrame:
     )
 
 
+def closes_across_ids(history: DataFrame, groups: DataFrame) -> DataFrame:
+    """One close per `group_id` and day: the last price under any of its ids in `groups`.
+
+    Each id is reduced to its daily closes first, so the join meets no heavy key.
+    """
+    last = F.max(F.struct("ingestion_timestamp", "price_usd", "id")).alias("last")
+    return (
+        usable(history, "price_usd")
+        .groupBy("id", utc_date().alias("reference_date"))
+        .agg(last)
+        .join(groups, "id")
+        .groupBy("group_id", "reference_date")
+        .agg(F.max("last")["id"].alias("id"), F.max("last")["price_usd"].alias("close_usd"))
+    )
+
+
 def end_of_day_states(history: DataFrame) -> DataFrame:
     """What the latest view showed at the end of each day, from an asset's first day to the last."""
     shown = ("rank", "price_usd", "market_cap_usd")

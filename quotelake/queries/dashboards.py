@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.analytics import charts, estimates, market, performance
 from quotelake.lake import Lake
 from quotelake.plans.derived_tables import update_asset_sketches
+from quotelake.quality.coverage import identity_groups
 from quotelake.queries import sql_parts as sql
+from quotelake.queries.audits import ASSET_IDENTITY_GROUPS_SQL
 from quotelake.sources.datasets import read_dataset
 from quotelake.sources.runs import watched_assets
 
@@ -52,6 +54,19 @@ COMPARE_ASSETS_SQL = f"""
     PIVOT (max(price_usd) FOR id IN {COMPARED_IDS} GROUP BY reference_date)"""
 
 
+def stitched_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's daily closes as one unbroken series, across its changes of id."""
+    history = read_dataset(spark, data_dir, "asset_history")
+    return charts.closes_across_ids(history, identity_groups(history))
+
+
+STITCHED_DAILY_CLOSES_SQL = f"""
+    SELECT group_id, {sql.utc_day()} AS reference_date, id, price_usd AS close_usd
+    FROM {sql.PRICE_POINTS} JOIN ({ASSET_IDENTITY_GROUPS_SQL}) USING (id)
+    QUALIFY row_number() OVER (PARTITION BY group_id, reference_date
+                               ORDER BY ingestion_timestamp DESC, price_usd DESC, id DESC) = 1"""
+
+
 def filter_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched assets that are rising now."""
     watched = watched_assets(read_dataset(spark, data_dir, "ingest_runs"))
