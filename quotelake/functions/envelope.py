@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
-    BooleanType,
     DataType,
     MapType,
     StringType,
@@ -17,7 +16,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from quotelake.functions.common import ColumnOrName, once
+from quotelake.functions.common import ColumnOrName, as_column, once
 
 # Reads every key of a record, in document order. Nested values come as their JSON text.
 AS_TEXT_MAP = MapType(StringType(), StringType())
@@ -25,6 +24,14 @@ AS_TEXT_MAP = MapType(StringType(), StringType())
 _STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
 _KEY_OR_STRING = rf'"(?:({_STRING_CONTENT})(?="\s*+:)|{_STRING_CONTENT})"'
 
+# The parser sends a JSON number with a fraction or an exponent through a double. To keep its own
+# text, it travels as a string that begins with a code point which Unicode reserves for such use.
+_NUMBER_MARK = "\ufdd0"
+_REAL = r"-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_NO_REAL = rf'"{_STRING_CONTENT}"|[^":]++|:(?!\s*+{_REAL}\s*+[,}}])'
+_NEXT_REAL = rf"\G((?:{_NO_REAL})*+:\s*+)({_REAL})"
+_MARKED_REAL = rf'\A{_NUMBER_MARK}({_REAL})\z|"{_NUMBER_MARK}({_REAL})"'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,23 +44,32 @@ def text_fields(keys: Iterable[str]) -> StructType:
     return StructType([StructField(key, StringType()) for key in keys])
 
 
-def _parse_document(text: ColumnOrName, document_type: DataType) -> Column:
-    """The document, or null unless all of the text is one JSON value of that type.
+def _parse_document(text: ColumnOrName, document_type: MapType | StructType) -> Column:
+    """The document, or null unless all of the text is one JSON object of that type.
 
-    `from_json` stops at the end of the first value and would accept trailing rubbish. Inside a
-    wrapper, the `complete` key is reached only if nothing follows the document.
+    `from_json` stops at the end of the first value and would accept trailing rubbish. So the text
+    is read as the middle of three array elements. The outer two hold its digest, which the text
+    cannot contain, and both arrive only if it neither extends nor closes the array.
     """
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"complete":true}'))
-    schema = (
-        StructType()
-        .add("document", document_type)
-        .add("complete", BooleanType())
-        .add("corrupt", StringType())
-    )
-    return once(
-        F.from_json(wrapped, schema, _STRICT_JSON),
-        lambda parsed: F.when(parsed["complete"] & parsed["corrupt"].isNull(), parsed["document"]),
-    )
+    if isinstance(document_type, StructType):
+        document_type = StructType([*document_type, StructField("digest", StringType())])
+    schema = StructType().add("parts", ArrayType(document_type)).add("corrupt", StringType())
+
+    def parse(body: Column, digest: Column) -> Column:
+        guard = F.concat(F.lit('{"digest":"'), digest, F.lit('"}'))
+        parts = F.concat(guard, F.lit(","), body, F.lit(","), guard)
+
+        def middle(parsed: Column) -> Column:
+            first, document, last = (F.get(parsed["parts"], place) for place in range(3))
+            whole = parsed["corrupt"].isNull() & (F.array_size(parsed["parts"]) == 3)
+            return F.when(
+                whole & (first["digest"] == digest) & (last["digest"] == digest), document
+            )
+
+        wrapped = F.concat(F.lit('{"parts":['), parts, F.lit("]}"))
+        return once(F.from_json(wrapped, schema, _STRICT_JSON), middle)
+
+    return once(as_column(text), lambda body: once(F.md5(body), lambda digest: parse(body, digest)))
 
 
 def records(text: ColumnOrName, record_type: DataType) -> Column:
@@ -64,6 +80,17 @@ def records(text: ColumnOrName, record_type: DataType) -> Column:
     )
 
 
+def exact_records(text: ColumnOrName) -> Column:
+    """`records` as maps, in which a JSON number has exactly the text that the service sent."""
+
+    def unmarked(_: Column, value: Column) -> Column:
+        plain = F.regexp_replace(value, _MARKED_REAL, "$1$2")
+        return F.when(value.contains(_NUMBER_MARK), plain).otherwise(value)
+
+    marked = records(F.regexp_replace(text, _NEXT_REAL, f'$1"{_NUMBER_MARK}$2"'), AS_TEXT_MAP)
+    return F.transform(marked, lambda record: F.transform_values(record, unmarked))
+
+
 def record_count(text: ColumnOrName) -> Column:
     """The number of records in a document, 0 if it is not readable."""
     return F.coalesce(F.array_size(records(text, text_fields([]))), F.lit(0))

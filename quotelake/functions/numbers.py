@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotelake.functions.common import ColumnOrName, as_column
+from quotelake.functions.common import ColumnOrName, as_column, once
 
 # Spark's own cast is too generous: it reads `7d` as 7, `0x1p3` as 8 and `NaN` as a number that
 # exceeds every other. Only text that matches these patterns is handed to it.
 _DECIMAL = r"(?:\d++\.?\d*+|\.\d++)"
 _NUMBER = rf"[+-]?(?:{_DECIMAL}(?:[eE][+-]?\d+)?|(?i:inf|infinity))"
-_MODEST_NUMBER = rf"[+-]?{_DECIMAL}(?:[eE][+-]?0*\d\d?)?"
+_NUMBER_PARTS = r"\A\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
+_BIGINT_DIGITS = 19
 
 
 def _matches(text: Column, pattern: str, padded: bool) -> Column:
@@ -25,11 +26,24 @@ def to_double(text: Column, padded: bool = True) -> Column:
 def to_bigint(text: Column, padded: bool = True) -> Column:
     """Text with a whole 64-bit value, such as `2`, `2.0` or `2e3`; null for anything else.
 
-    The value passes through a decimal, because a double loses digits above 2**53.
+    This is decided from the digits and the exponent, since every numeric type would round.
     """
-    exact = text.try_cast("decimal(38,18)")
-    whole = (text.try_cast("double") % 1 == 0) & (exact == F.floor(exact))
-    return F.when(_matches(text, _MODEST_NUMBER, padded) & whole, exact.try_cast("bigint"))
+
+    def spelled_out(number: Column) -> Column:
+        sign, whole, fraction, exponent = (
+            F.regexp_extract(number, _NUMBER_PARTS, group) for group in range(1, 5)
+        )
+        digits = F.rtrim(F.concat(whole, fraction), F.lit("0"))
+        shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("bigint")
+        zeros = shift + F.length(whole) - F.length(digits)
+        plain = F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int")))
+        return F.when(digits == "", "0").when(zeros.between(0, _BIGINT_DIGITS), plain)
+
+    return (
+        F.when(_matches(text, r"[+-]?\d++", padded), text)
+        .when(_matches(text, _NUMBER, padded) & text.rlike(r"\d"), once(text, spelled_out))
+        .try_cast("bigint")
+    )
 
 
 def nan_to_null_sql(column: str) -> str:

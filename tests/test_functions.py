@@ -1,5 +1,7 @@
 """Column expressions against hand-written cases. All broken JSON and CSV is made up."""
 
+import json
+import random
 from datetime import date, datetime
 
 import pytest
@@ -37,6 +39,12 @@ NUMBERS = {
     "9007199254740993.5": (9007199254740994.0, None),
     "9223372036854775807": (2.0**63, 2**63 - 1),
     "9223372036854775808": (2.0**63, None),
+    "-9223372036854775808.0": (-(2.0**63), -(2**63)),
+    "1.0000000000000000001": (1.0, None),
+    "0e100": (0.0, 0),
+    "1200e-2": (12.0, 12),
+    f"0.{'0' * 120}7e121": (7.0, 7),
+    "1e99999999999": (INF, None),
     "Infinity": (INF, None),
     "-iNf": (-INF, None),
     **dict.fromkeys(
@@ -123,6 +131,11 @@ def test_times_ignore_the_session_zone(spark):
 
 def test_why_a_document_is_unreadable(spark):
     invalid = [None, "", "null", "[]", '{"data":[{}]} x', '{"data":[{}]}}', '{"data":[{"a":NaN}]}']
+    # These try to extend or close whatever the text is embedded in.
+    tails = (
+        ',"timestamp":1', ',"complete":true} <html>', ",{}", ",{}]} <html>", '],"parts":[{},{}'
+    )
+    invalid += ['{"data":[{"id":"a"}]}' + tail for tail in tails]
     no_records = ['{"x":1}', '{"data":[]}', '{"data":"[{}]"}', '{"data":[{},1]}', '{"data":[null]}']
     cases = {
         **dict.fromkeys(invalid, "invalid_json"),
@@ -133,6 +146,40 @@ def test_why_a_document_is_unreadable(spark):
     check(spark, envelope.unreadable_reason, cases)
 
 
+def test_damaged_documents_are_read_like_a_strict_parser_reads_them(spark):
+    def refuse(constant):
+        raise ValueError(constant)
+
+    def record_count(body):
+        try:
+            document = json.loads(body, parse_constant=refuse)
+        except ValueError:
+            return None
+        data = document.get("data") if isinstance(document, dict) else None
+        all_objects = isinstance(data, list) and all(isinstance(item, dict) for item in data)
+        return len(data) if all_objects and data else None
+
+    chance, bodies = random.Random(1), set()
+    for _ in range(5_000):
+        body = list(
+            '{"timestamp": 1, "data": [{"id": "a\\":1.5,", "n": -1.50e3}, {"t": {"1": [2.0]}}]}'
+        )
+        for _ in range(chance.randrange(1, 4)):
+            place = chance.randrange(len(body) + 1)
+            inserted = chance.choices('{}[]",:\\ \n01.e-x', k=chance.randrange(3))
+            body[place : place + chance.randrange(3)] = inserted
+        bodies.add("".join(body))
+    expected = {body: record_count(body) for body in bodies}
+    check(spark, lambda body: F.array_size(envelope.exact_records(body)), expected)
+    check(spark, envelope.is_readable, {body: bool(count) for body, count in expected.items()})
+
+
+def test_json_numbers_keep_their_own_text(spark):
+    texts = ["9007199254740993.0", "12345678901.10", "-1E+2", "7", '{"a":1.10,"b":"1.10"}']
+    cases = {f'{{"data":[{{"s":":1.0,", "v": {value} }}]}}': [":1.0,", value] for value in texts}
+    check(spark, lambda body: F.map_values(envelope.exact_records(body)[0]), cases)
+
+
 def test_csv_records_are_checked_one_by_one(spark):
     schema = frame(spark, [], "name string, price double").schema
     long_name = 'a""\n' * 50_000
