@@ -6,7 +6,8 @@ outlier on any other day would hide their likeness. So it is not whole series th
 overlapping two-week windows, and a pair needs to meet in only one of them.
 
 Buckets are screened on half-precision copies, and what passes is computed exactly. No returned
-pair is wrong; a pair is missed if it shares no bucket, which is likeliest for short overlaps.
+pair is wrong; a pair is missed if it shares no bucket. The tables are sized for the shortest
+overlap that qualifies, so that chance does not grow with the number of series.
 """
 
 import math
@@ -21,7 +22,7 @@ SERIES_PER_BUCKET = 128
 SERIES_PER_BLOCK = 1_000
 
 _MIN_BITS = 3
-_MISS_PROBABILITY = 0.005
+_MISS_PROBABILITY = 0.01
 _SCREEN_MARGIN = 0.02
 
 
@@ -42,7 +43,7 @@ def correlated_series(
         .agg(in_order["day_no"].alias("days"), in_order["value"].alias("values"))
         .where((F.size("days") >= min_days) & (F.array_min("values") < F.array_max("values")))
     )
-    bits, tables = _hash_sizes(series, min_correlation, series_per_bucket)
+    bits, tables = _hash_sizes(series.count(), min_correlation, min_days, series_per_bucket)
     hashed = series.mapInArrow(
         lambda batches: kernels.hash_series(batches, bits, tables), kernels.HASHED_COLUMNS
     )
@@ -60,16 +61,29 @@ def correlated_series(
     return _exact(candidates, series).where(F.col("correlation") >= min_correlation)
 
 
-def _hash_sizes(series: DataFrame, min_correlation: float, per_bucket: float) -> tuple[int, int]:
-    """Bits that keep buckets small, and enough tables per window to find a borderline pair.
+def _hash_sizes(
+    count: int, min_correlation: float, min_days: int, per_bucket: float
+) -> tuple[int, int]:
+    """Bits that keep buckets small, and enough tables per window to find the hardest pair.
 
-    The tries that such a pair needs are spread over the windows of a rather short series.
+    That pair only just qualifies, and its `min_days` lie across the windows in the worst way. In
+    a window that it covers in part, its likeness shrinks with the root of the share covered.
     """
-    count, short = series.agg(F.count("*"), F.percentile_approx(F.size("days"), 0.25)).first()
     bits = max(_MIN_BITS, math.ceil(math.log2(max(count, 1) / per_bucket)))
-    same_bucket = (1 - math.acos(min_correlation) / math.pi) ** bits
-    windows = max(1, (short or 0) // kernels.WINDOW_DAYS)
-    return bits, math.ceil(-math.log(_MISS_PROBABILITY) / same_bucket / windows)
+    width, stride = kernels.WINDOW_DAYS, kernels.WINDOW_STRIDE
+
+    def meetings_per_table(first_day: int) -> float:
+        end = first_day + min_days
+        covered = (
+            min(end, start + width) - max(first_day, start) for start in range(-stride, end, stride)
+        )
+        angles = (
+            math.acos(min_correlation * math.sqrt((days - 1) / (width - 1))) for days in covered
+        )
+        return sum((1 - angle / math.pi) ** bits for angle in angles)
+
+    fewest = min(map(meetings_per_table, range(stride)))
+    return bits, math.ceil(-math.log(_MISS_PROBABILITY) / fewest)
 
 
 def _tiles(hashed: DataFrame, series_per_block: int) -> DataFrame:

@@ -92,3 +92,25 @@ def test_correlations_survive_fine_buckets_gaps_outliers_and_a_crowd(spark):
     table = spark.createDataFrame(points, "id string, day_no int, value double")
     found = correlated_series(table, 0.9, 14, series_per_bucket=2, series_per_block=5)
     assert assert_finds_the_pairs(found, returns) > 150
+
+
+def test_short_overlaps_are_found_among_ten_thousand_assets(spark):
+    draw = np.random.default_rng(8)
+    matrix = draw.normal(size=(10_300, 90))
+    planted = set()
+    for leader, follower in enumerate(range(10_000, 10_300)):
+        days = np.arange(14 + leader % 7) + draw.integers(70)
+        moves = matrix[leader, days] + 0.4 * draw.normal(size=len(days))
+        matrix[follower] = np.nan
+        matrix[follower, days] = moves
+        if np.corrcoef(matrix[leader, days], moves)[0, 1] >= 0.9:
+            planted.add((leader, follower))
+    asset, day = np.nonzero(np.isfinite(matrix))
+    points = pd.DataFrame({"id": asset, "day_no": day.astype("int32"), "value": matrix[asset, day]})
+    table = spark.createDataFrame(points).selectExpr("lpad(id, 5, '0') AS id", "day_no", "value")
+
+    found = {(int(a), int(b)) for a, b in values(correlated_series(table, 0.9, 14), "id_a", "id_b")}
+    assert len(found & planted) >= 0.95 * len(planted) > 150
+    assert all(
+        pd.Series(matrix[a]).corr(pd.Series(matrix[b]), min_periods=14) >= 0.9 for a, b in found
+    )
