@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.labels import price_status
 from quotelake.functions.times import period_start, utc_date, wall_clock
+from quotelake.operators.components import component_roots
 from quotelake.operators.slices import Slices, row_number
 from quotelake.operators.snapshots import (
     identified,
@@ -112,8 +113,8 @@ def closes_side_by_side(history: DataFrame, ids: Sequence[str]) -> DataFrame:
     )
 
 
-def closes_across_ids(history: DataFrame, groups: DataFrame) -> DataFrame:
-    """One close per `group_id` and day: the last price under any of its ids in `groups`.
+def closes_across_ids(history: DataFrame, successions: DataFrame) -> DataFrame:
+    """One close per day and chain of `successions`, whose least id is its `group_id`.
 
     Each id is reduced to its daily closes first, so the join meets no heavy key.
     """
@@ -122,7 +123,8 @@ def closes_across_ids(history: DataFrame, groups: DataFrame) -> DataFrame:
         usable(history, "price_usd")
         .groupBy("id", utc_date().alias("reference_date"))
         .agg(last)
-        .join(groups, "id")
+        .join(component_roots(successions).withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("group_id", F.coalesce("root", "id"))
         .groupBy("group_id", "reference_date")
         .agg(F.max("last")["id"].alias("id"), F.max("last")["price_usd"].alias("close_usd"))
     )

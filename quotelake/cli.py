@@ -6,12 +6,13 @@ import logging
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from quotelake.lake import Lake
-from quotelake.plans import bulk, maintenance, per_asset, transform
+from quotelake.lake import Lake, Layout
+from quotelake.plans import bulk, gates, layers, maintenance, per_asset, transform
 from quotelake.quality.history import run_all_checks
 from quotelake.queries.catalog import all_queries
 from quotelake.schemas import HISTORY_SCHEMA
@@ -114,12 +115,12 @@ def _set_baselines(args: Namespace, lake: Lake) -> None:
 
 def _backfill(args: Namespace, lake: Lake) -> None:
     """Replace the history rows that came from the raw JSON files in a folder."""
-    maintenance.backfill(read_text_files(lake.spark, args.folder, "*.json"), lake.history)
+    maintenance.backfill(read_text_files(lake.spark, args.folder, "*.json"), lake)
 
 
 def _replay_archive(args: Namespace, lake: Lake) -> None:
     """Rebuild history rows from the answers that per-asset runs archived."""
-    maintenance.replay_archive(read_asset_archive(lake.spark, lake.asset_archive), lake.history)
+    maintenance.replay_archive(read_asset_archive(lake.spark, lake.asset_archive), lake)
 
 
 def _load_processed(args: Namespace, lake: Lake) -> None:
@@ -150,6 +151,16 @@ def _compact(args: Namespace, lake: Lake) -> None:
     maintenance.compact(lake.history, args.since)
 
 
+def _compact_layers(args: Namespace, lake: Lake) -> None:
+    """Merge the raw and processed files of each asset's closed days."""
+    layers.compact_layers(lake, args.before)
+
+
+def _load_checked(args: Namespace, lake: Lake) -> None:
+    """Load those rows of a folder of processed Parquet that pass the quality checks."""
+    gates.load_checked(read_processed(lake.spark, args.folder), lake)
+
+
 def _thin(args: Namespace, lake: Lake) -> None:
     """Reduce older history to one row per asset and day."""
     maintenance.thin(lake.history, args.keep_days)
@@ -180,6 +191,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.add_argument("--lake", required=True, help="the lake's root, a path or URI")
         command.add_argument("--database", default="quotelake", help="for its tables and views")
+        layout = command.add_argument_group("locations and names, by default within the lake")
+        for setting in fields(Layout):
+            layout.add_argument(f"--{setting.name.replace('_', '-')}", default=setting.default)
         for argument in positional:
             command.add_argument(argument)
         command.set_defaults(job=run)
@@ -220,6 +234,10 @@ def _parser() -> argparse.ArgumentParser:
     job("unify", _unify)
     job("compact", _compact).add_argument("--since", type=date.fromisoformat, help="first day")
     job("thin", _thin).add_argument("--keep-days", type=int, default=maintenance.FULL_DETAIL_DAYS)
+    job("compact-layers", _compact_layers).add_argument(
+        "--before", type=date.fromisoformat, default=datetime.now(UTC).date(), help="first open day"
+    )
+    job("load-checked", _load_checked, "folder")
     job("check", _check)
 
     commands.add_parser("list", help="List the ready-made queries.")
@@ -245,7 +263,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         if args.command == "query":
             _run_query(args, spark)
         else:
-            args.job(args, Lake.open(spark, args.lake, args.database))
+            layout = Layout(*(getattr(args, setting.name) for setting in fields(Layout)))
+            args.job(args, Lake.open(spark, args.lake, args.database, layout))
     except (per_asset.RunRefusedError, bulk.RunFailedError, transform.ClashingKeysError) as refusal:
         logger.error("%s", refusal)
         return 1

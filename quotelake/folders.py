@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._storage.listStatus(self._path))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside this folder matches a relative glob pattern."""
+        return bool(self._storage.globStatus(self.child(pattern)._path))
+
     def has_data(self) -> bool:
         """Whether Spark would find something to read here; it skips `_` and `.` names."""
         return any(not name.startswith(("_", ".")) for name in self.names())

@@ -11,6 +11,27 @@ from quotelake.sinks import views
 from quotelake.sinks.tables import Table
 
 
+@dataclass(frozen=True)
+class Layout:
+    """Where a lake's layers lie, by default under its root, and what its relations are called.
+
+    If `bulk_table` is the `history_table`, both paths load that one table in its spelling.
+    """
+
+    asset_archive_location: str | None = None
+    run_archive_location: str | None = None
+    processed_location: str | None = None
+    refined_location: str | None = None
+    history_location: str | None = None
+    bulk_location: str | None = None
+    history_table: str = "asset_history"
+    bulk_table: str = "bulk_history"
+    latest_view: str = "assets_latest"
+    history_view: str = "assets_history"
+    bulk_latest_view: str = "assets_latest_bulk"
+    bulk_history_view: str = "assets_history_bulk"
+
+
 @dataclass(frozen=True)
 class Lake:
     """File layers under `root`, any Hadoop URI, with tables and views in `database`."""
@@ -18,28 +39,31 @@ class Lake:
     spark: SparkSession
     root: str
     database: str
+    layout: Layout = Layout()
 
     @classmethod
-    def open(cls, spark: SparkSession, root: str, database: str) -> "Lake":
+    def open(
+        cls, spark: SparkSession, root: str, database: str, layout: Layout = Layout()
+    ) -> "Lake":
         """The lake at `root`, with its database created if it is missing."""
         if not root or not database:
             raise ValueError("a lake needs both a root location and a database name")
-        lake = cls(spark, Folder(spark, root).uri, database)
+        lake = cls(spark, Folder(spark, root).uri, database, layout)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION ?", [lake.path("tables")])
         return lake
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> "Lake":
+    def scratch(cls, spark: SparkSession, layout: Layout = Layout()) -> "Lake":
         """An empty lake on the cluster's shared storage that lasts as long as the application."""
-        return cls.open(spark, scratch_folder(spark), f"quotelake_{uuid.uuid4().hex}")
+        return cls.open(spark, scratch_folder(spark), f"quotelake_{uuid.uuid4().hex}", layout)
 
     def path(self, folder: str) -> str:
         """The location of a folder in the lake."""
         return f"{self.root}/{folder}"
 
     def name(self, relation: str) -> str:
-        """The qualified name of a table or view."""
-        return f"{self.database}.{relation}"
+        """The qualified name of a table or view, which may already name another database."""
+        return relation if "." in relation else f"{self.database}.{relation}"
 
     def table(self, name: str, partition_by: str, *cluster_by: str) -> Table:
         """A table of this lake. It is created when it is first written."""
@@ -49,32 +73,44 @@ class Lake:
     @property
     def asset_archive(self) -> str:
         """Per-asset answers, by asset and day."""
-        return self.path("raw/assets")
+        return self.layout.asset_archive_location or self.path("raw/assets")
 
     @property
     def run_archive(self) -> str:
         """Bulk answers, by logical date and time."""
-        return self.path("raw/runs")
+        return self.layout.run_archive_location or self.path("raw/runs")
 
     @property
     def processed(self) -> str:
         """Typed Parquet of the per-asset path."""
-        return self.path("processed")
+        return self.layout.processed_location or self.path("processed")
 
     @property
     def refined(self) -> str:
         """Conformed CSV of the bulk path."""
-        return self.path("refined")
+        return self.layout.refined_location or self.path("refined")
 
     @property
     def history(self) -> Table:
         """Every snapshot, in the canonical columns."""
-        return self.table("asset_history", "ingestion_date", "id", "symbol", "name")
+        return self._snapshots(self.layout.history_table, self.layout.history_location)
 
     @property
     def bulk_history(self) -> Table:
-        """The bulk path's snapshots, in its own spelling."""
-        return self.table("bulk_history", "ingestion_date", "id", "symbol", "name")
+        """The bulk path's snapshots: in its own spelling, unless it `shares_history`."""
+        if self.shares_history:
+            return self.history
+        return self._snapshots(self.layout.bulk_table, self.layout.bulk_location)
+
+    @property
+    def shares_history(self) -> bool:
+        """Whether both paths load one table."""
+        return self.layout.bulk_table == self.layout.history_table
+
+    @property
+    def record_columns(self) -> Table:
+        """The keys that the service added, and the column that each one was given."""
+        return self.table("record_columns", "month")
 
     @property
     def run_log(self) -> Table:
@@ -89,22 +125,22 @@ class Lake:
     @property
     def latest_view(self) -> str:
         """The view with each asset's newest snapshot."""
-        return self.name("assets_latest")
+        return self.name(self.layout.latest_view)
 
     @property
     def history_view(self) -> str:
         """The view with every snapshot."""
-        return self.name("assets_history")
+        return self.name(self.layout.history_view)
 
     @property
     def bulk_history_view(self) -> str:
         """The view with every snapshot of the bulk path."""
-        return self.name("assets_history_bulk")
+        return self.name(self.layout.bulk_history_view)
 
     @property
     def bulk_latest_view(self) -> str:
         """The view with each asset's newest snapshot of the bulk path."""
-        return self.name("assets_latest_bulk")
+        return self.name(self.layout.bulk_latest_view)
 
     def quarantine(self, kind: str) -> Table:
         """What a job set aside, with a `reason`, by the day on which it came (`received_on`)."""
@@ -117,6 +153,13 @@ class Lake:
 
     def publish_bulk_views(self) -> None:
         """Create or replace the latest and history views over the bulk table."""
+        if self.shares_history:
+            self.publish_views()
+            return
         table = self.bulk_history.name
         views.publish_latest_view(self.spark, table, self.bulk_latest_view, views.BULK_LAYOUT)
         views.publish_history_view(self.spark, table, self.bulk_history_view, views.BULK_LAYOUT)
+
+    def _snapshots(self, name: str, location: str | None) -> Table:
+        location = location or self.path(f"tables/{name}")
+        return Table(self.spark, self.name(name), location, timed_by="ingestion_timestamp")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from quotelake.functions.common import ColumnOrName
 from quotelake.session import shuffle_partitions
 
+MAX_SALTS = 64
+
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null matches null."""
@@ -19,6 +21,19 @@ def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     return joined.drop(*theirs.values())
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: ColumnOrName
+) -> DataFrame:
+    """Join wide `rows` with a narrow `lookup` so that even a single key spreads over many tasks.
+
+    The rows are salted by the hash of `spread_by`, and the lookup is repeated for each salt.
+    """
+    salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `batch`, which has one row per key, whose key `stored` lacks.
 

@@ -1,17 +1,18 @@
 """From JSON documents to typed rows, one per record.
 
 A *documents* frame has the JSON text in `document`; its other columns are repeated on every
-record. Documents that are not readable give no rows.
+record. Documents that are not readable give no rows. A job that needs the records several times
+parses them once, with `with_records`, and keeps them in the column `records`.
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from quotelake.functions import envelope
+from quotelake.functions.common import settled
 from quotelake.functions.numbers import to_bigint, to_double
 from quotelake.functions.text import base_name, lower_case, raw_file_name, requested_id, snake_case
 from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, MEASURES, RECORD_KEYS
@@ -19,19 +20,6 @@ from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, MEASURES, RECORD
 # Token addresses per chain; they describe the asset, not the market, and are never loaded.
 DROPPED_KEYS = ("tokens",)
 
-# Names that lineage and folder columns take, and that a new key of the service therefore cannot.
-RESERVED_COLUMNS = (
-    *HISTORY_COLUMNS,
-    "response_id",
-    "record_no",
-    "raw_path",
-    "load_id",
-    "asset",
-    "day",
-)
-
-MAX_RECORD_KEYS = 2_000
-
 
 def response_documents(responses: DataFrame, *keep: str) -> DataFrame:
     """Per-asset responses as documents with lineage. Only status 200 carries a document."""
@@ -55,6 +43,19 @@ def file_documents(raw_files: DataFrame, *keep: str) -> DataFrame:
     )
 
 
+def with_records(rows: DataFrame, text: Column, reason: Column) -> DataFrame:
+    """Add the `records` of the JSON `text`, and the `reason` where there are none."""
+    parsed = rows.withColumn("records", settled(envelope.exact_records(text)))
+    return parsed.withColumn("reason", F.when(F.isnull("records"), reason))
+
+
+def record_maps(documents: DataFrame) -> DataFrame:
+    """Like `unnest`, with each `record` as a map from all its keys to their exact text."""
+    if "records" in documents.columns:
+        return _explode(documents, F.col("records")).drop("records")
+    return _explode(documents, envelope.exact_records("document"))
+
+
 def unnest(documents: DataFrame, record_type: DataType) -> DataFrame:
     """One row per `record`, with its place in the document, from 0, as `record_no`."""
     return _explode(documents, envelope.records("document", record_type))
@@ -77,15 +78,19 @@ def coerce(text: Column, column: str) -> Column:
     return to_double(text) if column in MEASURES else text
 
 
-def typed_records(documents: DataFrame, columns: Mapping[str, str] = RECORD_KEYS) -> DataFrame:
-    """The per-asset path's rows: keys, in their exact spelling, fill the given `columns`."""
-    # Renaming by position keeps keys apart that differ only in case.
-    renamed = F.col("record").cast(envelope.text_fields(columns.values()))
-    rows = unnest(documents, envelope.text_fields(columns)).withColumn("record", renamed)
-    return rows.select(
-        *(coerce(F.col("record")[name], name).alias(name) for name in columns.values()),
-        *rows.drop("record").columns,
+def typed_records(documents: DataFrame) -> DataFrame:
+    """The per-asset path's rows under the declared schema, with their `record_no`."""
+    return typed_columns(record_maps(documents), RECORD_KEYS)
+
+
+def typed_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Replace each `record` by the given `columns`, filled from keys in their exact spelling."""
+    rows = records.withColumn("record", F.map_from_entries(envelope.last_entries(F.col("record"))))
+    carried = rows.drop("record").columns
+    texts = rows.select(
+        *(rows["record"][key].alias(name) for key, name in columns.items()), *carried
     )
+    return texts.withColumns({name: coerce(F.col(name), name) for name in ("rank", *MEASURES)})
 
 
 def conformed_records(documents: DataFrame) -> DataFrame:
@@ -93,7 +98,7 @@ def conformed_records(documents: DataFrame) -> DataFrame:
 
     If two keys of one record give the same column, the later one wins. Other keys are dropped.
     """
-    rows = unnest(documents, envelope.AS_TEXT_MAP)
+    rows = record_maps(documents)
     carried = rows.drop("record").columns
     rows = rows.withColumns(
         {
@@ -117,30 +122,24 @@ def record_keys(documents: DataFrame) -> DataFrame:
     return unnest(documents.select("document"), envelope.AS_TEXT_MAP).select(keys).distinct()
 
 
-@dataclass(frozen=True)
-class OpenSchema:
-    """The column for each key that is loaded, and the clashing name of each key that is not."""
-
-    columns: dict[str, str]
-    refused: dict[str, str]
-
+def name_new_keys(documents: DataFrame, established: Mapping[str, str]) -> DataFrame:
+    """The keys without an `established` column: `field_name`, `snake_name` and `accepted`.
 
-def discover_schema(documents: DataFrame) -> OpenSchema:
-    """Give every key that the documents use a snake_case column, next to the known ones.
-
-    A new key is refused if its name is empty, reserved or shared with another key: guessing which
-    one was meant would corrupt the column.
+    A key is refused if its name is empty or taken. Of several new keys with one name, the most
+    used gets it, then the one seen first. If that leaves a tie, none does.
     """
-    names = record_keys(documents).select("field_name", snake_case("field_name"))
-    found = dict(names.take(MAX_RECORD_KEYS + 1))
-    if len(found) > MAX_RECORD_KEYS:
-        raise ValueError(f"the records use over {MAX_RECORD_KEYS} keys, too many for one table")
-
-    new = {key: found[key] for key in sorted(found.keys() - {*RECORD_KEYS, *DROPPED_KEYS})}
-    claims = ["", *RESERVED_COLUMNS, *DROPPED_KEYS, *new.values()]
-    refused = {key: name for key, name in new.items() if claims.count(name) > 1}
-    accepted = {key: name for key, name in new.items() if key not in refused}
-    return OpenSchema({**RECORD_KEYS, **accepted}, refused)
+    taken = ("", *HISTORY_COLUMNS, *DROPPED_KEYS, *established.values())
+    rivals = Window.partitionBy("snake_name").orderBy(F.desc("uses"), "first_seen")
+    leads_alone = F.count("*").over(rivals) == 1
+    return (
+        record_maps(documents)
+        .select("ingestion_timestamp", F.explode(F.map_keys("record")).alias("field_name"))
+        .where(~F.col("field_name").isin(*established, *DROPPED_KEYS))
+        .groupBy("field_name")
+        .agg(F.count("*").alias("uses"), F.min("ingestion_timestamp").alias("first_seen"))
+        .withColumn("snake_name", snake_case("field_name"))
+        .withColumn("accepted", leads_alone & ~F.col("snake_name").isin(*taken))
+    )
 
 
 def nested_fields(documents: DataFrame) -> DataFrame:

@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import envelope
 from quotelake.functions.times import utc_date
+from quotelake.lake import Lake
 from quotelake.operators.joins import join_on_equal, not_yet_stored
-from quotelake.operators.records import file_documents, response_documents, typed_records
+from quotelake.operators.records import file_documents, response_documents
 from quotelake.operators.snapshots import (
     RECENCY_ORDER,
     greatest_per_key,
     with_ingestion_metadata,
     without_nan,
 )
+from quotelake.plans.transform import open_records
 from quotelake.schemas import (
     BULK_TO_HISTORY,
-    HISTORY_COLUMNS,
     HISTORY_SCHEMA,
+    LINEAGE_COLUMNS,
     MEASURES,
     PROCESSED_COLUMNS,
+    RECORD_NO,
 )
-from quotelake.session import materialized
+from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table
 from quotelake.sources.service import each_response_once
 
@@ -38,59 +41,48 @@ def _one_row_per_key(batch: DataFrame) -> DataFrame:
     return with_ingestion_metadata(chosen)
 
 
-def _in_time_range_of(rows: DataFrame) -> Column:
-    """A filter that every timestamp in `rows` passes.
-
-    A stored row's `ingestion_date` may differ from its timestamp's day, so a search by key can rule
-    out no partition. This lets Parquet statistics skip most of the table instead.
-    """
-    time = F.col("ingestion_timestamp")
-    micros = F.unix_micros(time)
-    *span, any_null = rows.agg(F.min(micros), F.max(micros), F.max(time.isNull())).first()
-    inside = time.between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
-    return (inside | time.isNull()) if any_null else inside
-
-
 def insert_new_snapshots(batch: DataFrame, history: Table) -> None:
     """Append the snapshots of a processed batch that `history` lacks."""
     with materialized(_one_row_per_key(batch)) as rows:
-        stored = history.prepare(rows.schema).where(_in_time_range_of(rows))
+        stored = history.prepare(rows.schema).where(history.on_days_of(rows))
         history.append(not_yet_stored(rows, stored, SNAPSHOT_KEY))
 
 
 def apply_corrections(batch: DataFrame, history: Table) -> None:
     """Upsert a processed batch: each snapshot replaces all stored rows with its key."""
     with materialized(_one_row_per_key(batch)) as rows:
-        history.replace_rows(rows, SNAPSHOT_KEY, near=_in_time_range_of(rows))
+        history.replace_rows(rows, SNAPSHOT_KEY, near=history.on_days_of(rows))
 
 
-def backfill(raw_files: DataFrame, history: Table) -> None:
+def backfill(raw_files: DataFrame, lake: Lake) -> None:
     """Replace the rows that came from these raw files by what the files say now.
 
     Of several readable files with one base name, the one saved last counts.
     """
     readable = file_documents(raw_files.where(envelope.is_readable("file_text")), "file_path")
     newest = greatest_per_key(readable, ["source_file"], ["ingestion_timestamp", "file_path"])
-    _replace_by_source_file(newest, history)
+    _replace_by_source_file(newest, lake)
 
 
-def replay_archive(archive: DataFrame, history: Table) -> None:
+def replay_archive(archive: DataFrame, lake: Lake) -> None:
     """Rebuild the rows that came from these archived per-asset answers, without the service."""
     answers = each_response_once(archive).withColumn("status", F.lit(200))
-    _replace_by_source_file(response_documents(answers), history)
+    _replace_by_source_file(response_documents(answers), lake)
 
 
-def _replace_by_source_file(documents: DataFrame, history: Table) -> None:
-    records = with_ingestion_metadata(typed_records(documents)).select(*HISTORY_COLUMNS)
-    with materialized(records) as rows:
-        history.replace_rows(rows, ["source_file"])
+def _replace_by_source_file(documents: DataFrame, lake: Lake) -> None:
+    """Unknown keys fill their columns as they do at first ingest, so nothing stored is erased."""
+    parsed = documents.select(*LINEAGE_COLUMNS, envelope.exact_records("document").alias("records"))
+    with cached(parsed):
+        rows = with_ingestion_metadata(open_records(parsed, lake).drop(RECORD_NO))
+        lake.history.replace_rows(rows, ["source_file"])
 
 
 def absorb_bulk_history(bulk_history: DataFrame, history: Table) -> None:
     """Append the bulk path's rows whose asset and time `history` lacks, in its spelling."""
     key = ["id", "ingestion_timestamp"]
     bulk = bulk_history.withColumnsRenamed(BULK_TO_HISTORY)
-    stored = history.prepare(HISTORY_SCHEMA).where(_in_time_range_of(bulk))
+    stored = history.prepare(HISTORY_SCHEMA).where(history.on_days_of(bulk))
     with materialized(not_yet_stored(bulk.select(*key).distinct(), stored, key)) as new_keys:
         history.append(join_on_equal(bulk, new_keys, key, "left_semi"))
 

@@ -7,11 +7,12 @@ from quotelake.functions.text import strip
 from quotelake.functions.times import MICROS_PER_HOUR, micros_between, utc_date
 from quotelake.operators.components import component_roots
 from quotelake.operators.joins import with_group_figure
-from quotelake.operators.snapshots import identified
+from quotelake.operators.snapshots import identified, usable
 from quotelake.session import materialize
 
 STALE_AFTER_HOURS = 24
 HEAVY_SHARE_PERCENT = 1
+MAX_SUCCESSION_GAP_DAYS = 7
 
 
 def stale(history: DataFrame, hours: int = STALE_AFTER_HOURS) -> DataFrame:
@@ -59,3 +60,29 @@ def identity_groups(history: DataFrame) -> DataFrame:
     roots = component_roots(pairs.dropna()).withColumnRenamed("node", "id")
     members = ids.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("group_id"))
     return with_group_figure(members, ["group_id"], "group_size", F.sum, F.lit(1), spread_by="id")
+
+
+def id_successions(history: DataFrame, max_gap_days: int = MAX_SUCCESSION_GAP_DAYS) -> DataFrame:
+    """The changes of id, from `old_id` to `new_id`.
+
+    The service answered a request for one with the other, and the new id's quotes begin on the
+    old one's last day or within `max_gap_days`. An id with several such partners gets none.
+    """
+    spans = usable(history, "price_usd").groupBy("id").agg(F.min(utc_date()), F.max(utc_date()))
+    both_ways = F.expr("stack(2, id, asset_id_param, asset_id_param, id) AS (old_id, new_id)")
+    candidates = materialize(
+        history.where("id != asset_id_param")
+        .select(both_ways)
+        .distinct()
+        .join(spans.toDF("old_id", "old_first", "old_last"), "old_id")
+        .join(spans.toDF("new_id", "new_first", "new_last"), "new_id")
+        .where(F.datediff("new_first", "old_last").between(0, max_gap_days))
+        .where("old_first < new_first AND old_last < new_last")
+        .select("old_id", "new_id")
+    )
+
+    def with_one_partner(own: str, other: str) -> DataFrame:
+        partners = candidates.groupBy(own).agg(F.max(other).alias(other), F.count("*").alias("n"))
+        return partners.where("n = 1").select("old_id", "new_id")
+
+    return with_one_partner("old_id", "new_id").intersect(with_one_partner("new_id", "old_id"))

@@ -7,7 +7,7 @@ from quotelake.functions.times import utc_date
 from quotelake.operators.medians import array_median
 from quotelake.operators.snapshots import count_copies
 
-# A day is short if it has less than this share of the assets that the preceding days usually had.
+# A day is short with less than this share of the assets that the last loaded days usually had.
 SHORT_LOAD_SHARE = 0.8
 USUAL_LOAD_DAYS = 7
 
@@ -16,25 +16,28 @@ def daily_loads(history: DataFrame) -> DataFrame:
     """Every calendar day's rows and assets, and its state: `missing`, `short` or `normal`."""
     # One row per day is left after the aggregation, so this window needs no partitioning.
     calendar = Window.orderBy("reference_date")
+    earlier = F.collect_list("assets").over(calendar.rowsBetween(-USUAL_LOAD_DAYS, -1))
+    so_far = F.collect_list("assets").over(calendar.rowsBetween(1 - USUAL_LOAD_DAYS, 0))
     days_to_next = F.datediff(F.lead("reference_date").over(calendar), "reference_date")
     loaded = (
         history.where(F.isnotnull("ingestion_timestamp"))
         .groupBy(utc_date().alias("reference_date"))
         .agg(F.count("*").alias("snapshots"), F.count_distinct("id").alias("assets"))
+        .withColumns({"earlier": earlier, "so_far": so_far})
         .withColumn("span", F.coalesce(days_to_next, F.lit(1)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
     )
     days = loaded.select(
         F.date_add("reference_date", "offset").alias("reference_date"),
         *(F.expr(f"if(offset = 0, {name}, 0)").alias(name) for name in ("snapshots", "assets")),
+        array_median(F.expr("if(offset = 0, earlier, so_far)")).alias("usual_assets"),
     )
-    earlier = F.collect_list("assets").over(calendar.rowsBetween(-USUAL_LOAD_DAYS, -1))
     state = (
         F.when(F.col("snapshots") == 0, "missing")
         .when(F.col("assets") < SHORT_LOAD_SHARE * F.col("usual_assets"), "short")
         .otherwise("normal")
     )
-    return days.withColumn("usual_assets", array_median(earlier)).withColumn("load_state", state)
+    return days.withColumn("load_state", state)
 
 
 def partition_health(history: DataFrame) -> DataFrame:

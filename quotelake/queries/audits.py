@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.quality import coverage, loads, prices
+from quotelake.quality import coverage, loads, prices, ranks
 from quotelake.queries import sql_parts as sql
 from quotelake.sources.datasets import read_dataset
 
@@ -19,8 +19,9 @@ DAILY_LOAD_REPORT_SQL = f"""
     counted AS (
         SELECT reference_date, count(day) AS snapshots, count(DISTINCT id) AS assets
         FROM calendar LEFT JOIN dated ON day = reference_date GROUP BY ALL)
-    SELECT *, median(assets) OVER (ORDER BY reference_date
-                                   ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS usual_assets,
+    SELECT *, list_median((list(assets) FILTER (snapshots > 0) OVER (
+               ORDER BY reference_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))[-7:]
+           ) AS usual_assets,
            CASE WHEN snapshots = 0 THEN 'missing' WHEN assets < 0.8 * usual_assets THEN 'short'
                 ELSE 'normal' END AS load_state
     FROM counted"""
@@ -199,3 +200,21 @@ PATH_PRICE_AGREEMENT_SQL = f"""
       ON bulk.id = known.id AND known.ingestion_timestamp
          BETWEEN bulk.ingestion_timestamp - INTERVAL 24 HOURS AND bulk.ingestion_timestamp
     GROUP BY 1, 2, 3"""
+
+
+def rank_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets and days on which the reported rank and the market cap imply different places."""
+    return ranks.misplaced_ranks(read_dataset(spark, data_dir, "asset_history"))
+
+
+RANK_DISAGREEMENTS_SQL = f"""
+    WITH daily AS (
+        SELECT id, {sql.utc_day()} AS reference_date, rank, market_cap_usd
+        FROM {sql.usable("asset_history", "market_cap_usd")} WHERE rank >= 1
+        QUALIFY row_number() OVER (
+            PARTITION BY id, reference_date
+            ORDER BY ingestion_timestamp DESC, market_cap_usd DESC, rank) = 1)
+    SELECT *, rank() OVER (PARTITION BY reference_date ORDER BY rank) AS reported_place,
+           rank() OVER (PARTITION BY reference_date ORDER BY market_cap_usd DESC) AS implied_place,
+           reported_place - implied_place AS place_gap
+    FROM daily QUALIFY place_gap <> 0"""

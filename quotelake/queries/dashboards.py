@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.analytics import charts, estimates, market, performance
 from quotelake.lake import Lake
 from quotelake.plans.derived_tables import update_asset_sketches
-from quotelake.quality.coverage import identity_groups
+from quotelake.quality.coverage import id_successions
 from quotelake.queries import sql_parts as sql
-from quotelake.queries.audits import ASSET_IDENTITY_GROUPS_SQL
 from quotelake.sources.datasets import read_dataset
 from quotelake.sources.runs import watched_assets
 
@@ -57,12 +56,27 @@ COMPARE_ASSETS_SQL = f"""
 def stitched_daily_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's daily closes as one unbroken series, across its changes of id."""
     history = read_dataset(spark, data_dir, "asset_history")
-    return charts.closes_across_ids(history, identity_groups(history))
+    return charts.closes_across_ids(history, id_successions(history))
 
 
 STITCHED_DAILY_CLOSES_SQL = f"""
+    WITH RECURSIVE spans AS (
+        SELECT id, min({sql.utc_day()}) AS began, max({sql.utc_day()}) AS ended
+        FROM {sql.PRICE_POINTS} GROUP BY id),
+    successions AS (
+        SELECT a.id AS one, b.id AS other FROM spans a JOIN spans b
+          ON b.began - a.ended BETWEEN 0 AND 7 AND a.began < b.began AND a.ended < b.ended
+        WHERE list_sort([a.id, b.id]) IN (
+            SELECT list_sort([id, asset_id_param]) FROM asset_history WHERE id <> asset_id_param)
+        QUALIFY count(*) OVER (PARTITION BY one) = 1 AND count(*) OVER (PARTITION BY other) = 1),
+    reached(id, other) AS (
+        SELECT id, id FROM spans
+        UNION SELECT id, links.other FROM reached
+        JOIN (FROM successions UNION ALL SELECT other, one FROM successions) links
+          ON reached.other = links.one)
     SELECT group_id, {sql.utc_day()} AS reference_date, id, price_usd AS close_usd
-    FROM {sql.PRICE_POINTS} JOIN ({ASSET_IDENTITY_GROUPS_SQL}) USING (id)
+    FROM {sql.PRICE_POINTS}
+    JOIN (SELECT id, min(other) AS group_id FROM reached GROUP BY id) USING (id)
     QUALIFY row_number() OVER (PARTITION BY group_id, reference_date
                                ORDER BY ingestion_timestamp DESC, price_usd DESC, id DESC) = 1"""
 

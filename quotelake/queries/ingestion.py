@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quotelake.lake import Lake
-from quotelake.plans import bulk, maintenance, transform
-from quotelake.plans.per_asset import ingest_per_asset, unfinished_runs
+from quotelake.functions import envelope
+from quotelake.lake import Lake, Layout
+from quotelake.operators.joins import join_on_equal
+from quotelake.plans import bulk, gates, maintenance, transform
+from quotelake.plans.per_asset import ingest_per_asset, load_responses, unfinished_runs
 from quotelake.plans.quarantine import quarantine_responses
 from quotelake.queries import sql_parts as sql
 from quotelake.schemas import (
@@ -15,9 +17,13 @@ from quotelake.schemas import (
     BULK_TO_HISTORY,
     HISTORY_COLUMNS,
     PROCESSED_COLUMNS,
+    RAW_PATH,
+    RECORD_NO,
+    RESPONSE_ID,
 )
+from quotelake.session import materialize
 from quotelake.sinks import raw
-from quotelake.sinks.processed import read_processed
+from quotelake.sinks.processed import processed_layer, read_processed
 from quotelake.sinks.refined import refined_reader, write_refined
 from quotelake.sinks.views import with_table_names
 from quotelake.sources.datasets import dataset_path, read_dataset
@@ -166,7 +172,7 @@ def history_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     responses = each_response_once(read_dataset(spark, data_dir, "asset_responses"))
     raw.archive_by_asset(triaged(responses), lake.asset_archive)
-    maintenance.replay_archive(raw.read_asset_archive(spark, lake.asset_archive), lake.history)
+    maintenance.replay_archive(raw.read_asset_archive(spark, lake.asset_archive), lake)
     return lake.history.read().select(*HISTORY_COLUMNS)
 
 
@@ -280,3 +286,90 @@ RAW_TO_GOLD_SQL = f"""
            ingestion_timestamp, {sql.status()} AS price_status, {sql.band()} AS market_cap_band
     FROM (FROM {sql.HISTORY} UNION ALL FROM {sql.RAW_HISTORY_ROWS})
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) = 1"""
+
+
+def shared_table_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both paths into one existing table, and return the rows of all three typed layers."""
+    lake = Lake.scratch(spark, Layout(history_table="quotes", bulk_table="quotes"))
+    lake.history.append(read_dataset(spark, data_dir, "asset_history"))
+    load_responses(each_response_once(read_dataset(spark, data_dir, "asset_responses")), lake)
+    service = RecordedService(read_dataset(spark, data_dir, "bulk_responses"))
+    bulk.ingest_bulk(read_dataset(spark, data_dir, "ingest_runs"), service, lake)
+
+    def shown(layer: str, rows: DataFrame) -> DataFrame:
+        tier = "listing_tier" if "listing_tier" in rows.columns else "string(NULL)"
+        return rows.selectExpr(
+            f"'{layer}' AS layer",
+            "id",
+            "price_usd",
+            f"{tier} AS listing_tier",
+            "ingestion_timestamp",
+        )
+
+    refined = refined_reader(spark).load(lake.refined).withColumnsRenamed(BULK_TO_HISTORY)
+    rows = shown("history", lake.history.read()).union(shown("refined", refined))
+    if processed_layer(spark, lake.processed).has_data():
+        rows = rows.union(shown("processed", read_processed(spark, lake.processed)))
+    return rows
+
+
+SHARED_TABLE_INGEST_SQL = f"""
+    WITH answers AS (SELECT DISTINCT * FROM asset_responses WHERE status = 200),
+    single AS (
+        SELECT record ->> 'id', {sql.as_double("(record ->> 'priceUsd')")},
+               record ->> 'listingTier', fetched_at
+        FROM {sql.records_of("answers", "body")}),
+    paged AS (
+        SELECT {_bulk_value("id")}, {sql.as_double(_bulk_value("priceusd"))}, NULL,
+               ingestion_timestamp, attempt_no = max(attempt_no) OVER (PARTITION BY run_id) AS kept
+        FROM {sql.records_of(_SUCCESSFUL_PAGES, "body")})
+    SELECT 'history' AS layer, id, price_usd, NULL::VARCHAR AS listing_tier, ingestion_timestamp
+    FROM asset_history
+    UNION ALL SELECT unnest(['history', 'processed']), * FROM single
+    UNION ALL SELECT 'history', * EXCLUDE (kept) FROM paged
+    UNION ALL SELECT 'refined', * EXCLUDE (kept) FROM paged WHERE kept"""
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load under a rule that refuses empty `tokens`, lift it, replay, and list both stores."""
+    lake = Lake.scratch(spark)
+    inputs = (read_dataset(spark, data_dir, name) for name in ("asset_responses", "raw_files"))
+    records = envelope.records_with_outlines("body", envelope.text_fields(["tokens"]))
+    has_empty_tokens = F.exists(records, lambda record: record["outline"]["tokens"] == "{}")
+    gates.load_arrivals(gates.arrivals(*inputs), lake, F.when(has_empty_tokens, "empty_tokens"))
+    quarantine, origin = lake.quarantine("documents"), [RESPONSE_ID, RAW_PATH]
+    waiting = materialize(quarantine.read().select(*origin, F.lit("replayed").alias("outcome")))
+    gates.replay_arrivals(lake)
+
+    loaded = join_on_equal(lake.history.read(), waiting, origin, "left").fillna(
+        {"outcome": "loaded"}
+    )
+    refused = quarantine.read().select(
+        *origin, "ingestion_timestamp", F.lit("quarantined").alias("outcome")
+    )
+    return loaded.unionByName(refused, allowMissingColumns=True).select(
+        F.col(RESPONSE_ID).alias("response_id"),
+        F.col(RAW_PATH).alias("file_path"),
+        F.col(RECORD_NO).alias("record_no"),
+        "outcome",
+        "id",
+        "price_usd",
+        "ingestion_timestamp",
+    )
+
+
+REPLAY_QUARANTINE_SQL = f"""
+    WITH arrivals AS (
+        SELECT DISTINCT response_id, NULL AS file_path, fetched_at AS ingestion_timestamp,
+               if(status = 200, body, NULL) AS body
+        FROM asset_responses
+        UNION ALL SELECT NULL, file_path, modified_at, file_text FROM raw_files)
+    SELECT response_id, file_path, record_no,
+           if(bool_or((record -> 'tokens')::VARCHAR = '{{}}')
+              OVER (PARTITION BY response_id, file_path), 'replayed', 'loaded') AS outcome,
+           record ->> 'id' AS id, {sql.as_double("(record ->> 'priceUsd')")} AS price_usd,
+           ingestion_timestamp
+    FROM {sql.records_of("arrivals", "body")}
+    UNION ALL BY NAME
+    SELECT * EXCLUDE (body), 'quarantined' AS outcome
+    FROM arrivals WHERE {sql.record_list("body")} IS NULL"""

@@ -1,11 +1,12 @@
 """Keeping stored tables right: merges, corrections, rewrites and derived tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.lake import Lake
-from quotelake.plans import derived_tables, maintenance
+from quotelake.plans import derived_tables, gates, maintenance
 from quotelake.queries import sql_parts as sql
-from quotelake.schemas import BULK_TO_HISTORY, HISTORY_COLUMNS, PROCESSED_COLUMNS
+from quotelake.schemas import BATCH_ID, BULK_TO_HISTORY, HISTORY_COLUMNS, PROCESSED_COLUMNS
 from quotelake.sinks.tables import Table
 from quotelake.sources.datasets import read_dataset
 
@@ -169,3 +170,41 @@ ASSET_ATTRIBUTE_VERSIONS_SQL = f"""
     SELECT id, (row_number() OVER series)::INT AS version_no, symbol, name, explorer,
            ingestion_timestamp AS valid_from, lead(ingestion_timestamp) OVER series AS valid_to
     FROM changes WINDOW series AS (PARTITION BY id ORDER BY ingestion_timestamp)"""
+
+
+_CHECKED_COLUMNS = (
+    *maintenance.SNAPSHOT_KEY,
+    "rank",
+    "symbol",
+    "price_usd",
+    "supply",
+    "max_supply",
+    "market_cap_usd",
+    "volume_usd24_hr",
+)
+
+
+def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a batch on its way into history, and give each row's verdict from where it ended up."""
+    lake = Lake.scratch(spark)
+    lake.history.append(read_dataset(spark, data_dir, "asset_history"))
+    gates.load_checked(read_dataset(spark, data_dir, "processed_batch"), lake)
+    published = lake.history.read().where(F.isnotnull(BATCH_ID))
+    refused = lake.quarantine("snapshots").read().select(*_CHECKED_COLUMNS, "reason")
+    return published.select(*_CHECKED_COLUMNS, F.lit("published").alias("verdict")).union(refused)
+
+
+QUALITY_GATED_LOAD_SQL = f"""
+    WITH checked AS (
+        SELECT *, CASE
+            WHEN NOT ({sql.IDENTIFIED}) OR symbol IS NULL OR price_usd IS NULL THEN 'missing_value'
+            WHEN {sql.SUSPICIOUS} THEN 'suspicious'
+            WHEN EXISTS (FROM asset_history known WHERE known.id = batch.id
+                AND known.ingestion_timestamp = batch.ingestion_timestamp) THEN 'already_loaded'
+            END AS flaw
+        FROM {sql.without_nan("processed_batch")} batch)
+    SELECT {", ".join(_CHECKED_COLUMNS)}, coalesce(flaw, if(row_number() OVER (
+               PARTITION BY id, ingestion_timestamp, flaw
+               ORDER BY source_file DESC NULLS LAST, {_GREATEST_FIRST}
+           ) = 1, 'published', 'duplicate')) AS verdict
+    FROM checked"""

@@ -13,6 +13,16 @@ from pyspark.sql.types import (
 
 SOURCE_NAME = "quote_api"
 
+# The lake's bookkeeping columns. No snake_case name has two underscores in a row, so no key of
+# the service can clash with them.
+ASSET_FOLDER = "lake__asset"
+BATCH_ID = "lake__batch_id"
+LOAD_ID = "lake__load_id"
+RAW_PATH = "lake__raw_path"
+RECORD_NO = "lake__record_no"
+RESPONSE_ID = "lake__response_id"
+UTC_DAY = "lake__day"
+
 # The keys of a record in the service's spelling, and the history column that each one fills.
 RECORD_KEYS = {
     "id": "id",

@@ -1,5 +1,6 @@
 """Spark sessions, their settings and the shared folder in which jobs keep intermediate results."""
 
+import sys
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -43,6 +44,10 @@ def build_session(
             .config("spark.sql.sources.parallelPartitionDiscovery.parallelism", local_cores)
             .config("spark.sql.artifact.isolation.enabled", "false")
         )
+        if sys.platform == "linux":
+            # Without its native library, Hadoop starts `chmod` for every local file and folder.
+            launch = "-Djdk.lang.Process.launchMechanism=vfork"
+            builder = builder.config("spark.driver.extraJavaOptions", launch)
     else:
         builder = builder.config(map=CLUSTER_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()

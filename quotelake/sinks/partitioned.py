@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from quotelake.folders import Folder
 from quotelake.session import session_settings
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _WRITE_SETTINGS = {
     # Unlike the default INT96, these timestamps have statistics that let readers skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -29,6 +31,7 @@ def write_partitioned(
     *,
     sort_by: Sequence[str] = (),
     by_range: bool = False,
+    file_number: str | None = None,
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     replace: bool = False,
@@ -37,7 +40,8 @@ def write_partitioned(
 
     Rebalancing gives each folder one file, and splits a folder that is too big for one task
     over as many as it needs. With `by_range`, at the cost of a sampling pass, such a folder's files
-    hold separate ranges of `sort_by`, so that a reader can skip whole files.
+    hold separate ranges of `sort_by`, so that a reader can skip whole files. With `file_number`,
+    a column that is not stored, a folder gets at most one file per value.
     """
     if not location:
         raise ValueError("an output location is required")
@@ -46,6 +50,8 @@ def write_partitioned(
     if by_range:
         # The hash of the whole row lets a range end in the middle of a heavy key.
         spread = rows.repartitionByRange(*partition_by, *sort_by, F.xxhash64(*rows.columns))
+    elif file_number:
+        spread = rows.repartition(*partition_by, file_number).drop(file_number)
     else:
         spread = rows.hint("rebalance", *partition_by)
     laid_out = spread.sortWithinPartitions(*partition_by, *sort_by)

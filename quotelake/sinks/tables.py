@@ -6,25 +6,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, StructType
+from pyspark.sql.types import DateType, NullType, StructField, StructType
 
 from quotelake.folders import Folder
+from quotelake.functions.times import utc_date
 from quotelake.operators.joins import join_on_equal, not_yet_stored
-from quotelake.session import cached, session_settings
-from quotelake.sinks.partitioned import write_partitioned
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_STAGING = ".staging"
-_READY = "_READY"
-_APPLIED = "_APPLIED"
-_ID_BUCKETS = 8
+from quotelake.schemas import UTC_DAY
+from quotelake.session import cached, materialized, session_settings, shuffle_partitions
+from quotelake.sinks.partitioned import NULL_PARTITION, write_partitioned
+from quotelake.sinks.staging import finish_interrupted, staged_change
 
 logger = logging.getLogger(__name__)
 
 
-def id_bucket() -> Column:
-    """The partition value for tables that are keyed by asset and have no day to split on."""
-    return F.pmod(F.xxhash64("id"), F.lit(_ID_BUCKETS)).cast("int")
+def id_bucket(key: str = "id", buckets: int = 8) -> Column:
+    """The partition value for tables that have a `key` but no day to split on."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def _as_partition(column: Column) -> Column:
+    return F.coalesce(column.cast("string"), F.lit(NULL_PARTITION))
+
+
+def _among(column: Column, partitions: Collection[str]) -> Column:
+    named = column.isin(sorted(set(partitions) - {NULL_PARTITION}))
+    return (named | column.isNull()) if NULL_PARTITION in partitions else named
 
 
 @dataclass(frozen=True)
@@ -35,6 +41,9 @@ class Table:
     one folder per value of `partition_by`, a date or a small integer, and files sorted by
     `cluster_by`; see `write_partitioned` for `by_range`. Partitions are named by the text of their
     value.
+
+    With `timed_by`, a new table has a second folder level, UTC_DAY, for the day of that timestamp.
+    `read` does not show it, but views and `on_days_of` prune by it.
     """
 
     spark: SparkSession
@@ -43,6 +52,7 @@ class Table:
     partition_by: str = "ingestion_date"
     cluster_by: tuple[str, ...] = ("id", "symbol", "name")
     by_range: bool = False
+    timed_by: str | None = None
 
     def __post_init__(self) -> None:
         if not self.name or not self.location:
@@ -53,7 +63,7 @@ class Table:
         if not self.spark.catalog.tableExists(self.name) and self._folder().has_data():
             self._create(StructType())
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(UTC_DAY)
 
     def prepare(self, schema: StructType) -> DataFrame:
         """Get the table ready for rows of `schema`, and return what it holds.
@@ -61,17 +71,8 @@ class Table:
         Creates it, adds the columns it lacks and completes what a crashed writer left undone. A
         job that derives new rows from stored ones must read through this, not through `read`.
         """
-        if self.spark.catalog.tableExists(self.name):
-            self._check_location()
+        if self._make_room_for(schema):
             self._register_partitions()
-        else:
-            self._create(schema)
-        known = {name.lower() for name in self.spark.table(self.name).columns}
-        added = StructType([field for field in schema if field.name.lower() not in known])
-        if added.fields:
-            logger.info("adding columns %s to %s", added.names, self.name)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-        self._finish_interrupted_replacement()
         return self.read()
 
     def partitions(self) -> set[str]:
@@ -82,19 +83,22 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. There are at most as many as days or buckets."""
-        value = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-        distinct = rows.select(self.partition_by).distinct()
-        return {row[0] for row in distinct.select(value).collect()}
+        return {name for (name,) in self._folders_of(rows, [self.partition_by])}
 
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that prunes the table to `partitions`."""
-        column = F.col(self.partition_by)
-        named = column.isin(sorted(set(partitions) - {_NULL_PARTITION}))
-        return (named | column.isNull()) if _NULL_PARTITION in partitions else named
+        return _among(F.col(self.partition_by), partitions)
+
+    def on_days_of(self, rows: DataFrame) -> Column:
+        """A filter that prunes the table to the UTC days of the timestamps of `rows`."""
+        day = utc_date(self.timed_by or "ingestion_timestamp")
+        days = {name for (name,) in self._folders_of(rows.select(day.alias(UTC_DAY)), [UTC_DAY])}
+        self._make_room_for(rows.schema)
+        return _among(F.col(UTC_DAY) if UTC_DAY in self._levels() else day, days)
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, matching columns by name. Older rows read null in columns that are new."""
-        self.prepare(rows.schema)
+        self._make_room_for(rows.schema)
         self._write(rows, replace=False)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -120,42 +124,67 @@ class Table:
         materialize it if it is costly.
         """
         stored = self.prepare(rows.schema)
-        new_keys = rows.select(*keys)
+        # Many stored rows may share a key, above all the null key, so the join is salted.
+        spread = F.hash(*self.cluster_by, self.timed_by or self.partition_by)
+        salt = F.pmod(spread, F.lit(shuffle_partitions(self.spark))).alias("_salt")
         searched = stored if near is None else stored.where(near)
-        located = searched.select(*keys, self.partition_by).distinct()
-        outgoing = join_on_equal(located, new_keys, keys, "left_semi")
-        touched = self.partitions_of(outgoing.unionByName(rows, allowMissingColumns=True))
-        kept = join_on_equal(stored.where(self.within(touched)), new_keys, keys, "left_anti")
-        self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)
+        located = searched.select(*keys, self.partition_by, salt).distinct()
+        matched = join_on_equal(located, rows.select(*keys).distinct(), keys, "left_semi")
+        with materialized(matched) as outgoing:
+            touched = self.partitions_of(outgoing.unionByName(rows, allowMissingColumns=True))
+            nearby = stored.where(self.within(touched)).select("*", salt)
+            kept = join_on_equal(nearby, outgoing, [*keys, "_salt"], "left_anti").drop("_salt")
+            self.replace_partitions(kept.unionByName(rows, allowMissingColumns=True), touched)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows`, which may be derived from the table itself, its whole content."""
-        self.prepare(rows.schema)
+        self._make_room_for(rows.schema)
         self.replace_partitions(rows, self.partitions())
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
-        """Make `rows` the whole content of `partitions`, emptying those that get none.
-
-        Spark overwrites a partition by dropping the old files before it moves in the new ones,
-        and a crash in between would lose the partition. So the rows are first staged in full.
-        The table is untouched until they are, and from then on the next writer can finish the job.
-        """
-        self.prepare(rows.schema)
+        """Make `rows` the whole content of `partitions`, emptying those that get none."""
+        self._make_room_for(rows.schema)
         at_risk = self.partitions() & set(partitions)
         if not at_risk:
             self._write(rows, replace=True)
             return
-        staging = self._folder().child(_STAGING)
-        with staging.temporary_child("replacement", keep_on_failure=True) as staged:
+        with staged_change(self._folder(), self._apply) as staged:
             rows.write.parquet(f"{staged.location}/rows")
             names = self.spark.range(1, numPartitions=1).select(F.explode(F.lit(sorted(at_risk))))
             names.write.text(f"{staged.location}/partitions")
-            staged.mark(_READY)
-            self._apply(staged)
 
     def _folder(self) -> Folder:
         return Folder(self.spark, self.location)
 
+    def _levels(self) -> list[str]:
+        """The folder columns of the existing table."""
+        has_days = self.timed_by and UTC_DAY in self.spark.table(self.name).columns
+        return [self.partition_by, UTC_DAY] if has_days else [self.partition_by]
+
+    def _with_folders(self, rows: DataFrame) -> DataFrame:
+        has_days = UTC_DAY in self._levels()
+        return rows.withColumn(UTC_DAY, utc_date(self.timed_by)) if has_days else rows
+
+    @staticmethod
+    def _folders_of(rows: DataFrame, levels: Sequence[str]) -> set[tuple[str, ...]]:
+        names = (_as_partition(F.col(level)) for level in levels)
+        return set(map(tuple, rows.select(*levels).distinct().select(*names).collect()))
+
+    def _make_room_for(self, schema: StructType) -> bool:
+        """All of `prepare` that a plain write needs. Tells whether the catalog had the table."""
+        existed = self.spark.catalog.tableExists(self.name)
+        if existed:
+            self._check_location()
+        else:
+            self._create(schema)
+        known = {name.lower() for name in self.spark.table(self.name).columns}
+        added = StructType([field for field in schema if field.name.lower() not in known])
+        if added.fields:
+            logger.info("adding columns %s to %s", added.names, self.name)
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
+        finish_interrupted(self._folder(), self._apply)
+        return existed
+
     def _check_location(self) -> None:
         """Refuse to write files that the catalog's table of this name would never show."""
         description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -170,13 +199,15 @@ class Table:
         if adopting:
             found = self.spark.read.option("mergeSchema", True).parquet(self.location)
             # If all rows lack a date, the folder names do not reveal the column's type.
-            if isinstance(found.schema[self.partition_by].dataType, NullType):
-                found = found.withColumn(self.partition_by, F.lit(None).cast("date"))
-            schema = found.schema
+            undated = [field.name for field in found.schema if field.dataType == NullType()]
+            schema = found.withColumns(dict.fromkeys(undated, F.lit(None).cast("date"))).schema
+        elif self.timed_by:
+            schema = StructType([*schema, StructField(UTC_DAY, DateType())])
+        levels = ", ".join(name for name in (self.partition_by, UTC_DAY) if name in schema.names)
         location = self._folder().uri.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {self.name} ({schema.toNullable().toDDL()}) USING parquet"
-            f" PARTITIONED BY ({self.partition_by}) LOCATION '{location}'"
+            f" PARTITIONED BY ({levels}) LOCATION '{location}'"
         )
         if adopting:
             self._register_partitions()
@@ -191,9 +222,9 @@ class Table:
         if changed:
             raise ValueError(f"{self.name} stores other types in these columns: {changed}")
         write_partitioned(
-            rows,
+            self._with_folders(rows),
             self.location,
-            [self.partition_by],
+            self._levels(),
             sort_by=self.cluster_by,
             by_range=self.by_range,
             replace=replace,
@@ -205,19 +236,19 @@ class Table:
         rows = self.spark.read.parquet(f"{staged.location}/rows")
         listed = self.spark.read.text(f"{staged.location}/partitions").collect()
         self._write(rows, replace=True)
-        nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[1:])
-        for emptied in {row.value for row in listed} - self.partitions_of(rows):
-            value = "NULL" if emptied == _NULL_PARTITION else f"'{emptied}'"
+        levels = self._levels()
+        folders = {(row.value,) for row in listed}
+        if UTC_DAY in levels:
+            folders = {
+                (name, day.partition("=")[2])
+                for (name,) in folders
+                for day in self._folder().child(f"{self.partition_by}={name}").names()
+                if day.startswith(UTC_DAY)
+            }
+        nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[len(levels) :])
+        for emptied in folders - self._folders_of(self._with_folders(rows), levels):
+            values = ("NULL" if name == NULL_PARTITION else f"'{name}'" for name in emptied)
+            folder = ", ".join(map("{} = {}".format, levels, values))
             self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({self.partition_by} = {value})"
-                f" SELECT {nulls} WHERE false"
+                f"INSERT OVERWRITE {self.name} PARTITION ({folder}) SELECT {nulls} WHERE false"
             )
-        staged.mark(_APPLIED)
-
-    def _finish_interrupted_replacement(self) -> None:
-        staging = self._folder().child(_STAGING)
-        for staged in map(staging.child, staging.names()):
-            markers = staged.names()
-            if _READY in markers and _APPLIED not in markers:
-                logger.warning("completing the interrupted replacement in %s", staged.location)
-                self._apply(staged)

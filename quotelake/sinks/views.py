@@ -12,7 +12,7 @@ from quotelake.functions.labels import market_cap_band_sql, price_status_sql
 from quotelake.functions.numbers import nan_to_null_sql
 from quotelake.functions.times import utc_date_sql
 from quotelake.operators.snapshots import RECENCY_ORDER
-from quotelake.schemas import BULK_TO_HISTORY, BUSINESS_NAMES, MEASURES, PROCESSED_COLUMNS
+from quotelake.schemas import BULK_TO_HISTORY, BUSINESS_NAMES, MEASURES, PROCESSED_COLUMNS, UTC_DAY
 
 # For each history column that a view shows, the table column that holds it. The bulk path has no
 # requested id, and names its source where the per-asset path names a file.
@@ -30,7 +30,7 @@ def publish_history_view(
     spark: SparkSession, table: str, view: str, layout: Mapping[str, str] = HISTORY_LAYOUT
 ) -> DataFrame:
     """Create or replace `view`, with every snapshot of `table`."""
-    return _publish(spark, view, f"SELECT {_select_list(layout)} FROM {table}")
+    return _publish(spark, view, f"SELECT {_select_list(spark.table(table), layout)} FROM {table}")
 
 
 def publish_latest_view(
@@ -41,7 +41,8 @@ def publish_latest_view(
     newest_first = ", ".join(f"{values[name]} DESC" for name in RECENCY_ORDER if name in values)
     recency = f"row_number() OVER (PARTITION BY id ORDER BY {newest_first})"
     ranked = f"(SELECT *, {recency} AS _recency FROM {table})"
-    return _publish(spark, view, f"SELECT {_select_list(layout)} FROM {ranked} WHERE _recency = 1")
+    shown = _select_list(spark.table(table), layout)
+    return _publish(spark, view, f"SELECT {shown} FROM {ranked} WHERE _recency = 1")
 
 
 def with_table_names(view: DataFrame) -> DataFrame:
@@ -56,9 +57,11 @@ def _values(layout: Mapping[str, str]) -> dict[str, str]:
     }
 
 
-def _select_list(layout: Mapping[str, str]) -> str:
+def _select_list(table: DataFrame, layout: Mapping[str, str]) -> str:
+    """Where the table has folders by UTC day, the view shows those, so that filters prune them."""
     values = _values(layout)
-    values["reference_date"] = utc_date_sql(values["ingestion_timestamp"])
+    computed_day = utc_date_sql(values["ingestion_timestamp"])
+    values["reference_date"] = UTC_DAY if UTC_DAY in table.columns else computed_day
     values["price_status"] = price_status_sql(values["change_percent24_hr"])
     values["market_cap_band"] = market_cap_band_sql(values["market_cap_usd"])
     return ", ".join(f"{value} AS {BUSINESS_NAMES[column]}" for column, value in values.items())

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.common import settled
 from quotelake.functions.envelope import reject_reason
+from quotelake.operators.joins import salted_join
 from quotelake.session import materialize
 from quotelake.sources.http import ANSWER_COLUMNS, Transport, answer_batches, http_get
 from quotelake.sources.runs import (
@@ -104,10 +105,12 @@ class RecordedService:
 
     def fetch_assets(self, runs: DataFrame) -> DataFrame:
         """The recorded answers to requests that these runs would make."""
-        wanted = watched_assets(startable_runs(runs))
-        return each_response_once(self.responses.join(wanted, wanted.columns, "left_semi"))
+        return self._matching(watched_assets(startable_runs(runs)))
 
     def fetch_pages(self, runs: DataFrame) -> DataFrame:
         """The recorded pages of all attempts of these runs."""
-        wanted = runs_in_mode(runs, BULK)
-        return each_response_once(self.responses.join(wanted, "run_id", "left_semi"))
+        return self._matching(runs_in_mode(runs, BULK).select("run_id"))
+
+    def _matching(self, wanted: DataFrame) -> DataFrame:
+        matches = salted_join(self.responses, wanted, wanted.columns, "left_semi", "response_id")
+        return each_response_once(matches)

@@ -1,13 +1,14 @@
 """Streams that load data: raw files, service responses and processed snapshots."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotelake.folders import Folder
 from quotelake.functions.text import base_name
 from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
-from quotelake.operators.joins import not_yet_stored
+from quotelake.operators.joins import not_yet_stored, salted_join
 from quotelake.operators.records import file_documents, response_documents, typed_records
 from quotelake.operators.snapshots import (
     FINGERPRINT,
@@ -16,16 +17,19 @@ from quotelake.operators.snapshots import (
     without_nan,
 )
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
+from quotelake.schemas import RAW_PATH, RECORD_NO, RESPONSE_ID
 from quotelake.session import cached, materialized
-from quotelake.sinks.tables import Table
+from quotelake.sinks.tables import Table, id_bucket
 from quotelake.sources.service import each_response_once, triaged
 from quotelake.streaming.runner import start
 
+_NAME_BUCKETS = 32
+
 
 def ingest_raw_files(raw_files: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append each arriving raw file to history exactly once.
 
-    The rows carry `raw_path` and `record_no`, by which a replay recognizes them. A file is skipped
+    The rows carry RAW_PATH and RECORD_NO, by which a replay recognizes them. A file is skipped
     if another job loaded one of its base name, since those jobs record nothing more exact.
     """
     return start(raw_files, load_raw_file_batch, lake, "raw_files", every)
@@ -36,15 +40,34 @@ def load_raw_file_batch(raw_files: DataFrame, lake: Lake, batch_id: int) -> None
 
     def rows_of(files: DataFrame) -> DataFrame:
         records = typed_records(file_documents(files, "file_path"))
-        return with_ingestion_metadata(records).withColumnRenamed("file_path", "raw_path")
+        identity = {"file_path": RAW_PATH, "record_no": RECORD_NO}
+        return with_ingestion_metadata(records).withColumnsRenamed(identity)
 
+    ledger = _update_name_ledger(lake.history.prepare(rows_of(raw_files).schema), lake)
     named = raw_files.withColumn("source_file", base_name("file_path"))
-    by_other_jobs = lake.history.prepare(rows_of(raw_files).schema).where(F.isnull("raw_path"))
-    names = not_yet_stored(named.select("source_file").distinct(), by_other_jobs, ["source_file"])
-    with materialized(names) as new_names:
-        new_files = named.join(new_names, "source_file", "left_semi")
+    names = named.select("source_file", _name_bucket()).distinct()
+    by_other_jobs = ledger.read().where(ledger.within(ledger.partitions_of(names)))
+    with materialized(not_yet_stored(names, by_other_jobs, ["source_file"])) as new_names:
+        new_files = salted_join(named, new_names, ["source_file"], "left_semi", "file_path")
         quarantine_raw_files(new_files, lake)
-        lake.history.append_missing(rows_of(new_files), ["raw_path", "record_no"])
+        lake.history.append_missing(rows_of(new_files), [RAW_PATH, RECORD_NO])
+
+
+def _name_bucket() -> Column:
+    return id_bucket("source_file", _NAME_BUCKETS).alias("bucket")
+
+
+def _update_name_ledger(history: DataFrame, lake: Lake) -> Table:
+    """The base names that other jobs loaded. Only history files that are new are opened."""
+    ledger = lake.table("loaded_file_names", "bucket", "source_file")
+    marks = Folder(lake.spark, lake.path("checkpoints/loaded_file_names"))
+    written_at = F.unix_micros("_metadata.file_modification_time")
+    unseen = history.where(written_at >= max(map(int, marks.names()), default=0))
+    names = unseen.where(F.isnull(RAW_PATH)).select("source_file", _name_bucket()).dropna()
+    ledger.append_missing(names.distinct(), ["source_file"])
+    if newest := unseen.agg(F.max(written_at)).first()[0]:
+        marks.mark(str(newest))
+    return ledger
 
 
 def response_log(lake: Lake) -> Table:
@@ -55,7 +78,7 @@ def response_log(lake: Lake) -> Table:
 def ingest_responses(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Archive each per-asset response once, then send it to history or to quarantine.
 
-    History rows carry `response_id` and `record_no`, by which a late copy is recognized.
+    History rows carry RESPONSE_ID and RECORD_NO, by which a late copy is recognized.
     """
     return start(responses, load_response_batch, lake, "responses", every)
 
@@ -67,7 +90,8 @@ def load_response_batch(batch: DataFrame, lake: Lake, batch_id: int) -> None:
         response_log(lake).append_missing(dated, ["response_id"])
         quarantine_responses(responses, lake)
         records = typed_records(response_documents(responses, "response_id"))
-        lake.history.append_missing(with_ingestion_metadata(records), ["response_id", "record_no"])
+        rows = records.withColumnsRenamed({"response_id": RESPONSE_ID, "record_no": RECORD_NO})
+        lake.history.append_missing(with_ingestion_metadata(rows), [RESPONSE_ID, RECORD_NO])
 
 
 def distinct_snapshots(lake: Lake) -> Table:

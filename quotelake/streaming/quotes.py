@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotelake.functions.labels import price_status
 from quotelake.functions.times import period_start, utc_date
 from quotelake.lake import Lake
+from quotelake.operators.joins import join_on_equal
 from quotelake.operators.series import as_of
 from quotelake.operators.slices import Slices, previous
 from quotelake.operators.snapshots import (
@@ -17,7 +18,6 @@ from quotelake.operators.snapshots import (
     with_labels,
     without_nan,
 )
-from quotelake.session import cached
 from quotelake.sinks.tables import Table, id_bucket
 from quotelake.streaming.runner import start
 
@@ -30,6 +30,8 @@ CURRENT_COLUMNS = (
     "ingestion_timestamp",
 )
 
+QUOTE_BUCKETS = 32
+
 # A quote raises an alert if its ratio to the stored price lies outside these bounds.
 CALM_PRICE_RATIO = (0.9, 1.1)
 
@@ -44,12 +46,17 @@ def follow_latest(snapshots: DataFrame, lake: Lake, every: str | None = None) ->
     newest = F.max(F.struct(*recency_order_for(CURRENT_COLUMNS)))
     shown = (newest[name].alias(name) for name in CURRENT_COLUMNS)
     latest = without_nan(snapshots).groupBy("id").agg(*shown)
-    rows = with_labels(latest).withColumn("bucket", id_bucket())
+    rows = with_labels(latest).withColumn("bucket", id_bucket(buckets=QUOTE_BUCKETS))
+    return start(rows, merge_quotes, lake, "current_quotes", every, output_mode="update")
 
-    def store(all_assets: DataFrame, lake: Lake, batch_id: int) -> None:
-        current_quotes(lake).replace_all(all_assets)
 
-    return start(rows, store, lake, "current_quotes", every, output_mode="complete")
+def merge_quotes(changed: DataFrame, lake: Lake, batch_id: int) -> None:
+    """One micro-batch of `follow_latest`. Only the buckets of its assets are read and rewritten."""
+    table = current_quotes(lake)
+    buckets = table.partitions_of(changed)
+    nearby = table.prepare(changed.schema).where(table.within(buckets))
+    kept = join_on_equal(nearby, changed.select("id"), ["id"], "left_anti")
+    table.replace_partitions(kept.unionByName(changed), buckets)
 
 
 def hourly_candles(lake: Lake) -> Table:
@@ -107,54 +114,72 @@ def revise_status_changes(batch: DataFrame, lake: Lake, batch_id: int) -> None:
     """One micro-batch of `follow_statuses`.
 
     A day's changes depend only on its own points and on each asset's last point before it. Next to
-    the points, the job keeps the first and last of every asset's day. From those it finds the
-    changes across midnight, and the later days that a late row can affect.
+    the points, the job keeps the first and last of every asset's day and month. From those it finds
+    the changes across midnight, and the later days that a late row can affect.
     """
     points = lake.table("status_points", "reference_date", "id", "ingestion_timestamp")
     changes = status_changes(lake)
     points.append(batch)
     days = points.partitions_of(batch)
 
-    calendar = Window.partitionBy("id").orderBy("reference_date")
-    day_starts = _merge_day_ends(batch, lake).select(
+    _merge_ends(batch, lake)
+    days |= changes.partitions_of(_day_starts(lake, days).where("follows_days"))
+    steps = _steps_within_days(points.read().where(points.within(days))).unionByName(
+        _day_starts(lake, days).where(changes.within(days)).drop("follows_days")
+    )
+    flips = steps.where(F.isnotnull("before")).select(
         "id",
-        "first.*",
+        "ingestion_timestamp",
+        F.col("before.ingestion_timestamp").alias("previous_at"),
+        price_status("before.change_percent24_hr").alias("from_status"),
+        price_status().alias("to_status"),
         "reference_date",
-        F.lag("last").over(calendar).alias("before"),
-        F.lag(changes.within(days)).over(calendar).alias("follows_batch"),
     )
-    with cached(day_starts):
-        days |= changes.partitions_of(day_starts.where("follows_batch"))
-        steps = _steps_within_days(points.read().where(points.within(days))).unionByName(
-            day_starts.where(changes.within(days)).drop("follows_batch")
-        )
-        flips = steps.where(F.isnotnull("before")).select(
-            "id",
-            "ingestion_timestamp",
-            F.col("before.ingestion_timestamp").alias("previous_at"),
-            price_status("before.change_percent24_hr").alias("from_status"),
-            price_status().alias("to_status"),
-            "reference_date",
-        )
-        changes.replace_partitions(flips.where("from_status != to_status"), days)
+    changes.replace_partitions(flips.where("from_status != to_status"), days)
+
 
+def _ends(lake: Lake, period: str) -> Table:
+    """Each asset's `first` and `last` point per day or month, and the day of the first."""
+    return lake.table(f"status_{period}_ends", "month", "id", "reference_date")
 
-def _merge_day_ends(batch: DataFrame, lake: Lake) -> DataFrame:
-    """Update and return the `first` and `last` point of each asset's days."""
-    table = lake.table("status_day_ends", "month", "id", "reference_date")
+
+def _merge_ends(batch: DataFrame, lake: Lake) -> None:
     point = F.struct("ingestion_timestamp", "change_percent24_hr")
     month = F.trunc("reference_date", "month").alias("month")
     new = batch.select("id", "reference_date", point.alias("first"), point.alias("last"), month)
-    months = table.partitions_of(new)
-    # At either end of the day, the greatest change wins among points that share a time.
+    months = _ends(lake, "day").partitions_of(new)
+    # At either end, the greatest change wins among points that share a time.
     earliest = F.struct(-F.unix_micros("first.ingestion_timestamp"), "first.change_percent24_hr")
-    merged = (
-        new.unionByName(table.prepare(new.schema).where(table.within(months)))
-        .groupBy("id", "reference_date", "month")
-        .agg(F.max_by("first", earliest).alias("first"), F.max("last").alias("last"))
+    for period, key in (("day", "reference_date"), ("month", "month")):
+        table = _ends(lake, period)
+        merged = (
+            new.unionByName(table.prepare(new.schema).where(table.within(months)))
+            .groupBy("id", "month", F.col(key).alias("period"))
+            .agg(
+                F.min("reference_date").alias("reference_date"),
+                F.max_by("first", earliest).alias("first"),
+                F.max("last").alias("last"),
+            )
+        )
+        table.replace_partitions(merged.drop("period"), months)
+
+
+def _day_starts(lake: Lake, days: set[str]) -> DataFrame:
+    """Each asset's first point of a day, with the one `before` it.
+
+    Months that hold none of `days` count as a single day, so their daily rows are not read.
+    """
+    daily, monthly = _ends(lake, "day"), _ends(lake, "month")
+    is_near = daily.within({f"{day[:-2]}01" for day in days})
+    ends = daily.read().where(is_near).unionByName(monthly.read().where(~is_near))
+    calendar = Window.partitionBy("id").orderBy("reference_date")
+    return ends.select(
+        "id",
+        "first.*",
+        "reference_date",
+        F.lag("last").over(calendar).alias("before"),
+        F.lag(status_changes(lake).within(days)).over(calendar).alias("follows_days"),
     )
-    table.replace_partitions(merged, months)
-    return table.read()
 
 
 def _steps_within_days(stored: DataFrame) -> DataFrame:

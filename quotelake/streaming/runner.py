@@ -1,7 +1,7 @@
 """Starting a stream that hands its micro-batches to a job."""
 
 from collections.abc import Callable
-from contextlib import nullcontext
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -29,11 +29,9 @@ def start(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # New rows are read several times by their job; a complete result is only written out.
-        kept = cached(batch) if output_mode == "append" else nullcontext()
         # A stateful stream switches adaptive execution off, but the job is ordinary batch work.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), kept:
-            job(batch, Lake(spark, lake.root, lake.database), batch_id)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
+            job(batch, replace(lake, spark=spark), batch_id)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -31,19 +31,19 @@ RAW_FILE = {
 
 JOBS = {
     "merge": (
-        lambda table: maintenance.insert_new_snapshots(history(table.spark, BATCH), table),
+        lambda lake: maintenance.insert_new_snapshots(history(lake.spark, BATCH), lake.history),
         [1, 2, 3, 3, 4, 6],
     ),
     "upsert": (
-        lambda table: maintenance.apply_corrections(history(table.spark, BATCH), table),
+        lambda lake: maintenance.apply_corrections(history(lake.spark, BATCH), lake.history),
         [1, 3, 3, 6, 20, 40],
     ),
     "backfill": (
-        lambda table: maintenance.backfill(frame(table.spark, [RAW_FILE], FILES_SCHEMA), table),
+        lambda lake: maintenance.backfill(frame(lake.spark, [RAW_FILE], FILES_SCHEMA), lake),
         [1, 2, 4, 30],
     ),
-    "compact": (maintenance.compact, [1, 2, 3, 4]),
-    "thin": (maintenance.thin, [2, 3, 3, 4]),
+    "compact": (lambda lake: maintenance.compact(lake.history), [1, 2, 3, 4]),
+    "thin": (lambda lake: maintenance.thin(lake.history), [2, 3, 3, 4]),
 }
 
 
@@ -51,9 +51,9 @@ JOBS = {
 def test_a_second_run_changes_nothing(spark, lake, name):
     job, prices = JOBS[name]
     lake.history.append(history(spark, STORED))
-    job(lake.history)
+    job(lake)
     after_first = values(lake.history.read())
-    job(lake.history)
+    job(lake)
     assert values(lake.history.read()) == after_first
     assert values(lake.history.read(), "price_usd") == [(price,) for price in prices]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators.records import file_documents, typed_records
 from quotelake.queries.catalog import all_queries
+from quotelake.schemas import BULK_TO_HISTORY
 from quotelake.session import session_settings
 from quotelake.sources.datasets import read_dataset
 from tests.support import history, snapshot
@@ -102,3 +103,28 @@ def test_a_filter_on_days_prunes_partitions(spark, lake, plan_of):
     one_day = lake.history.read().where(lake.history.within({"2026-01-02"}))
     assert re.search(r"PartitionFilters: \[.*2026-01-02", plan_of(one_day))
     assert one_day.agg(F.count("*")).first()[0] == 1
+
+
+@pytest.mark.parametrize("name", ["price_spikes", "frozen_quotes", "price_trend_signals"])
+def test_shuffle_budget_of_sliced_plans(spark, data_root, plan_of, name):
+    result = all_queries()[name](spark, str(data_root / "sf0.1"))
+    # Only the plan that ran shows which exchanges are reused.
+    result.toArrow()
+    plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert "_slice" in plan and plan.count("- Exchange") <= 4
+
+
+def test_both_history_views_and_the_upserts_search_prune_by_day(spark, lake, plan_of):
+    rows = history(spark, [snapshot("a", f"2026-01-0{day}") for day in (1, 2)])
+    lake.history.append(rows)
+    lake.bulk_history.append(rows.withColumnsRenamed({b: a for a, b in BULK_TO_HISTORY.items()}))
+    lake.publish_views()
+    lake.publish_bulk_views()
+    views = map(spark.table, (lake.history_view, lake.bulk_history_view))
+    near = lake.history.on_days_of(history(spark, [snapshot("b", "2026-01-02T23:59")]))
+    for one_day in (
+        lake.history.read().where(near),
+        *(view.where("dt_referencia = '2026-01-02'") for view in views),
+    ):
+        assert re.search(r"PartitionFilters: \[[^\]]*2026-01-02", plan_of(one_day))
+        assert one_day.count() == 1

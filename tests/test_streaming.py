@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from quotelake.lake import Lake
 from quotelake.queries import streams
 from quotelake.queries.catalog import all_queries, equivalent_sql
-from quotelake.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
+from quotelake.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, RAW_PATH
 from quotelake.sinks import tables
 from quotelake.sinks.partitioned import write_partitioned
 from quotelake.sources.datasets import read_dataset, stream_dataset
@@ -93,7 +93,7 @@ def test_raw_files_load_exactly_once_beside_earlier_rows(spark, lake, whole, tmp
     def run():
         arriving = stream_dataset(spark, str(tmp_path), "raw_files")
         ingest.ingest_raw_files(arriving, lake).awaitTermination()
-        return lake.history.read().where("raw_path IS NOT NULL").select(*HISTORY_COLUMNS)
+        return lake.history.read().where(f"{RAW_PATH} IS NOT NULL").select(*HISTORY_COLUMNS)
 
     added = deliver_with_crashes(run, whole, tmp_path, "raw_files", monkeypatch)
     assert_same_table(added, run_sql(streams.INCREMENTAL_INGEST_SQL, whole))
