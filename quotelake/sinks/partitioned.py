@@ -21,6 +21,13 @@ _WRITE_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
 }
 
+# On a local disk, Hadoop would write a hidden checksum file beside each data file, which doubles
+# the files of a layer. Other kinds of storage are not affected.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 logger = logging.getLogger(__name__)
 
 
@@ -58,7 +65,7 @@ def write_partitioned(
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         (
             laid_out.write.format(file_format)
-            .options(**(options or {}))
+            .options(**_NO_SIDE_FILES, **(options or {}))
             .option("partitionOverwriteMode", "dynamic")
             # Hadoop commits whatever lies in the job's staging folder, including what a killed
             # writer left there. An attempt number of its own keeps this job from adopting that.

@@ -3,6 +3,7 @@
 All answers are made up.
 """
 
+import os
 from dataclasses import fields
 from datetime import date
 
@@ -56,11 +57,12 @@ def raw_files(spark, time, **records):
 
 
 def make_unreadable(paths):
-    """Spoil the checksums of files on purpose, so that a job which opens one fails."""
+    """Corrupt files on purpose, keeping size and time, so that a job which opens one fails."""
     assert paths
     for path in paths:
-        checksums = path.with_name(f".{path.name}.crc")
-        checksums.write_bytes(checksums.read_bytes()[:8] + bytes(checksums.stat().st_size - 8))
+        before = path.stat()
+        path.write_bytes(bytes(before.st_size))
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
 
 
 def test_every_key_gets_a_column_however_many_and_whatever_its_name(spark, lake):
