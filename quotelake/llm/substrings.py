@@ -45,9 +45,13 @@ from quotelake.llm.frames import (
     workspace,
 )
 from quotelake.llm.words import WHITE_SPACE, Words, gram_hashes
+from quotelake.session import session_settings
 
 MIN_WORDS = 13
 
+# The joins fill the executors' heaps, so Arrow and Python should need little memory beside them.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 _DOCUMENT = ("doc_id", "text_hash")
 _ANCHOR_COLUMNS = "anchor bigint, doc_id bigint, place int, recurs boolean"
 _SEED_COLUMNS = """
@@ -64,8 +68,8 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         raise ValueError("a repeat needs a word at least")
     anchor_words = min_words // 2 + 1
     flank = min_words - anchor_words
-    texts = texts_of(docs).dropna(subset="doc_id")
-    with workspace(docs.sparkSession) as stage:
+    spark, texts = docs.sparkSession, texts_of(docs).dropna(subset="doc_id")
+    with session_settings(spark, _SMALL_BATCHES), workspace(spark) as stage:
         seeds = stage(_seeds(texts, min_words, anchor_words, stage))
         extended = _with_earliest(seeds, ["place", "before", "after"], stage).withColumns(
             {"left": _agreement("before", flank), "right": _agreement("after", flank)}
