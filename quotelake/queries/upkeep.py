@@ -55,9 +55,10 @@ UPSERT_CORRECTIONS_SQL = f"""
 
 def backfill_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after reprocessing the raw layer and replacing the rows that came from it."""
-    table = _loaded_history(spark, data_dir)
-    maintenance.backfill(read_dataset(spark, data_dir, "raw_files"), table)
-    return table.read().select(*HISTORY_COLUMNS)
+    lake = Lake.scratch(spark)
+    lake.history.append(read_dataset(spark, data_dir, "asset_history"))
+    maintenance.backfill(read_dataset(spark, data_dir, "raw_files"), lake)
+    return lake.history.read().select(*HISTORY_COLUMNS)
 
 
 BACKFILL_FROM_RAW_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.lake import Lake
-from quotelake.session import cached, session_settings
+from quotelake.session import cached, materialized, session_settings
 
 # Receives a micro-batch, the lake as seen from that batch's session, and the batch's number.
 BatchJob = Callable[[DataFrame, Lake, int], None]
@@ -29,9 +29,12 @@ def start(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # Jobs read their rows several times. Those that come out of stream state are written out,
+        # so that the state is updated by one computation only.
+        kept = cached(batch) if output_mode == "append" else materialized(batch)
         # A stateful stream switches adaptive execution off, but the job is ordinary batch work.
-        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), cached(batch):
-            job(batch, replace(lake, spark=spark), batch_id)
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}), kept as rows:
+            job(rows, replace(lake, spark=spark), batch_id)
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
