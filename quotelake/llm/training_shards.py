@@ -20,26 +20,18 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.folders import Folder
 from quotelake.llm.arrays import binary_array, by_bytes, expand, flat_bytes
-from quotelake.llm.frames import (
-    broadcast_if_small,
-    even_starts,
-    long_array,
-    range_number,
-    store,
-    texts_of,
-    workspace,
-)
+from quotelake.llm.frames import long_array, store, texts_of, workspace
 from quotelake.llm.permutations import Permutation
 from quotelake.llm.tokens import Encoder, Vocabulary
 
 MANIFEST = "manifest.json"
 
-_TOKEN_COLUMNS = "doc_id bigint, text_hash bigint, n_tokens bigint, tokens binary"
+_TOKEN_COLUMNS = "doc_id bigint, first_token bigint, n_tokens bigint, tokens binary"
 _FRAGMENT_COLUMNS = "slot bigint, first_token bigint, doc_id bigint, tokens binary"
 _INDEX_COLUMNS = (
     "slot",
@@ -119,10 +111,8 @@ def write_training_shards(
 
     with workspace(docs.sparkSession) as stage:
         encode = partial(_encode, vocabulary, end_token, token_type)
-        encoded = texts_of(docs).where(F.col("text") != "").mapInArrow(encode, _TOKEN_COLUMNS)
-        encoded = stage(encoded.withColumn("row", F.monotonically_increasing_id()))
-        places, total = _places_in_stream(encoded)
-        placed = encoded.join(broadcast_if_small(stage(places), 32), "row")
+        encoded = _in_stream_order(docs).mapInArrow(encode, _TOKEN_COLUMNS)
+        placed, total = _end_to_end(stage(encoded.withColumn("range", F.spark_partition_id())))
 
         layout = Layout(total, sequence_tokens, shard_sequences, token_type, end_token, key)
         fragments = placed.mapInArrow(partial(_cut, layout), _FRAGMENT_COLUMNS)
@@ -173,22 +163,30 @@ def _shard_path(folder: str, shard: int) -> str:
     return f"{folder}/shard-{shard:08d}.bin"
 
 
-def _places_in_stream(encoded: DataFrame) -> tuple[DataFrame, int]:
-    """Each row's `first_token`, by a running total within ranges of ids, and the grand total."""
-    starts = even_starts(encoded, "doc_id")
-    ranged = encoded.withColumn("range", range_number(F.col("doc_id"), starts))
-    totals = dict(ranged.groupBy("range").sum("n_tokens").collect())
-    before = [0, *itertools.accumulate(totals.get(number, 0) for number in range(len(starts) + 1))]
-    order = Window.partitionBy("range").orderBy("doc_id", "text_hash", "row")
-    within = F.sum("n_tokens").over(order) - F.col("n_tokens")
-    first_token = long_array(before)[F.col("range")] + within
-    return ranged.select("row", first_token.alias("first_token")), before[-1]
+def _in_stream_order(docs: DataFrame) -> DataFrame:
+    """The texts in sorted ranges. The rows of one id, even equal ones, can fill many ranges."""
+    texts = texts_of(docs).where(F.col("text") != "").withColumn("origin", F.spark_partition_id())
+    return (
+        texts.repartitionByRange("doc_id", "text_hash", "origin")
+        .sortWithinPartitions("doc_id", "text_hash")
+        .select("doc_id", "text")
+    )
+
+
+def _end_to_end(encoded: DataFrame) -> tuple[DataFrame, int]:
+    """Count `first_token` from the start of the stream instead of the range; give the total too."""
+    totals = dict(encoded.groupBy("range").sum("n_tokens").collect())
+    sizes = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
+    before = [0, *itertools.accumulate(sizes)]
+    first_token = long_array(before)[F.col("range")] + F.col("first_token")
+    return encoded.withColumn("first_token", first_token), before[-1]
 
 
 def _encode(
     vocabulary: Vocabulary, end_token: int, token_type: str, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder = None
+    """The ids of one range's texts, and where in the range each text begins."""
+    encoder, so_far = None, 0
     for batch in by_bytes(batches):
         encoder = encoder or Encoder(vocabulary)
         ids, bounds = encoder.ids(batch["text"])
@@ -197,11 +195,12 @@ def _encode(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
+                "first_token": so_far + bounds[:-1],
                 "n_tokens": np.diff(bounds),
                 "tokens": binary_array(ids, bounds * ids.itemsize),
             }
         )
+        so_far += int(bounds[-1])
 
 
 def _cut(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

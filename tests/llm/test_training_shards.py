@@ -8,6 +8,7 @@ import pytest
 from quotelake.llm.permutations import Permutation
 from quotelake.llm.tokens import Vocabulary
 from quotelake.llm.training_shards import read_layout, read_sequences, write_training_shards
+from quotelake.session import session_settings
 from tests.llm.corpus import documents, prose, records, with_clashing_columns, without_broadcasts
 
 ROWS = [(None, "no id"), *((number, prose(number, 7 * number)) for number in range(30))]
@@ -87,3 +88,17 @@ def test_an_empty_table_gives_no_shard_and_a_used_folder_is_refused(spark, vocab
     assert list(read_sequences(str(tmp_path))) == []
     with pytest.raises(FileExistsError):
         write_training_shards(documents(spark, []), str(tmp_path), vocabulary)
+
+
+def test_copies_of_one_row_may_straddle_many_ranges(spark, vocabulary, tmp_path):
+    rows = [(1, "first"), *[(2, "the same again")] * 300, (3, "last")]
+    many_ranges = {
+        "spark.sql.shuffle.partitions": "7",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, many_ranges):
+        write_training_shards(documents(spark, rows), str(tmp_path), vocabulary)
+    layout, (sequence,) = read_layout(str(tmp_path)), read_sequences(str(tmp_path))
+    encoded = vocabulary.open()[0]([text for _, text in rows])
+    expected = [token for ids in encoded for token in (*ids, layout.end_token)]
+    assert sequence[: layout.total_tokens].tolist() == expected
