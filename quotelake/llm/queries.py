@@ -9,6 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.llm.abusive_terms import ABUSIVE_TERMS
 from quotelake.llm.decontamination import contamination_report, verbatim_matches
 from quotelake.llm.jaccard import Similarity, similar_groups
 from quotelake.llm.language import identify_languages, learn_languages
@@ -31,9 +32,9 @@ def in_fold(fold: int, folds: int) -> Column:
 
 
 def trained_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    """The lexicon learned from the folder's labels, without the fifth kept for evaluation."""
+    """The starter lexicon, refined by the folder's labels but for a fifth kept for evaluation."""
     labels = read_dataset(spark, data_dir, "labels").where(~in_fold(0, 5))
-    return learn_lexicon(read_dataset(spark, data_dir, "documents"), labels)
+    return learn_lexicon(read_dataset(spark, data_dir, "documents"), labels, known=ABUSIVE_TERMS)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Toxicity from a weighted lexicon, matched by an Aho-Corasick automaton on folded text.
 
-A lexicon can be written by hand or learned from labelled documents. Scoring needs no shuffle.
+A lexicon is written by hand, learned from labelled documents, or both. Scoring needs no shuffle.
 """
 
 import math
@@ -13,7 +13,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quotelake.llm.arrays import by_bytes, decoded
@@ -43,7 +43,11 @@ _MARKER_PRIOR = 0.002
 _MARKER_PRECISION = 0.95
 _MIN_WEIGHT = 0.05
 
+# A term that was known beforehand counts as if so many more toxic texts had used it.
+_KNOWN_USES = 2
+
 _SCORE_COLUMNS = "score double, n_words bigint, n_hits bigint, hit_weight double"
+_USE_COLUMNS = "term string, context bigint, clean bigint"
 
 
 @dataclass(frozen=True)
@@ -81,41 +85,35 @@ def learn_lexicon(
     max_toxic_rows: int = 5_000,
     max_clean_rows: int = 20_000,
     max_terms: int = 10_000,
+    known: Mapping[str, float] | None = None,
 ) -> Lexicon:
     """Learn terms, weights and calibration from `labels` (`doc_id`, `toxic` as 0 or 1).
 
     The fit sees a repeatable sample of at most `max_toxic_rows` and `max_clean_rows` documents.
-    Labels with a null are ignored, and an id that has both labels is toxic. Unless both classes
-    occur, the lexicon is empty and every text scores 0.
+    Labels with a null are ignored, and an id that has both labels is toxic.
+
+    `known` terms begin with their given weights, which fall as far as clean texts use them. Unless
+    both classes occur, they are the whole lexicon; without any, every text then scores 0.
     """
+    starter = Lexicon({_folded(term): weight for term, weight in (known or {}).items()}, exceptions)
     with workspace(docs.sparkSession) as stage:
         sample = stage(_sample(docs, labels, max_toxic_rows, max_clean_rows))
         sizes = dict(sample.groupBy("toxic").agg(F.sum(F.octet_length("text"))).collect())
         if len(sizes) < 2:
-            return Lexicon({}, exceptions)
-        weight = partial(_term_weight, toxic_share=sizes[True] / sum(sizes.values()))
-        toxic, clean = F.col("toxic"), F.col("clean")
-        terms = (
-            sample.mapInArrow(_term_uses, "term string, context bigint, clean bigint")
+            return starter
+        uses = (
+            sample.mapInArrow(partial(_term_uses, starter), _USE_COLUMNS)
             .groupBy("term")
             .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
-            .select(
-                "term",
-                weight(toxic, clean).alias("weight"),
-                weight(toxic - 1, clean).alias("less_one_toxic"),
-                weight(toxic, F.greatest(clean - 1, F.lit(0))).alias("less_one_clean"),
-            )
-            .where("less_one_clean > 0")
-            .orderBy(F.desc("weight"), F.desc("less_one_clean"), "term")
-            .take(max_terms)
         )
+        terms = _weighed_terms(uses, starter, sizes[True] / sum(sizes.values()), max_terms)
         learned, for_toxic, for_clean = (
             Lexicon({term["term"]: term[name] for term in terms if term[name]}, exceptions)
             for name in ("weight", "less_one_toxic", "less_one_clean")
         )
         # Each text is scored as if it had been left out of the counts, like the texts to come.
         unseen_toxic, unseen_clean = (
-            sample.where(toxic == label).select("toxic", _scores(lexicon).alias("found"))
+            sample.where(F.col("toxic") == label).select("toxic", _scores(lexicon).alias("found"))
             for label, lexicon in ((True, for_toxic), (False, for_clean))
         )
         return Lexicon(learned.weights, exceptions, _calibration(unseen_toxic.union(unseen_clean)))
@@ -129,7 +127,7 @@ def _scores(lexicon: Lexicon) -> Column:
             n_words, hits = [], []
             for words in map(folded_words, decoded(texts)):
                 n_words.append(len(words))
-                hits.append(_hit_weights(automaton, words) if len(automaton) else [])
+                hits.append(_hit_weights(automaton, words))
             weight = np.array(list(map(math.fsum, hits)))
             hit = weight > 0
             score = np.zeros(len(texts))
@@ -143,6 +141,10 @@ def _scores(lexicon: Lexicon) -> Column:
     return toxicity("text")
 
 
+def _folded(term: str) -> str:
+    return " ".join(folded_words(term)) + ("*" if term.endswith("*") else "")
+
+
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     """Patterns carry their word boundaries as spaces. Exceptions have no weight."""
     automaton = ahocorasick.Automaton()
@@ -150,21 +152,31 @@ def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
     for term, weight in [*terms, *((phrase, None) for phrase in lexicon.exceptions)]:
         if words := folded_words(term):
             pattern = " " + " ".join(words) + ("" if term.endswith("*") else " ")
-            automaton.add_word(pattern, (len(pattern), weight))
+            automaton.add_word(pattern, (len(pattern), term, weight))
     automaton.make_automaton()
     return automaton
 
 
-def _hit_weights(automaton: ahocorasick.Automaton, words: list[str]) -> list[float]:
-    matches = automaton.iter(f" {' '.join(words)} ")
-    hits = ((end - length, weight is not None, end, weight) for end, (length, weight) in matches)
-    heaviest: dict[int, float] = {}
-    excused_until = -1
-    for start, is_term, end, weight in sorted(hits):
+def _hits(automaton: ahocorasick.Automaton, words: list[str]) -> Iterator[tuple[int, str, float]]:
+    """The first word's place, the term and its weight, for each hit outside the exceptions."""
+    text = f" {' '.join(words)} "
+    matches = sorted(
+        (end + 1 - length, weight is not None, end, term, weight)
+        for end, (length, term, weight) in (automaton.iter(text) if len(automaton) else ())
+    )
+    excused_until, place, counted_until = -1, 0, 0
+    for start, is_term, end, term, weight in matches:
         if not is_term:
             excused_until = max(excused_until, end)
         elif end > excused_until:
-            heaviest[start] = max(weight, heaviest.get(start, 0.0))
+            place, counted_until = place + text.count(" ", counted_until, start), start
+            yield place, term, weight
+
+
+def _hit_weights(automaton: ahocorasick.Automaton, words: list[str]) -> list[float]:
+    heaviest: dict[int, float] = {}
+    for place, _, weight in _hits(automaton, words):
+        heaviest[place] = max(weight, heaviest.get(place, 0.0))
     return list(heaviest.values())
 
 
@@ -196,30 +208,63 @@ def _sample(docs: DataFrame, labels: DataFrame, max_toxic: int, max_clean: int)
     )
 
 
-def _term_weight(toxic: Column, clean: Column, toxic_share: float) -> Column:
-    """The chance that a term is a marker rather than luck, times its precision; null if slight."""
+def _weighed_terms(
+    uses: DataFrame, starter: Lexicon, toxic_share: float, max_terms: int
+) -> list[Row]:
+    """The heaviest terms, also with the weights that they would have with one use less."""
+    known = pa.table({"term": list(starter.weights), "known": list(starter.weights.values())})
+    known = uses.sparkSession.createDataFrame(known, "term string, known double")
+    weight = partial(_term_weight, known=F.col("known"), toxic_share=toxic_share)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    return (
+        uses.join(known, "term", "full")
+        .fillna(0)
+        .select(
+            "term",
+            weight(toxic, clean).alias("weight"),
+            weight(F.greatest(toxic - 1, F.lit(0)), clean).alias("less_one_toxic"),
+            weight(toxic, F.greatest(clean - 1, F.lit(0))).alias("less_one_clean"),
+        )
+        .where("less_one_clean > 0")
+        .orderBy(F.desc("weight"), F.desc("less_one_clean"), "term")
+        .take(max_terms)
+    )
+
+
+def _term_weight(toxic: Column, clean: Column, known: Column, toxic_share: float) -> Column:
+    """The chance that a term is a marker rather than luck, times its precision; null if slight.
+
+    For a known term, its given weight stands in for that chance if this makes it heavier.
+    """
     precision = 1 - (1 - _MARKER_PRECISION) * (1 - toxic_share)
     log_odds = (
         math.log(_MARKER_PRIOR)
         + toxic * math.log(precision / toxic_share)
         + clean * math.log(1 - _MARKER_PRECISION)
     )
-    weight = (0.5 + 0.5 * F.tanh(log_odds / 2)) * F.try_divide(toxic, toxic + clean)
-    return F.when((toxic > 1) & (weight >= _MIN_WEIGHT), weight)
+    learned = (0.5 + 0.5 * F.tanh(log_odds / 2)) * F.try_divide(toxic, toxic + clean)
+    given = known * (toxic + _KNOWN_USES) / (toxic + _KNOWN_USES + clean)
+    weight = F.greatest(F.when(toxic > 1, learned), given)
+    return F.when(weight >= _MIN_WEIGHT, weight)
 
 
-def _term_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_uses(starter: Lexicon, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One context for each term of a toxic text, and per batch the clean texts that have a term.
 
     A context is a pair of neighbouring words. Counting distinct ones means that the ordinary
     words of a toxic text gain nothing from its near copies.
     """
     schema = pa.schema({"term": pa.string(), "context": pa.int64(), "clean": pa.int64()})
+    automaton = _automaton(starter)
     for batch in by_bytes(batches):
         uses, clean = set(), Counter()
         for toxic, text in zip(batch["toxic"].to_pylist(), decoded(batch["text"]), strict=True):
             words = folded_words(text)
             places = _term_places(words)
+            # Known terms, phrases among them, count only where no exception excuses them.
+            for term in places.keys() & starter.weights.keys():
+                del places[term]
+            places |= {term: place for place, term, _ in _hits(automaton, words)}
             if not toxic:
                 clean.update(places.keys())
                 continue

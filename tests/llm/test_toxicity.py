@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from quotelake.llm.abusive_terms import ABUSIVE_TERMS
 from quotelake.llm.folding import folded_words
 from quotelake.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpus import (
@@ -115,3 +116,21 @@ def test_without_both_classes_nothing_is_toxic(spark):
     assert [row["score"] for row in records(score_toxicity(docs, lexicon))] == [0, 0]
     empty = documents(spark, [])
     assert records(drop_toxic(empty, learn_lexicon(empty, labelled(spark, [])))) == []
+
+
+def test_the_starter_lexicon_works_without_labels(spark):
+    texts = ["shut up, you m0r0n", "garbage collection is idiot-proof", "a shiitake in Scunthorpe"]
+    docs = documents(spark, enumerate(texts))
+    lexicon = learn_lexicon(docs, labelled(spark, []), known=ABUSIVE_TERMS)
+    assert sorted(by_id(drop_toxic(docs, lexicon))) == [1, 2]
+
+
+def test_labels_overrule_known_terms_but_keep_those_that_they_do_not_meet(spark):
+    clean, toxic = "the clown said shut up at the trash can", "grux"
+    rows = [(n, f"{prose(n, 40, vocabulary=50)} {clean if n % 8 else toxic}") for n in range(160)]
+    lexicon = learn_lexicon(
+        documents(spark, rows),
+        labelled(spark, [(key, int(key % 8 == 0)) for key, _ in rows]),
+        known={"clown": 1.0, "Shut up": 1.0, "trash": 0.5, "nitwit*": 0.75, "grux": 0.1},
+    )
+    assert lexicon.weights == pytest.approx({"trash": 0.5, "nitwit*": 0.75, "grux": 1.0})
