@@ -5,9 +5,10 @@ put correlated series into one bucket. Two series are compared only on the days
 outlier on any other day would hide their likeness. So it is not whole series that are hashed but
 overlapping two-week windows, and a pair needs to meet in only one of them.
 
-Buckets are screened on half-precision copies, and what passes is computed exactly. No returned
-pair is wrong; a pair is missed if it shares no bucket. The tables are sized for the shortest
-overlap that qualifies, so that chance does not grow with the number of series.
+Buckets are screened on half-precision copies. A pair that passes is reported by its first shared
+bucket alone, and then computed exactly. No returned pair is wrong; a pair is missed if it shares no
+bucket. The tables are sized for the shortest overlap that qualifies, so that chance does not grow
+with the number of series.
 """
 
 import math
@@ -47,17 +48,18 @@ def correlated_series(
     hashed = series.mapInArrow(
         lambda batches: kernels.hash_series(batches, bits, tables), kernels.HASHED_COLUMNS
     )
+    nearly = min_correlation - _SCREEN_MARGIN
     screened = (
         _tiles(hashed, series_per_block)
         .groupBy("bucket", "low_block", "high_block")
         .applyInArrow(
-            lambda tile: kernels.screen_tile(tile, min_correlation - _SCREEN_MARGIN, min_days),
+            lambda tile: kernels.screen_tile(tile, nearly, min_days, bits, tables),
             kernels.PAIR_COLUMNS,
         )
     )
     candidates = screened.select(
         F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b")
-    ).distinct()
+    )
     return _exact(candidates, series).where(F.col("correlation") >= min_correlation)
 
 

@@ -30,29 +30,35 @@ def hash_series(
         days = batch["days"].flatten().to_numpy()
         values = batch["values"].flatten().to_numpy()
         starts = np.flatnonzero(np.diff(owners, prepend=-1))
-        coarse = map(_coarse_copy, np.split(days, starts[1:]), np.split(values, starts[1:]))
+        halves = list(map(_half_precision, np.split(values, starts[1:])))
+        coarse = map(_day_by_day, np.split(days, starts[1:]), halves)
         yield pa.record_batch(
             {
                 "id": batch["id"],
                 "first_day": days[starts],
                 "coarse": pa.array(coarse, pa.binary()),
-                "buckets": _buckets(owners, days, values, bits, tables),
+                "buckets": _buckets(owners, days, np.concatenate(halves), bits, tables),
             }
         )
 
 
-def _coarse_copy(days: np.ndarray, values: np.ndarray) -> bytes:
-    """One float16 per day from the first to the last, NaN in gaps. Correlation ignores scale."""
+def _half_precision(values: np.ndarray) -> np.ndarray:
+    """Correlation ignores offset and scale, so these are chosen to suit float16."""
     centred = values - np.median(values)
+    return (centred / np.abs(centred).max() * _FLOAT16_PEAK).astype(np.float16)
+
+
+def _day_by_day(days: np.ndarray, halves: np.ndarray) -> bytes:
+    """One float16 per day from the first to the last, NaN in gaps."""
     dense = np.full(days[-1] - days[0] + 1, np.nan, np.float16)
-    dense[days - days[0]] = centred / np.abs(centred).max() * _FLOAT16_PEAK
+    dense[days - days[0]] = halves
     return dense.tobytes()
 
 
 def _buckets(
     owners: np.ndarray, days: np.ndarray, values: np.ndarray, bits: int, tables: int
 ) -> pa.Array:
-    """For each series, the side of `bits` random hyperplanes, `tables` times per window."""
+    """For each series, its buckets in every window in which it moves."""
     buckets = [[] for _ in range(owners[-1] + 1)]
     strides = np.unique(days // WINDOW_STRIDE)
     for window in np.union1d(strides, strides - 1).tolist():
@@ -61,20 +67,36 @@ def _buckets(
         present, rows = np.unique(owners[inside], return_inverse=True)
         part = np.full((len(present), WINDOW_DAYS), np.nan)
         part[rows, offsets[inside]] = values[inside]
-        centred = np.nan_to_num(part - np.nanmean(part, axis=1, keepdims=True))
-
-        planes = np.random.default_rng(abs(window)).normal(size=(WINDOW_DAYS, tables * bits))
-        codes = (centred @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
-        keys = ((window * tables + np.arange(tables)) << bits) + codes
-        moving = centred.any(axis=1)
+        keys, moving = _window_buckets(part, window, bits, tables)
         for owner, own_keys in zip(present[moving], keys[moving].tolist(), strict=True):
             buckets[owner] += own_keys
     return pa.array(buckets, pa.list_(pa.int64()))
 
 
-def screen_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Table:
-    """The pairs between a tile's two blocks whose coarse copies correlate on their common days."""
-    matrix = _aligned(tile["first_day"].to_numpy(), tile["coarse"].to_pylist())
+def _window_buckets(
+    part: np.ndarray, window: int, bits: int, tables: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's side of `bits` random hyperplanes, `tables` times, and whether the row moves.
+
+    Float16 values times small integers add up without rounding, so all tasks get the same sides.
+    """
+    count = np.isfinite(part).sum(axis=1, keepdims=True)
+    centred = np.nan_to_num(part * count - np.nansum(part, axis=1, keepdims=True))
+    normals = np.random.default_rng(abs(window)).normal(size=(WINDOW_DAYS, tables * bits))
+    planes = np.clip(np.round(8 * normals), -31, 31)
+    codes = (centred @ planes > 0).reshape(-1, tables, bits) @ (1 << np.arange(bits))
+    return ((window * tables + np.arange(tables)) << bits) + codes, centred.any(axis=1)
+
+
+def screen_tile(
+    tile: pa.Table, min_correlation: float, min_days: int, bits: int, tables: int
+) -> pa.Table:
+    """The pairs between a tile's two blocks whose coarse copies correlate on their common days.
+
+    Only the first bucket that a pair shares reports it.
+    """
+    first_days = tile["first_day"].to_numpy()
+    matrix = _aligned(first_days, tile["coarse"].to_pylist())
     blocks = tile["block"].to_numpy()
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
@@ -87,7 +109,30 @@ def screen_tile(tile: pa.Table, min_correlation: float, min_days: int) -> pa.Tab
     close = (count >= min_days) & (covariance > 0) & (covariance**2 >= min_correlation**2 * spread)
 
     ones, others = np.nonzero(np.triu(close, 1) if low == high else close)
-    return pa.table({"id_a": tile["id"].take(left[ones]), "id_b": tile["id"].take(right[others])})
+    pairs = np.stack([left[ones], right[others]])
+    bucket, first_day = tile["bucket"][0].as_py(), int(first_days.min())
+    ones, others = _not_met_before(pairs, matrix, first_day, bucket, bits, tables)
+    return pa.table({"id_a": tile["id"].take(ones), "id_b": tile["id"].take(others)})
+
+
+def _not_met_before(
+    pairs: np.ndarray, matrix: np.ndarray, first_day: int, bucket: int, bits: int, tables: int
+) -> np.ndarray:
+    """The `pairs` of rows that share no smaller bucket. Hashing anew beats shuffling the lists."""
+    for window in range(first_day // WINDOW_STRIDE - 1, (bucket >> bits) // tables + 1):
+        if not pairs.size:
+            break
+        rows, places = np.unique(pairs, return_inverse=True)
+        ones, others = places.reshape(2, -1)
+        days = window * WINDOW_STRIDE - first_day + np.arange(WINDOW_DAYS)
+        inside = (days >= 0) & (days < matrix.shape[1])
+        part = np.where(inside, matrix[np.ix_(rows, days * inside)], np.nan)
+        keys, moving = _window_buckets(part, window, bits, tables)
+        met = np.zeros(len(ones), bool)
+        for table in keys.T:
+            met |= (table[ones] == table[others]) & (table[ones] < bucket)
+        pairs = pairs[:, ~(met & moving[ones] & moving[others])]
+    return pairs
 
 
 def _aligned(first_days: np.ndarray, copies: list[bytes]) -> np.ndarray:
