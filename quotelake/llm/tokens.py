@@ -1,6 +1,6 @@
 """Exact token counts and ids from a public tokenizer, in Arrow batches balanced by bytes.
 
-Texts are split at *safe boundaries*: before a space that follows a visible character, where no
+Texts are split at *safe boundaries*: before white space that follows a visible character, where no
 token can span. So a long text never reaches the tokenizer in one piece, and a piece that recurs,
 as most words do, is encoded once per task.
 """
@@ -35,7 +35,13 @@ BYTE_PAIR_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}
 _CALL_BYTES = 64 << 10
 _REMEMBERED_PIECES = 400_000
 _REMEMBERED_PIECE_BYTES = 32
-_TRIAL_TEXT = "It's one of the 1,024 naïve  tests: (a) \n b.\tOf the rest, in the end "
+_TRIAL_TEXT = (
+    "It's one of the 1,024 naïve  tests: (a) \n b.\tOf the rest, in the end.\n\n"
+    "Lines:\n- one,\n- two;\r\nf() {\n\t3\n}\n文。\n字 "
+)
+
+# Before which characters to split, the most first. Some languages and most lists have few spaces.
+_BOUNDARY_CHOICES = (b" \t\n\r", b" ")
 
 BatchEncoder = Callable[[list[str]], list[list[int]]]
 
@@ -84,16 +90,23 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer. If a trial shows that its tokens span spaces, texts stay whole."""
+    """One task's tokenizer. It splits texts only at `boundaries` that a trial shows to be safe."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._encode, _ = vocabulary.open()
         # Sentencepiece puts a space before whatever it is given.
         self._adds_space = vocabulary.suffix == ".model"
         self._known: dict[bytes, bytes] = {}
-        self.splits = True
-        in_pieces, _ = self.ids(pa.array([_TRIAL_TEXT]))
-        self.splits = [in_pieces.tolist()] == self._encode([_TRIAL_TEXT])
+        for boundaries in (*_BOUNDARY_CHOICES, b""):
+            self.boundaries = boundaries
+            in_pieces, _ = self.ids(pa.array([_TRIAL_TEXT]))
+            if [in_pieces.tolist()] == self._encode([_TRIAL_TEXT]):
+                break
+
+    @property
+    def splits(self) -> bool:
+        """False if tokens span even spaces, so that texts stay whole."""
+        return bool(self.boundaries)
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -112,7 +125,7 @@ class Encoder:
         if self._adds_space:
             texts = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
         data, bounds = flat_bytes(texts)
-        cuts = safe_cuts(data, bounds) if self.splits else np.unique(bounds)
+        cuts = safe_cuts(data, bounds, self.boundaries)
         pieces = binary_array(data, cuts).dictionary_encode()
         distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, distinct))
@@ -128,9 +141,10 @@ class Encoder:
         return encoded, pieces.indices.to_numpy(), np.searchsorted(cuts, bounds)
 
 
-def safe_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The `bounds` of UTF-8 texts, and each inner space after what is surely not white space."""
-    spaces = np.flatnonzero(data == ord(" "))
+def safe_cuts(data: np.ndarray, bounds: np.ndarray, boundaries: bytes = b" ") -> np.ndarray:
+    """The `bounds` of UTF-8 texts, and their inner `boundaries` after what is surely visible."""
+    blanks = np.flatnonzero(data <= ord(" "))
+    spaces = blanks[np.isin(data[blanks], list(boundaries))]
     last, second, third = (data.take(spaces - back, mode="clip") for back in (1, 2, 3))
     # Beyond ASCII, white space has the lead bytes C2, E1, E2 and E3 only.
     visible = (last > 0x20) & (last < 0x7F)

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 import tokenizers
 
-from quotelake.llm.tokens import Encoder, Vocabulary, count_tokens
+from quotelake.llm.arrays import flat_bytes
+from quotelake.llm.tokens import Encoder, Vocabulary, count_tokens, safe_cuts
 from tests.llm.corpus import documents, prose, records, with_clashing_columns
 from tests.support import values
 
@@ -51,3 +52,12 @@ def test_counts_of_odd_rows(spark):
         (None, 2, 1), (1, 0, 0), (2, 0, 0), (3, 14, 2), (3, 14, 2), (4, len(long), whole)
     ]
     assert records(count_tokens(documents(spark, []), vocabulary)) == []
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
+def test_long_texts_without_spaces_are_split_at_line_ends(name):
+    vocabulary, text = Vocabulary.load(name), "第一行。\r\n\n二\t三\n" * 2_000
+    encoder = Encoder(vocabulary)
+    cuts = safe_cuts(*flat_bytes(pa.array([text])), encoder.boundaries)
+    assert max(cuts[1:] - cuts[:-1]) < 20
+    assert [encoder.ids(pa.array([text]))[0].tolist()] == vocabulary.open()[0]([text])
