@@ -1,21 +1,50 @@
-"""A small English starter lexicon, for corpora that have few labels or none."""
+"""A small starter lexicon in four languages, for corpora that have few labels or none."""
 
 # Insults, profanity and hostile phrases that are seldom harmless. `*` ends a stem.
-_PLAIN_ABUSE = """
-    arsehole*, asshole*, bastard*, bitch*, bonehead*, braindead, brainless, buffoon*, bullshit*,
-    cretin*, dickhead*, dimwit*, dipshit*, douchebag*, drop dead, dumbass*, fuck*, go to hell,
-    halfwit*, i hate you, idiot*, imbecil*, jackass*, kill yourself, lowlife*, moron*, motherfuck*,
-    nitwit*, nobody likes you, numbskull*, piss off, screw you, scumbag*, shit, shithead*, shitty,
-    shut up, slut, sluts, stupid*, twat, twats, wanker*, waste of space, whore, whores, you suck"""
+_PLAIN_ABUSE = {
+    "en": """
+        arsehole*, asshole*, bastard*, bitch*, bonehead*, braindead, brainless, buffoon*, bullshit*,
+        cretin*, dickhead*, dimwit*, dipshit*, douchebag*, drop dead, dumbass*, fuck*, go to hell,
+        halfwit*, i hate you, idiot*, imbecil*, jackass*, kill yourself, lowlife*, moron*,
+        motherfuck*, nitwit*, nobody likes you, numbskull*, piss off, screw you, scumbag*, shit,
+        shithead*, shitty, shut up, slut, sluts, stupid*, twat, twats, wanker*, waste of space,
+        whore, whores, you suck""",
+    "de": """
+        arschloch*, blödmann*, drecksau, dreckskerl*, dummkopf*, fick dich, halt die fresse,
+        halt die klappe, halts maul, hurensohn*, ich hasse dich, mistkerl*, miststück*, scheiß*,
+        schlampe, schwachkopf*, trottel, verpiss dich, vollidiot*, vollpfosten, wichser*""",
+    "es": """
+        cabrón*, cállate, estúpid*, gilipollas, malparid*, mierda, muérete, pendej*, puta, putas,
+        que te jodan, te odio""",
+    "fr": """
+        abruti, abrutie, abrutis, connard*, connasse*, enculé*, enfoiré*, fils de pute, je te hais,
+        merde, putain, salaud*, salopard*, salope, salopes, ta gueule, tais-toi,
+        va te faire foutre""",
+}
 
 # Words that are often insults, but have everyday uses too.
-_POSSIBLE_ABUSE = """
-    clown, clowns, coward*, crap, crappy, creep, creeps, damn, degenerate*, disgusting, dumb, filth,
-    filthy, fool, fools, freak, freaks, garbage, ignorant, incompetent, jerk, jerks, liar, liars,
-    loser, losers, lunatic*, pathetic, scum, trash, ugly, useless, vermin, vile, worthless"""
-
-ABUSIVE_TERMS = {
-    term.strip(): weight
-    for terms, weight in ((_PLAIN_ABUSE, 1.0), (_POSSIBLE_ABUSE, 0.4))
-    for term in terms.split(",")
+_POSSIBLE_ABUSE = {
+    "en": """
+        clown, clowns, coward*, crap, crappy, creep, creeps, damn, degenerate*, disgusting, dumb,
+        filth, filthy, fool, fools, freak, freaks, garbage, ignorant, incompetent, jerk, jerks,
+        liar, liars, loser, losers, lunatic*, pathetic, scum, trash, ugly, useless, vermin, vile,
+        worthless""",
+    "de": """
+        abschaum, bescheuert*, blöd, dämlich*, depp, dumm, ekelhaft*, erbärmlich*, feigling*,
+        lügner*, nutzlos*, versager*, widerlich*""",
+    "es": "asqueros*, cobarde*, escoria, inútil, mentiros*, patétic*, payaso*, perdedor*, tonto",
+    "fr": "débile, dégueulasse*, menteur*, minable*, ordure, pathétique*, raclure*, vermine",
 }
+
+
+def abusive_terms(*languages: str) -> dict[str, float]:
+    """The weighted terms of these languages, of `en`, `de`, `es` and `fr`."""
+    return {
+        term.strip(): weight
+        for terms, weight in ((_PLAIN_ABUSE, 1.0), (_POSSIBLE_ABUSE, 0.4))
+        for language in languages
+        for term in terms[language].split(",")
+    }
+
+
+ABUSIVE_TERMS = abusive_terms(*_PLAIN_ABUSE)

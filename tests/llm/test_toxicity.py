@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quotelake.llm.abusive_terms import ABUSIVE_TERMS
+from quotelake.llm.abusive_terms import ABUSIVE_TERMS, abusive_terms
 from quotelake.llm.folding import folded_words
 from quotelake.llm.toxicity import Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpus import (
@@ -125,6 +125,14 @@ def test_the_starter_lexicon_works_without_labels(spark):
     assert sorted(by_id(drop_toxic(docs, lexicon))) == [1, 2]
 
 
+def test_the_starter_lexicon_covers_each_of_its_languages(spark):
+    abusive = ["Ihr DUMMKÖPFE!", "¡Cállate, 3stúpido!", "Tais-toi, c0nnard."]
+    harmless = ["Die Pute war schlampig gewürzt.", "Café con reputación.", "Une salopette bleue."]
+    docs = documents(spark, enumerate(abusive + harmless))
+    assert sorted(by_id(drop_toxic(docs, Lexicon(ABUSIVE_TERMS)))) == [3, 4, 5]
+    assert sorted(by_id(drop_toxic(docs, Lexicon(abusive_terms("de"))))) == [1, 2, 3, 4, 5]
+
+
 def test_labels_overrule_known_terms_but_keep_those_that_they_do_not_meet(spark):
     clean, toxic = "the clown said shut up at the trash can", "grux"
     rows = [(n, f"{prose(n, 40, vocabulary=50)} {clean if n % 8 else toxic}") for n in range(160)]
