@@ -72,7 +72,7 @@ def mix_sources(
     one at most. `tokens` defaults to `word_count()`.
 
     A null `source` is a source like any other. Documents without tokens are left out. Rows with
-    the same id and text, null included, are drawn together.
+    the same id and text, null included, are drawn together, like one document.
     """
     tokens = word_count() if tokens is None else tokens
     draw = F.xxhash64(F.lit(mixture.seed), "doc_id", "text")
@@ -88,8 +88,7 @@ def mix_sources(
         visits = settle(_with_last_draw(visits, sizes))
 
     visit = unused_name(docs, "visit")
-    row_bytes = 96 + F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
-    plan = broadcast_if_small(visits, row_bytes).select(F.struct("*").alias(visit))
+    plan = broadcast_if_small(visits, _visit_bytes()).select(F.struct("*").alias(visit))
     planned = F.col(visit)
     drawn = F.col("source").eqNullSafe(planned["source"]) & (block == planned["block"])
     return (
@@ -149,12 +148,21 @@ def _visits(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     )
 
 
+def _visit_bytes() -> Column:
+    return 96 + F.coalesce(F.octet_length(F.col("source").cast("string")), F.lit(0))
+
+
 def _with_last_draw(visits: DataFrame, sizes: DataFrame) -> DataFrame:
-    """A source's last visit takes its block's documents in order of draw while they fit."""
-    last_visits = broadcast_if_small(visits.where("NOT is_whole"), 256)
+    """A source's last visit takes its block's documents in order of draw while they fit.
+
+    Repeated rows share a draw. They are summed first, so the window gets one row for them all.
+    """
+    last_visits = broadcast_if_small(visits.where("NOT is_whole"), _visit_bytes())
     in_block = Window.partitionBy("source", "block").orderBy("draw")
     cut_short = (
         join_on_equal(sizes, last_visits, ["source", "block"], "inner")
+        .groupBy(*visits.columns, "draw")
+        .agg(F.sum("tokens").alias("tokens"))
         .withColumn("taken", F.sum("tokens").over(in_block))
         .where("taken <= room")
         .groupBy(*visits.columns)

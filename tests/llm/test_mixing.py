@@ -85,6 +85,13 @@ def test_the_natural_mix_keeps_every_row_that_has_tokens(spark):
     assert records(mix_sources(documents(spark, []))) == []
 
 
+def test_repeated_rows_are_drawn_together_and_all_count_against_the_quota(spark):
+    rows = [(number, "two words", None, "s") for number in range(10)] * 50
+    mixture = Mixture(max_epochs=1, budget_share=0.45, blocks_per_source=1)
+    uses = Counter(row["doc_id"] for row in records(mix_sources(documents(spark, rows), mixture)))
+    assert list(uses.values()) == [50] * 4
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="max_epochs"):
         Mixture(max_epochs=1, budget_share=2)
