@@ -4,7 +4,7 @@ import logging
 import secrets
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotelake.folders import Folder
@@ -31,6 +31,11 @@ _NO_SIDE_FILES = {
 logger = logging.getLogger(__name__)
 
 
+def partition_name(value: Column) -> Column:
+    """The text that stands for a date or a number in its folder's name."""
+    return F.coalesce(value.cast("string"), F.lit(NULL_PARTITION))
+
+
 def write_partitioned(
     rows: DataFrame,
     location: str,
@@ -42,6 +47,7 @@ def write_partitioned(
     file_format: str = "parquet",
     options: Mapping[str, str] | None = None,
     replace: bool = False,
+    filled: Observation | None = None,
 ) -> None:
     """Append `rows` in `key=value` folders, or with `replace` renew the folders that they fill.
 
@@ -49,6 +55,9 @@ def write_partitioned(
     over as many as it needs. With `by_range`, at the cost of a sampling pass, such a folder's files
     hold separate ranges of `sort_by`, so that a reader can skip whole files. With `file_number`,
     a column that is not stored, a folder gets at most one file per value.
+
+    `filled` learns from the write itself which `folders` got rows, each as a list of partition
+    names. Use it only for layouts with few folders, such as one per day.
     """
     if not location:
         raise ValueError("an output location is required")
@@ -61,6 +70,12 @@ def write_partitioned(
         spread = rows.repartition(*partition_by, file_number).drop(file_number)
     else:
         spread = rows.hint("rebalance", *partition_by)
+    if filled is not None:
+        folders = F.transform(
+            F.collect_set(F.struct(*partition_by)),
+            lambda folder: F.array(*(partition_name(folder[level]) for level in partition_by)),
+        )
+        spread = spread.observe(filled, folders.alias("folders"))
     laid_out = spread.sortWithinPartitions(*partition_by, *sort_by)
     with session_settings(rows.sparkSession, _WRITE_SETTINGS):
         (

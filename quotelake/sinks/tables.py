@@ -4,7 +4,7 @@ import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NullType, StructField, StructType
 
@@ -13,9 +13,14 @@ from quotelake.functions.times import utc_date
 from quotelake.operators.joins import join_on_equal, not_yet_stored
 from quotelake.schemas import UTC_DAY
 from quotelake.session import cached, materialized, session_settings, shuffle_partitions
-from quotelake.sinks.partitioned import NULL_PARTITION, write_partitioned
+from quotelake.sinks.partitioned import NULL_PARTITION, partition_name, write_partitioned
 from quotelake.sinks.staging import finish_interrupted, staged_change
 
+# A write leaves a numbered mark in this folder when it begins, and puts that number in this table
+# property once the catalog has its partitions.
+_WRITE_MARKS = ".writes"
+_LAST_REGISTERED = "quotelake.lastRegisteredWrite"
+
 logger = logging.getLogger(__name__)
 
 
@@ -24,8 +29,14 @@ def id_bucket(key: str = "id", buckets: int = 8) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _as_partition(column: Column) -> Column:
-    return F.coalesce(column.cast("string"), F.lit(NULL_PARTITION))
+def _partition_clause(levels: Sequence[str], folder: Sequence[str]) -> str:
+    values = ("NULL" if name == NULL_PARTITION else f"'{name}'" for name in folder)
+    return f"PARTITION ({', '.join(map('{} = {}'.format, levels, values))})"
+
+
+def _partition_names(rows: DataFrame, value: Column) -> set[str]:
+    distinct = rows.select(value.alias("value")).distinct()
+    return {name for (name,) in distinct.select(partition_name(F.col("value"))).collect()}
 
 
 def _among(column: Column, partitions: Collection[str]) -> Column:
@@ -44,6 +55,9 @@ class Table:
 
     With `timed_by`, a new table has a second folder level, UTC_DAY, for the day of that timestamp.
     `read` does not show it, but views and `on_days_of` prune by it.
+
+    A write registers only the partitions that it filled. All folders are searched only if the
+    catalog has missed a write, because that crashed or went through another catalog.
     """
 
     spark: SparkSession
@@ -62,6 +76,8 @@ class Table:
         """The table as it is now, including what other sessions wrote."""
         if not self.spark.catalog.tableExists(self.name) and self._folder().has_data():
             self._create(StructType())
+        elif self._has_missed_writes():
+            self._discover_partitions()
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).drop(UTC_DAY)
 
@@ -71,8 +87,7 @@ class Table:
         Creates it, adds the columns it lacks and completes what a crashed writer left undone. A
         job that derives new rows from stored ones must read through this, not through `read`.
         """
-        if self._make_room_for(schema):
-            self._register_partitions()
+        self._make_room_for(schema)
         return self.read()
 
     def partitions(self) -> set[str]:
@@ -83,7 +98,7 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that `rows` belong to. There are at most as many as days or buckets."""
-        return {name for (name,) in self._folders_of(rows, [self.partition_by])}
+        return _partition_names(rows, F.col(self.partition_by))
 
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that prunes the table to `partitions`."""
@@ -92,7 +107,7 @@ class Table:
     def on_days_of(self, rows: DataFrame) -> Column:
         """A filter that prunes the table to the UTC days of the timestamps of `rows`."""
         day = utc_date(self.timed_by or "ingestion_timestamp")
-        days = {name for (name,) in self._folders_of(rows.select(day.alias(UTC_DAY)), [UTC_DAY])}
+        days = _partition_names(rows, day)
         self._make_room_for(rows.schema)
         return _among(F.col(UTC_DAY) if UTC_DAY in self._levels() else day, days)
 
@@ -161,29 +176,22 @@ class Table:
         has_days = self.timed_by and UTC_DAY in self.spark.table(self.name).columns
         return [self.partition_by, UTC_DAY] if has_days else [self.partition_by]
 
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
-        has_days = UTC_DAY in self._levels()
-        return rows.withColumn(UTC_DAY, utc_date(self.timed_by)) if has_days else rows
-
-    @staticmethod
-    def _folders_of(rows: DataFrame, levels: Sequence[str]) -> set[tuple[str, ...]]:
-        names = (_as_partition(F.col(level)) for level in levels)
-        return set(map(tuple, rows.select(*levels).distinct().select(*names).collect()))
-
-    def _make_room_for(self, schema: StructType) -> bool:
-        """All of `prepare` that a plain write needs. Tells whether the catalog had the table."""
-        existed = self.spark.catalog.tableExists(self.name)
-        if existed:
+    def _make_room_for(self, schema: StructType) -> None:
+        """All of `prepare` that a plain write needs."""
+        if self.spark.catalog.tableExists(self.name):
             self._check_location()
         else:
             self._create(schema)
+        # Only a writer can count missed writes as registered; beside a reader, one may be running.
+        if self._has_missed_writes():
+            self._discover_partitions()
+            self._set_last_registered(max(map(int, self._write_marks().names())))
         known = {name.lower() for name in self.spark.table(self.name).columns}
         added = StructType([field for field in schema if field.name.lower() not in known])
         if added.fields:
             logger.info("adding columns %s to %s", added.names, self.name)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
         finish_interrupted(self._folder(), self._apply)
-        return existed
 
     def _check_location(self) -> None:
         """Refuse to write files that the catalog's table of this name would never show."""
@@ -210,32 +218,54 @@ class Table:
             f" PARTITIONED BY ({levels}) LOCATION '{location}'"
         )
         if adopting:
-            self._register_partitions()
+            self._discover_partitions()
+
+    def _write_marks(self) -> Folder:
+        return self._folder().child(_WRITE_MARKS)
+
+    def _last_registered(self) -> int:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
+        return int(properties.get(_LAST_REGISTERED, 0))
+
+    def _set_last_registered(self, write: int) -> None:
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_LAST_REGISTERED} = {write})")
+
+    def _has_missed_writes(self) -> bool:
+        return self._write_marks().child(str(self._last_registered() + 1)).exists()
 
-    def _register_partitions(self) -> None:
+    def _discover_partitions(self) -> None:
         with session_settings(self.spark, {"spark.sql.hive.gatherFastStats": "false"}):
             self.spark.catalog.recoverPartitions(self.name)
 
-    def _write(self, rows: DataFrame, replace: bool) -> None:
+    def _write(self, rows: DataFrame, replace: bool) -> set[tuple[str, ...]]:
+        """Write `rows`, and register and return the folders that they filled."""
         stored_types = dict(self.spark.table(self.name).dtypes)
         changed = [name for name, kind in rows.dtypes if stored_types.get(name, kind) != kind]
         if changed:
             raise ValueError(f"{self.name} stores other types in these columns: {changed}")
+        levels, write, filled = self._levels(), self._last_registered() + 1, Observation()
+        self._write_marks().mark(str(write))
         write_partitioned(
-            self._with_folders(rows),
+            rows.withColumn(UTC_DAY, utc_date(self.timed_by)) if UTC_DAY in levels else rows,
             self.location,
-            self._levels(),
+            levels,
             sort_by=self.cluster_by,
             by_range=self.by_range,
             replace=replace,
+            filled=filled,
         )
-        self._register_partitions()
+        folders = set(map(tuple, filled.get["folders"]))
+        if folders:
+            clauses = " ".join(_partition_clause(levels, folder) for folder in sorted(folders))
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        self._set_last_registered(write)
+        return folders
 
     def _apply(self, staged: Folder) -> None:
         """Copy staged rows into the table. A dynamic overwrite skips partitions that get none."""
         rows = self.spark.read.parquet(f"{staged.location}/rows")
         listed = self.spark.read.text(f"{staged.location}/partitions").collect()
-        self._write(rows, replace=True)
+        filled = self._write(rows, replace=True)
         levels = self._levels()
         folders = {(row.value,) for row in listed}
         if UTC_DAY in levels:
@@ -246,9 +276,6 @@ class Table:
                 if day.startswith(UTC_DAY)
             }
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[len(levels) :])
-        for emptied in folders - self._folders_of(self._with_folders(rows), levels):
-            values = ("NULL" if name == NULL_PARTITION else f"'{name}'" for name in emptied)
-            folder = ", ".join(map("{} = {}".format, levels, values))
-            self.spark.sql(
-                f"INSERT OVERWRITE {self.name} PARTITION ({folder}) SELECT {nulls} WHERE false"
-            )
+        for emptied in folders - filled:
+            clause = _partition_clause(levels, emptied)
+            self.spark.sql(f"INSERT OVERWRITE {self.name} {clause} SELECT {nulls} WHERE false")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotelake.sinks import tables
+from quotelake.sinks.partitioned import write_partitioned
 from quotelake.sinks.tables import Table
 from tests.support import data_files, history, local_path, snapshot, values
 
@@ -70,6 +71,36 @@ def test_a_new_catalog_adopts_the_files_with_all_their_columns(spark, lake, tabl
     assert prices(writer) == [1.0, 1.0, 2.0, 3.0, 4.0, 4.0, 5.0]
 
 
+def test_writes_register_their_own_partitions_without_searching_all(spark, table, monkeypatch):
+    monkeypatch.setattr(spark.catalog, "recoverPartitions", pytest.fail)
+    table.append(history(spark, []))
+    table.append(history(spark, [snapshot("e", "2026-01-05", price_usd=6.0)]))
+    table.append_missing(history(spark, [snapshot("f", "2026-01-06", price_usd=7.0)]), ["id"])
+    table.replace_rows(history(spark, [snapshot("c", "2026-01-07", price_usd=8.0)]), ["id"])
+    assert prices(table) == [1.0, 2.0, 3.0, 5.0, 6.0, 7.0, 8.0]
+
+
+def test_partitions_written_through_another_catalog_are_found(spark, lake, table):
+    rows = history(spark, [snapshot("e", "2026-01-05", price_usd=6.0)])
+    replace(table, name=lake.name("other")).append(rows)
+    assert prices(table) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+    table.append_missing(rows, ["id"])
+    assert prices(table) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
+def test_a_replay_sees_the_partition_that_a_crash_left_unregistered(spark, table, monkeypatch):
+    def write_and_die(*args, **kwargs):
+        write_partitioned(*args, **kwargs)
+        raise OSError("killed")
+
+    rows = history(spark, [snapshot("e", "2026-01-05", price_usd=6.0)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+        patch.setattr(tables, "write_partitioned", write_and_die)
+        table.append_missing(rows, ["id"])
+    table.append_missing(rows, ["id"])
+    assert prices(table) == [1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
 def test_a_table_of_undated_rows_can_be_adopted(spark, lake):
     lake.history.append(history(spark, ROWS[4:]))
     adopted = replace(lake.history, name=lake.name("adopted"))
