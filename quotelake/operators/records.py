@@ -49,6 +49,13 @@ def with_records(rows: DataFrame, text: Column, reason: Column) -> DataFrame:
     return parsed.withColumn("reason", F.when(F.isnull("records"), reason))
 
 
+def parsed_files(raw_files: DataFrame) -> DataFrame:
+    """Raw files as lineage, path and save time, `with_records` in place of their text."""
+    documents = file_documents(raw_files, "file_path", "modified_at")
+    reason = envelope.unreadable_reason("document")
+    return with_records(documents, F.col("document"), reason).drop("document")
+
+
 def record_maps(documents: DataFrame) -> DataFrame:
     """Like `unnest`, with each `record` as a map from all its keys to their exact text."""
     if "records" in documents.columns:

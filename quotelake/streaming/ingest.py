@@ -5,11 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotelake.folders import Folder
+from quotelake.functions.envelope import answered_body, reject_reason
 from quotelake.functions.text import base_name
 from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
 from quotelake.operators.joins import not_yet_stored, salted_join
-from quotelake.operators.records import file_documents, response_documents, typed_records
+from quotelake.operators.records import (
+    parsed_files,
+    response_documents,
+    typed_records,
+    with_records,
+)
 from quotelake.operators.snapshots import (
     FINGERPRINT,
     with_fingerprint,
@@ -17,10 +23,10 @@ from quotelake.operators.snapshots import (
     without_nan,
 )
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
-from quotelake.schemas import RAW_PATH, RECORD_NO, RESPONSE_ID
+from quotelake.schemas import LINEAGE_COLUMNS, RAW_PATH, RECORD_NO, RESPONSE_ID
 from quotelake.session import cached, materialized
 from quotelake.sinks.tables import Table, id_bucket
-from quotelake.sources.service import each_response_once, triaged
+from quotelake.sources.service import each_response_once
 from quotelake.streaming.runner import start
 
 _NAME_BUCKETS = 32
@@ -39,18 +45,20 @@ def load_raw_file_batch(raw_files: DataFrame, lake: Lake, batch_id: int) -> None
     """One micro-batch of `ingest_raw_files`."""
 
     def rows_of(files: DataFrame) -> DataFrame:
-        records = typed_records(file_documents(files, "file_path"))
+        records = typed_records(files.select(*LINEAGE_COLUMNS, "file_path", "records"))
         identity = {"file_path": RAW_PATH, "record_no": RECORD_NO}
         return with_ingestion_metadata(records).withColumnsRenamed(identity)
 
-    ledger = _update_name_ledger(lake.history.prepare(rows_of(raw_files).schema), lake)
+    history = lake.history.prepare(rows_of(parsed_files(raw_files)).schema)
+    ledger = _update_name_ledger(history, lake)
     named = raw_files.withColumn("source_file", base_name("file_path"))
     names = named.select("source_file", _name_bucket()).distinct()
     by_other_jobs = ledger.read().where(ledger.within(ledger.partitions_of(names)))
     with materialized(not_yet_stored(names, by_other_jobs, ["source_file"])) as new_names:
         new_files = salted_join(named, new_names, ["source_file"], "left_semi", "file_path")
-        quarantine_raw_files(new_files, lake)
-        lake.history.append_missing(rows_of(new_files), [RAW_PATH, RECORD_NO])
+        with cached(parsed_files(new_files)) as files:
+            quarantine_raw_files(files, lake)
+            lake.history.append_missing(rows_of(files), [RAW_PATH, RECORD_NO])
 
 
 def _name_bucket() -> Column:
@@ -85,11 +93,13 @@ def ingest_responses(responses: DataFrame, lake: Lake, every: str | None = None)
 
 def load_response_batch(batch: DataFrame, lake: Lake, batch_id: int) -> None:
     """One micro-batch of `ingest_responses`."""
-    with cached(triaged(each_response_once(batch))) as responses:
+    answers = each_response_once(batch)
+    with cached(with_records(answers, answered_body(), reject_reason())) as parsed:
+        responses = parsed.drop("records")
         dated = responses.drop("reason").withColumn("received_on", utc_date("fetched_at"))
         response_log(lake).append_missing(dated, ["response_id"])
         quarantine_responses(responses, lake)
-        records = typed_records(response_documents(responses, "response_id"))
+        records = typed_records(response_documents(parsed, "response_id", "records"))
         rows = records.withColumnsRenamed({"response_id": RESPONSE_ID, "record_no": RECORD_NO})
         lake.history.append_missing(with_ingestion_metadata(rows), [RESPONSE_ID, RECORD_NO])
 
