@@ -26,11 +26,13 @@ def salted_join(
 ) -> DataFrame:
     """Join wide `rows` with a narrow `lookup` so that even a single key spreads over many tasks.
 
-    The rows are salted by the hash of `spread_by`, and the lookup is repeated for each salt.
+    The rows are salted by the hash of `spread_by`. A key's lookup is repeated only for the salts
+    that its rows have, so a key with one row costs one. The keys of `rows` are read twice.
     """
     salts = min(shuffle_partitions(rows.sparkSession), MAX_SALTS)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # Spark underrates a compressed or exploded lookup, and would broadcast even a large one.
+    repeated = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
