@@ -8,7 +8,8 @@ import pytest
 from quotelake.plans import bulk
 from quotelake.sources.runs import BULK, RunSettings
 from quotelake.sources.service import RecordedService
-from tests.support import PAGES_SCHEMA, at, envelope, frame
+from quotelake.streaming.ingest import load_raw_file_batch
+from tests.support import FILES_SCHEMA, PAGES_SCHEMA, at, envelope, frame
 
 DAY = at("2026-04-01")
 PAGED = RunSettings(1, BULK, DAY)
@@ -42,3 +43,10 @@ def test_archiving_looks_up_an_attempt_of_one_page_once(spark, lake, lookup_size
     pages = frame(spark, [ANSWER], PAGES_SCHEMA)
     bulk.archive_attempts(pages, bulk.check_attempts(pages, PAGED.as_runs(spark)), lake.run_archive)
     assert lookup_sizes == {1}
+
+
+def test_a_new_file_name_is_looked_up_once(spark, lake, lookup_sizes):
+    file = {"file_path": "raw/a.json", "file_text": ANSWER["body"], "modified_at": DAY}
+    load_raw_file_batch(frame(spark, [file], FILES_SCHEMA), lake, 0)
+    assert lake.history.read().count() == 1
+    assert lookup_sizes == {1}
