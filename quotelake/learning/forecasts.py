@@ -3,7 +3,7 @@
 Every feature of a day is computed from earlier days only.
 """
 
-from pyspark.ml import Estimator, Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -109,6 +109,7 @@ def _train_and_score(
     )
     training = labelled.where(~is_test).select("label", *features).unionByName(prior)
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    model = Pipeline(stages=[assembler, learner]).fit(training)
-    model.save(model_path)
-    return model.transform(labelled.where(is_test))
+    Pipeline(stages=[assembler, learner]).fit(training).save(model_path)
+    # A fresh model's training summary holds the session, which cannot be sent to tasks once it has
+    # observed a write. The saved model has no summary.
+    return PipelineModel.load(model_path).transform(labelled.where(is_test))

@@ -155,3 +155,11 @@ def test_anomalies_are_scored_by_each_assets_own_habits(spark, lake):
     batch = [snapshot(asset, "2026-03-05", price_usd=2.0) for asset in ("pegged", "unknown")]
     scored = anomalies.score_snapshots(history(spark, batch), profiles)
     assert values(scored, "id", "is_anomaly") == [("pegged", True), ("unknown", False)]
+
+
+def test_direction_is_scored_in_a_session_that_has_written_a_table(spark, lake):
+    rows = [snapshot("a", f"2026-04-{day:02}", price_usd=1.0 + day % 3) for day in range(1, 29)]
+    lake.history.append(history(spark, rows))
+    scored = forecasts.predict_direction(lake.history.read(), lake.path("model"))
+    chances = [chance for (chance,) in values(scored, "up_probability")]
+    assert len(chances) == forecasts.TEST_DAYS and all(0 <= chance <= 1 for chance in chances)
