@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
-from quotelake.schemas import UTC_DAY
-from quotelake.sinks.processed import processed_layer, scan_processed
-from quotelake.sinks.raw import asset_layer, read_asset_archive
+from quotelake.schemas import DATA_FILE, UTC_DAY
+from quotelake.sinks.processed import processed_layer
+from quotelake.sinks.raw import asset_layer
 
 TARGET_FILE_BYTES = 128 << 20
 FOLDER_KEY = ["layer", "asset_id_param", "folder_date"]
@@ -22,31 +22,29 @@ def compact_layers(lake: Lake, before: date, target_bytes: int = TARGET_FILE_BYT
     """
     raw = asset_layer(lake.spark, lake.asset_archive)
     processed = processed_layer(lake.spark, lake.processed)
-    for layer, scan, day in (
-        (raw, read_asset_archive, F.concat_ws("-", "year", "month", "day")),
-        (processed, scan_processed, F.col(UTC_DAY)),
+    for layer, day in (
+        (raw, F.concat_ws("-", "year", "month", "day")),
+        (processed, F.col(UTC_DAY)),
     ):
         layer.recover()
         if layer.has_data():
-            closed = scan(lake.spark, layer.location).where(day.try_cast("date") < before)
-            layer.merge_files(closed, target_bytes)
+            layer.merge_files(day.try_cast("date") < before, target_bytes)
 
 
 def layer_inventory(lake: Lake) -> DataFrame:
     """The rows, time span and data files of each layer, asset and day."""
-    file_name = F.col("_metadata.file_name").alias("data_file")
-    rows = read_asset_archive(lake.spark, lake.asset_archive).select(
-        F.lit("raw").alias("layer"), "asset_id_param", "fetched_at", file_name
-    )
-    if processed_layer(lake.spark, lake.processed).has_data():
-        records = scan_processed(lake.spark, lake.processed)
+    raw = asset_layer(lake.spark, lake.asset_archive)
+    processed = processed_layer(lake.spark, lake.processed)
+    rows = raw.scan().select(F.lit("raw").alias("layer"), "asset_id_param", "fetched_at", DATA_FILE)
+    if processed.has_data():
+        records = processed.scan()
         rows = rows.union(
-            records.select(F.lit("processed"), "asset_id_param", "ingestion_timestamp", file_name)
+            records.select(F.lit("processed"), "asset_id_param", "ingestion_timestamp", DATA_FILE)
         )
     dated = rows.withColumn("folder_date", utc_date("fetched_at"))
     return dated.groupBy(*FOLDER_KEY).agg(
         F.count("*").alias("stored_rows"),
         F.min("fetched_at").alias("first_at"),
         F.max("fetched_at").alias("last_at"),
-        F.count_distinct("data_file").alias("files"),
+        F.count_distinct(DATA_FILE).alias("files"),
     )
