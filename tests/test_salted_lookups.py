@@ -6,10 +6,10 @@ All answers are made up.
 import pytest
 
 from quotelake.plans import bulk
-from quotelake.sources.runs import BULK, RunSettings
+from quotelake.sources.runs import BULK, PER_ASSET, RunSettings
 from quotelake.sources.service import RecordedService
 from quotelake.streaming.ingest import load_raw_file_batch
-from tests.support import FILES_SCHEMA, PAGES_SCHEMA, at, envelope, frame
+from tests.support import FILES_SCHEMA, PAGES_SCHEMA, RESPONSES_SCHEMA, at, envelope, frame
 
 DAY = at("2026-04-01")
 PAGED = RunSettings(1, BULK, DAY)
@@ -50,3 +50,10 @@ def test_a_new_file_name_is_looked_up_once(spark, lake, lookup_sizes):
     load_raw_file_batch(frame(spark, [file], FILES_SCHEMA), lake, 0)
     assert lake.history.read().count() == 1
     assert lookup_sizes == {1}
+
+
+def test_only_answered_watch_list_entries_are_salted(spark, lookup_sizes):
+    run = RunSettings(1, PER_ASSET, DAY, "a,b,c", base_url="https://api.example", has_api_key=True)
+    service = RecordedService(frame(spark, [ANSWER], RESPONSES_SCHEMA))
+    assert service.fetch_assets(run.as_runs(spark)).count() == 1
+    assert lookup_sizes == {1}
