@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from quotelake import mounted
 from quotelake.folders import Folder
+from quotelake.schemas import BULK_SCHEMA
 from quotelake.sinks import raw
+from quotelake.sinks.refined import write_refined
 from quotelake.sources.service import triaged
 from tests.support import RESPONSES_SCHEMA, at, data_files, envelope, frame, local_path, values
 
@@ -81,3 +83,19 @@ def test_a_failed_write_leaves_no_file(spark, lake):
     with pytest.raises(PythonException, match="killed"):
         mounted.add_files(rows, Folder(spark, lake.processed), "parquet", write_and_die)
     assert not data_files(lake.root) and not list(local_path(lake.processed).iterdir())
+
+
+def test_tasks_write_the_same_refined_bytes_as_spark(spark, lake, monkeypatch):
+    def written(location):
+        write_refined(rows, location, ["run_id"])
+        (file,) = data_files(f"{location}/run_id=1")
+        return file.read_bytes()
+
+    texts = (NAME, '""', "\r", "\n", " a ", "#", "", None)
+    given = [{"id": text, "source": text, "priceusd": 0.1} for text in texts]
+    rows = frame(spark, given, BULK_SCHEMA).coalesce(1).withColumn("run_id", F.lit(1))
+    with monkeypatch.context() as patch:
+        patch.delattr("pyspark.sql.DataFrameWriter.save")
+        by_tasks = written(lake.refined)
+    as_in_another_store(monkeypatch)
+    assert by_tasks == written(lake.path("other"))
