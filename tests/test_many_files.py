@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from quotelake import mounted
 from quotelake.folders import Folder
+from quotelake.operators.records import response_documents
+from quotelake.plans import transform
+from quotelake.plans.layers import compact_layers, layer_inventory
 from quotelake.schemas import BULK_SCHEMA
 from quotelake.sinks import raw
 from quotelake.sinks.refined import write_refined
@@ -99,3 +102,17 @@ def test_tasks_write_the_same_refined_bytes_as_spark(spark, lake, monkeypatch):
         by_tasks = written(lake.refined)
     as_in_another_store(monkeypatch)
     assert by_tasks == written(lake.path("other"))
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_files_are_merged_in_any_store(spark, lake, listed_by_driver, monkeypatch, is_mounted):
+    if not is_mounted:
+        as_in_another_store(monkeypatch)
+    for load in (answers(spark), answers(spark, 10)):
+        raw.archive_by_asset(triaged(load), lake.asset_archive)
+        transform.process_documents(response_documents(load), lake)
+    compact_layers(lake, date(2026, 4, 2))
+    assert values(layer_inventory(lake), "folder_date", "stored_rows", "files") == [
+        (date(2026, 4, day), 2, day) for day in (1, 2) for _ in ASSETS * 2
+    ]
+    assert bool(listed_by_driver) != is_mounted
