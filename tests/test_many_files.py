@@ -12,14 +12,27 @@ from pyspark.sql import functions as F
 
 from quotelake import mounted
 from quotelake.folders import Folder
+from quotelake.lake import Lake, Layout
 from quotelake.operators.records import response_documents
 from quotelake.plans import transform
+from quotelake.plans.bulk import run_bulk
 from quotelake.plans.layers import compact_layers, layer_inventory
+from quotelake.plans.per_asset import load_responses
 from quotelake.schemas import BULK_SCHEMA
 from quotelake.sinks import raw
 from quotelake.sinks.refined import write_refined
-from quotelake.sources.service import triaged
-from tests.support import RESPONSES_SCHEMA, at, data_files, envelope, frame, local_path, values
+from quotelake.sources.runs import BULK, RunSettings
+from quotelake.sources.service import RecordedService, triaged
+from tests.support import (
+    PAGES_SCHEMA,
+    RESPONSES_SCHEMA,
+    at,
+    data_files,
+    envelope,
+    frame,
+    local_path,
+    values,
+)
 
 ASSETS = ("007", "A/b ç", "c")
 NAME = '#"é🚀",\r\n\\ \0 '
@@ -116,3 +129,12 @@ def test_files_are_merged_in_any_store(spark, lake, listed_by_driver, monkeypatc
         (date(2026, 4, day), 2, day) for day in (1, 2) for _ in ASSETS * 2
     ]
     assert bool(listed_by_driver) != is_mounted
+
+
+def test_both_paths_load_one_table_without_listing_the_assets(spark, listed_by_driver):
+    lake = Lake.scratch(spark, Layout(history_table="quotes", bulk_table="quotes"))
+    load_responses(answers(spark), lake)
+    service = RecordedService(answers(spark, schema=PAGES_SCHEMA))
+    run_bulk(RunSettings(1, BULK, at("2026-04-01")), service, lake)
+    assert values(lake.history.read(), "name") == [(NAME,)] * 12
+    assert not listed_by_driver
