@@ -1,8 +1,13 @@
 """Folders of whole documents, such as indented JSON or CSV exports, with one row per file."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake import mounted
+from quotelake.folders import Folder
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # By default a stream ignores files that are a week older than the newest one it has seen.
@@ -10,8 +15,20 @@ NO_FILE_TOO_OLD = {"maxFileAge": "36500d"}
 
 
 def read_text_files(spark: SparkSession, location: str, pattern: str = "*") -> DataFrame:
-    """`file_path`, `file_text` and `modified_at` of the UTF-8 files anywhere below `location`."""
-    return _as_text(spark.read.format("binaryFile").options(**_search(pattern)).load(location))
+    """`file_path`, `file_text` and `modified_at` of the UTF-8 files anywhere below `location`.
+
+    On a mounted disk, and with a `pattern` such as `*.json`, the tasks find the files themselves,
+    so the driver never holds their names. Files without a single byte are skipped.
+    """
+    root, ending = Folder(spark, location), re.fullmatch(r"\*([\w.]*)", pattern)
+    if not (ending and root.mounted_path and root.exists()):
+        return _as_text(spark.read.format("binaryFile").options(**_search(pattern)).load(location))
+    listed = mounted.list_files(spark, root.mounted_path)
+    wanted = listed.where(F.col("file_path").endswith(ending[1]) & (F.col("file_bytes") > 0))
+    files = mounted.read_files(wanted, mounted.read_whole, mounted.CONTENT).selectExpr(
+        "concat('file:', file_path) AS path", "modified_at AS modificationTime", "row.content"
+    )
+    return _as_text(files)
 
 
 def stream_text_files(

@@ -21,6 +21,7 @@ from quotelake.plans.per_asset import load_responses
 from quotelake.schemas import BULK_SCHEMA
 from quotelake.sinks import raw
 from quotelake.sinks.refined import write_refined
+from quotelake.sources.files import read_text_files
 from quotelake.sources.runs import BULK, RunSettings
 from quotelake.sources.service import RecordedService, triaged
 from tests.support import (
@@ -138,3 +139,16 @@ def test_both_paths_load_one_table_without_listing_the_assets(spark, listed_by_d
     run_bulk(RunSettings(1, BULK, at("2026-04-01")), service, lake)
     assert values(lake.history.read(), "name") == [(NAME,)] * 12
     assert not listed_by_driver
+
+
+def test_tasks_find_the_same_documents_as_spark(spark, tmp_path, listed_by_driver, monkeypatch):
+    names = ("a.json", "asset=b/c/d é%20.json", "e.csv", "_f.json", ".g/h.json", "_i=j/k.json")
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        # The last byte is invalid UTF-8 on purpose.
+        (tmp_path / name).write_bytes(NAME.encode() + b"\xff")
+    (tmp_path / "empty.json").touch()
+    by_tasks = values(read_text_files(spark, str(tmp_path), "*.json"))
+    assert by_tasks and not listed_by_driver
+    as_in_another_store(monkeypatch)
+    assert by_tasks == values(read_text_files(spark, str(tmp_path), "*.json"))
