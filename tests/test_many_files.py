@@ -152,3 +152,16 @@ def test_tasks_find_the_same_documents_as_spark(spark, tmp_path, listed_by_drive
     assert by_tasks and not listed_by_driver
     as_in_another_store(monkeypatch)
     assert by_tasks == values(read_text_files(spark, str(tmp_path), "*.json"))
+
+
+def raw_files(spark):
+    path = "format_string('raw/%d/2026/04/01/quotes.json', response_id) AS file_path"
+    return answers(spark).selectExpr(path, "body AS file_text", "fetched_at AS modified_at")
+
+
+def test_processed_files_are_the_same_to_tasks_and_to_spark(spark, lake, listed_by_driver):
+    rows = transform.transform_raw_layer(raw_files(spark), lake)
+    assert values(rows, "name") == [(NAME,)] * 6
+    assert not listed_by_driver
+    by_spark = spark.read.parquet(lake.processed).select(*rows.columns)
+    assert by_spark.dtypes == rows.dtypes and values(by_spark) == values(rows)
