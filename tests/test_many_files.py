@@ -17,6 +17,7 @@ from quotelake.operators.records import response_documents
 from quotelake.plans import transform
 from quotelake.plans.bulk import run_bulk
 from quotelake.plans.layers import compact_layers, layer_inventory
+from quotelake.plans.maintenance import replay_archive
 from quotelake.plans.per_asset import load_responses
 from quotelake.schemas import BULK_SCHEMA
 from quotelake.sinks import raw
@@ -165,3 +166,10 @@ def test_processed_files_are_the_same_to_tasks_and_to_spark(spark, lake, listed_
     assert not listed_by_driver
     by_spark = spark.read.parquet(lake.processed).select(*rows.columns)
     assert by_spark.dtypes == rows.dtypes and values(by_spark) == values(rows)
+
+
+def test_history_is_rebuilt_without_listing_the_archive(spark, lake, listed_by_driver):
+    raw.archive_by_asset(triaged(answers(spark)), lake.asset_archive)
+    replay_archive(raw.read_asset_archive(spark, lake.asset_archive), lake)
+    assert values(lake.history.read(), "id") == sorted(zip(ASSETS * 2))
+    assert not listed_by_driver
