@@ -57,3 +57,10 @@ def test_only_answered_watch_list_entries_are_salted(spark, lookup_sizes):
     service = RecordedService(frame(spark, [ANSWER], RESPONSES_SCHEMA))
     assert service.fetch_assets(run.as_runs(spark)).count() == 1
     assert lookup_sizes == {1}
+
+
+def test_fetching_looks_up_each_attempts_outcome_once(spark, lookup_sizes):
+    service = RecordedService(frame(spark, [ANSWER], PAGES_SCHEMA))
+    (page,) = bulk.fetch_whole_attempts(PAGED.as_runs(spark), service).collect()
+    assert page.succeeded
+    assert lookup_sizes == {1}
