@@ -5,7 +5,8 @@
 2. *Seeds.* Only where an anchor occurs more than once are the words on either side fetched.
 3. *Extension.* Each seed is joined with its anchor's earliest seed and extended both ways, word
    by word. Windows that this does not reach become seeds of their own in a second join, since a
-   document other than the earliest may hold them.
+   document other than the earliest may hold them. Seeds with the same words take part in that
+   join once, in the first document that has them; in later ones they are repeats as a whole.
 4. Matches of `min_words` or more are chained into maximal repeats.
 
 A seed meets one partner, so a passage in n documents costs n rows. A word is in a repeat exactly
@@ -80,12 +81,11 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
                 F.col("earliest.doc_id").alias("source_doc_id"),
                 F.expr("place - left").alias("start"),
                 (F.expr("place + right") + anchor_words).alias("stop"),
-                _unreached_windows(flank).alias("unreached"),
+                _stray(anchor_words, flank).alias("stray"),
             )
         )
-        windows = _with_earliest(extended.select(*_DOCUMENT, F.inline("unreached")), [], stage)
-        windows = windows.select(*_DOCUMENT, "earliest.doc_id", "place", F.col("place") + min_words)
-        matches = extended.drop("unreached").union(windows)
+        strays = extended.where(F.isnotnull("stray")).select(*_DOCUMENT, "stray.*")
+        matches = extended.drop("stray").unionByName(_stray_matches(strays, min_words, stage))
         is_repeat = F.expr("source_doc_id < doc_id") & (F.expr("stop - start") >= min_words)
         return settle(_chained(matches.where(is_repeat)))
 
@@ -146,12 +146,59 @@ def _agreement(side: str, flank: int) -> Column:
     return length
 
 
+def _stray(anchor_words: int, flank: int) -> Column:
+    """A seed that its match does not cover: its span, its `wording` and the windows left over."""
+    before, after = F.size("before"), F.size("after")
+    stray = F.struct(
+        F.xxhash64(before, "before", "anchor", "after").alias("wording"),
+        (F.col("place") - before).alias("start"),
+        (F.col("place") + anchor_words + after).alias("stop"),
+        _unreached_windows(flank).alias("unreached"),
+    )
+    return F.when((F.col("left") < before) | (F.col("right") < after), stray)
+
+
+def _stray_matches(strays: DataFrame, min_words: int, stage: Stage) -> DataFrame:
+    """What earlier documents hold of the strays. The windows of one wording are looked up once."""
+    wordings = stage(
+        strays.groupBy("wording").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.count("*").alias("seeds"),
+            F.first("unreached").alias("unreached"),
+        )
+    )
+    windows = wordings.select("wording", "doc_id", F.inline("unreached"))
+    held = (
+        _with_earliest(windows, [], stage)
+        .where("earliest.doc_id < doc_id")
+        .groupBy("wording")
+        .agg(F.collect_list(F.struct("earliest.doc_id", "offset")).alias("held"))
+    )
+    known = wordings.selectExpr("wording", "doc_id AS first_doc_id", "seeds")
+    known = stage(known.join(held, "wording", "left").where("seeds > 1 OR held IS NOT NULL"))
+
+    def match(source: Column, start: Column, stop: Column) -> Column:
+        return F.struct(source.alias("source_doc_id"), start.alias("start"), stop.alias("stop"))
+
+    def window_match(window: Column) -> Column:
+        start = F.col("start") + window["offset"]
+        return match(window["doc_id"], start, start + min_words)
+
+    source = F.least("first_doc_id", F.array_min("held.doc_id"))
+    whole = F.array(match(source, F.col("start"), F.col("stop")))
+    matches = F.when(F.expr("first_doc_id < doc_id"), whole).otherwise(
+        F.transform("held", window_match)
+    )
+    return lookup(strays, known, ["wording"], "seeds").select(*_DOCUMENT, F.inline(matches))
+
+
 def _unreached_windows(flank: int) -> Column:
-    """A seed's windows that its match does not cover, each as the anchor of a new seed."""
+    """A seed's windows that its match does not cover: each as an anchor, and its `offset`."""
 
     def window(lead: Column) -> Column:
         words = F.slice("before", 1, lead), F.col("anchor"), F.slice("after", 1, flank - lead)
-        return F.struct(F.xxhash64(*words).alias("anchor"), (F.col("place") - lead).alias("place"))
+        offset = F.size("before") - lead
+        return F.struct(F.xxhash64(*words).alias("anchor"), offset.alias("offset"))
 
     def is_unreached(lead: Column) -> Column:
         return (lead > F.col("left")) | (flank - lead > F.col("right"))

@@ -4,6 +4,7 @@ import itertools
 
 import pytest
 
+from quotelake.llm import substrings
 from quotelake.llm.substrings import remove_repeats, repeated_spans
 from tests.llm.corpus import (
     documents,
@@ -70,3 +71,21 @@ def test_cutting_keeps_the_rest_as_it_is_among_odd_rows(spark):
 def test_an_empty_table_and_one_without_words(spark):
     assert records(remove_repeats(documents(spark, []))) == []
     assert values(remove_repeats(documents(spark, [(1, None)])), "text", "n_words") == [(None, 0)]
+
+
+def test_copies_of_an_edited_passage_add_no_windows_to_look_up(spark, monkeypatch):
+    sizes, with_earliest = [], substrings._with_earliest
+
+    def counted(seeds, fields, stage):
+        if not fields:
+            sizes.append(seeds.count())
+        return with_earliest(seeds, fields, stage)
+
+    monkeypatch.setattr(substrings, "_with_earliest", counted)
+    passage = prose("passage", 300)
+    for copies in (1, 70):
+        texts = [passage, *[edited(passage, 1, 8)] * copies]
+        spans = repeated_spans(documents(spark, enumerate(texts)))
+        found = values(spans, "doc_id", "start", "stop", "source_doc_id")
+        assert found == list(all_repeats(texts, 13))
+    assert 0 < sizes[0] == sizes[1]
