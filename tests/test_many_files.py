@@ -177,5 +177,5 @@ def test_history_is_rebuilt_without_listing_the_archive(spark, lake, listed_by_d
 
 def test_the_views_are_refreshed_without_listing_the_processed_layer(spark, lake, listed_by_driver):
     transform.refresh_gold(raw_files(spark), lake)
-    assert values(spark.table(lake.latest_view), "cod_id_crypto") == sorted(zip(ASSETS))
+    assert values(spark.table(lake.latest_view), "cod_id") == sorted(zip(ASSETS))
     assert not listed_by_driver
