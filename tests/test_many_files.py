@@ -20,7 +20,9 @@ from quotelake.plans.layers import compact_layers, layer_inventory
 from quotelake.plans.maintenance import replay_archive
 from quotelake.plans.per_asset import load_responses
 from quotelake.schemas import BULK_SCHEMA
-from quotelake.sinks import raw
+from quotelake.session import session_settings
+from quotelake.sinks import layers, raw
+from quotelake.sinks.processed import read_processed
 from quotelake.sinks.refined import write_refined
 from quotelake.sources.files import read_text_files
 from quotelake.sources.runs import BULK, RunSettings
@@ -179,3 +181,36 @@ def test_the_views_are_refreshed_without_listing_the_processed_layer(spark, lake
     transform.refresh_gold(raw_files(spark), lake)
     assert values(spark.table(lake.latest_view), "cod_id") == sorted(zip(ASSETS))
     assert not listed_by_driver
+
+
+def test_tasks_swap_many_folders_and_finish_after_a_crash(spark, lake, monkeypatch):
+    def content():
+        archived = raw.read_asset_archive(spark, lake.asset_archive)
+        return values(archived), values(read_processed(spark, lake.processed))
+
+    def move_some_and_die(moves, root, move_files=mounted.move_files):
+        move_files(moves.orderBy("source").limit(4), root).collect()
+        raise OSError("killed")
+
+    for load in (answers(spark), answers(spark, 10)):
+        raw.archive_by_asset(triaged(load), lake.asset_archive)
+        transform.process_documents(response_documents(load), lake)
+    before = content()
+    monkeypatch.delattr(layers, "write_partitioned")
+    with session_settings(spark, {"spark.quotelake.maxOverwrittenFolders": "2"}):
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="killed"):
+            patch.setattr(mounted, "move_files", move_some_and_die)
+            compact_layers(lake, date(2026, 4, 2))
+        compact_layers(lake, date(2026, 4, 2))
+        merged = data_files(lake.root)
+        compact_layers(lake, date(2026, 4, 2))
+    assert data_files(lake.root) == merged
+    for location in (lake.asset_archive, lake.processed):
+        kept = (local_path(location) / mounted.SUPERSEDED).glob("*/*/*")
+        assert len(list(kept)) == 2 * len(ASSETS)
+
+    as_in_another_store(monkeypatch)
+    assert content() == before
+    assert values(layer_inventory(lake), "folder_date", "files") == [
+        (date(2026, 4, day), day) for day in (1, 2) for _ in ASSETS * 2
+    ]
