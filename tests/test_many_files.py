@@ -214,3 +214,11 @@ def test_tasks_swap_many_folders_and_finish_after_a_crash(spark, lake, monkeypat
     assert values(layer_inventory(lake), "folder_date", "files") == [
         (date(2026, 4, day), day) for day in (1, 2) for _ in ASSETS * 2
     ]
+
+
+def test_archived_ids_are_not_broadcast_on_an_estimate(spark, lake, monkeypatch, capsys):
+    raw.archive_by_asset(triaged(answers(spark)), lake.asset_archive)
+    monkeypatch.setattr(layers.AssetDayLayer, "append", lambda _, rows: rows.explain())
+    raw.archive_by_asset(triaged(answers(spark, 10)), lake.asset_archive)
+    plan = capsys.readouterr().out
+    assert "LeftAnti" in plan and "Broadcast" not in plan
