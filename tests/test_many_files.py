@@ -5,6 +5,8 @@ All answers are made up.
 
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrameReader
@@ -222,3 +224,29 @@ def test_archived_ids_are_not_broadcast_on_an_estimate(spark, lake, monkeypatch,
     raw.archive_by_asset(triaged(answers(spark, 10)), lake.asset_archive)
     plan = capsys.readouterr().out
     assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
+def test_the_records_are_searched_for_new_keys_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+    body = envelope({"id": "a", "listingTier": "gold", "Source": "taken"})
+
+    def counted(_):
+        reads.add(1)
+        return body
+
+    documents = spark.range(1).select(
+        F.lit(at("2026-04-01")).alias("ingestion_timestamp"),
+        F.udf(counted).asNondeterministic()("id").alias("document"),
+    )
+    assert "listing_tier" in transform.open_records(documents, lake).columns
+    assert values(lake.quarantine("keys").read(), "field_name") == [("Source",)]
+    assert reads.value == 1
+
+
+@pytest.mark.parametrize(("sizes", "is_plain"), [([3], True), ([9000], False), ([3, 9000], False)])
+def test_only_tiny_parquet_files_are_written_plainly(tmp_path, sizes, is_plain):
+    path, pieces = str(tmp_path / "rows"), [pa.record_batch({"n": range(size)}) for size in sizes]
+    mounted.write_parquet(path, iter(pieces))
+    assert pq.read_table(path) == pa.Table.from_batches(pieces)
+    column = pq.read_metadata(path).row_group(0).column(0)
+    assert (column.compression == "UNCOMPRESSED", not column.is_stats_set) == (is_plain, is_plain)
