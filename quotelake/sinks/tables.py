@@ -139,6 +139,9 @@ class Table:
         materialize it if it is costly.
         """
         stored = self.prepare(rows.schema)
+        if not self.partitions():
+            self._write(stored.limit(0).unionByName(rows, allowMissingColumns=True), replace=False)
+            return
         # Many stored rows may share a key, above all the null key, so the join is salted.
         spread = F.hash(*self.cluster_by, self.timed_by or self.partition_by)
         salt = F.pmod(spread, F.lit(shuffle_partitions(self.spark))).alias("_salt")

@@ -155,3 +155,16 @@ def test_the_next_writer_finishes_a_replacement_that_lost_a_partition(spark, tab
     assert prices(table) == [2.0, 3.0, 4.0, 5.0, 7.0, 8.0]
     table.replace_rows(correction, ["id"])
     assert prices(table) == [2.0, 3.0, 4.0, 5.0, 7.0, 8.0]
+
+
+def test_replacing_rows_of_an_empty_table_computes_them_once(spark, lake):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(asset):
+        reads.add(1)
+        return asset
+
+    rows = history(spark, ROWS).withColumn("id", F.udf(counted).asNondeterministic()("id"))
+    lake.history.replace_rows(rows.where("id != ''"), ["id"])
+    assert prices(lake.history) == [1.0, 2.0, 3.0, 4.0, 5.0]
+    assert reads.value == len(ROWS)
