@@ -64,3 +64,12 @@ def test_fetching_looks_up_each_attempts_outcome_once(spark, lookup_sizes):
     (page,) = bulk.fetch_whole_attempts(PAGED.as_runs(spark), service).collect()
     assert page.succeeded
     assert lookup_sizes == {1}
+
+
+def test_runs_are_not_broadcast_by_their_size_on_disk(spark, tmp_path, monkeypatch, capsys):
+    PAGED.as_runs(spark).write.parquet(str(tmp_path / "runs"))
+    runs = spark.read.parquet(str(tmp_path / "runs"))
+    monkeypatch.setattr(bulk, "materialize", lambda attempts: attempts)
+    bulk.check_attempts(frame(spark, [ANSWER], PAGES_SCHEMA), runs).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
