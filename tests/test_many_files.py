@@ -250,3 +250,17 @@ def test_only_tiny_parquet_files_are_written_plainly(tmp_path, sizes, is_plain):
     assert pq.read_table(path) == pa.Table.from_batches(pieces)
     column = pq.read_metadata(path).row_group(0).column(0)
     assert (column.compression == "UNCOMPRESSED", not column.is_stats_set) == (is_plain, is_plain)
+
+
+@pytest.mark.parametrize(("n_rows", "is_fetched_whole"), [(3, True), (50_000, False)])
+def test_only_small_files_are_fetched_whole(tmp_path, monkeypatch, n_rows, is_fetched_whole):
+    path, rows, sources = str(tmp_path / "rows"), pa.table({"n": range(n_rows)}), []
+
+    def noted(source, open_parquet=pq.ParquetFile):
+        sources.append(isinstance(source, pa.BufferReader))
+        return open_parquet(source)
+
+    pq.write_table(rows, path)
+    monkeypatch.setattr(pq, "ParquetFile", noted)
+    assert pa.Table.from_batches(mounted.read_parquet(path)) == rows
+    assert sources == [is_fetched_whole]
