@@ -3,10 +3,10 @@
 1. *Winnowing.* Each window of `min_words` words picks its least hashed run of about half as many
    words as its anchor. Equal windows pick the same anchor, and neighbouring ones mostly do too.
 2. *Seeds.* Only where an anchor occurs more than once are the words on either side fetched.
-3. *Extension.* Each seed is joined with its anchor's earliest seed and extended both ways, word
-   by word. Windows that this does not reach become seeds of their own in a second join, since a
-   document other than the earliest may hold them. Seeds with the same words take part in that
-   join once, in the first document that has them; in later ones they are repeats as a whole.
+3. *Extension.* Seeds with the same words are one *wording*. Each wording is joined with its
+   anchor's earliest one and extended both ways, word by word. Windows that this does not reach
+   become anchors of their own in a second join, since a document other than the earliest may hold
+   them. What is found holds for a wording's first document; later ones repeat it as a whole.
 4. Matches of `min_words` or more are chained into maximal repeats.
 
 A seed meets one partner, so a passage in n documents costs n rows. A word is in a repeat exactly
@@ -68,26 +68,17 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     if min_words < 1:
         raise ValueError("a repeat needs a word at least")
     anchor_words = min_words // 2 + 1
-    flank = min_words - anchor_words
     spark, texts = docs.sparkSession, texts_of(docs).dropna(subset="doc_id")
     with session_settings(spark, _SMALL_BATCHES), workspace(spark) as stage:
-        seeds = stage(_seeds(texts, min_words, anchor_words, stage))
-        extended = _with_earliest(seeds, ["place", "before", "after"], stage).withColumns(
-            {"left": _agreement("before", flank), "right": _agreement("after", flank)}
-        )
-        extended = stage(
-            extended.select(
-                *_DOCUMENT,
-                F.col("earliest.doc_id").alias("source_doc_id"),
-                F.expr("place - left").alias("start"),
-                (F.expr("place + right") + anchor_words).alias("stop"),
-                _stray(anchor_words, flank).alias("stray"),
-            )
+        wording = F.xxhash64(F.size("before"), "before", "anchor", "after")
+        seeds = stage(_seeds(texts, min_words, anchor_words, stage).withColumn("wording", wording))
+        known = stage(_repeated_wordings(seeds, min_words, anchor_words, stage))
+        placed = lookup(seeds.select(*_DOCUMENT, "place", "wording"), known, ["wording"], "seeds")
+        found = F.expr("if(first_doc_id < doc_id, array(whole), matches)")
+        matches = placed.select(*_DOCUMENT, "place", F.inline(found)).withColumns(
+            {edge: F.col("place") + F.col(edge) for edge in ("start", "stop")}
         )
-        strays = extended.where(F.isnotnull("stray")).select(*_DOCUMENT, "stray.*")
-        matches = extended.drop("stray").unionByName(_stray_matches(strays, min_words, stage))
-        is_repeat = F.expr("source_doc_id < doc_id") & (F.expr("stop - start") >= min_words)
-        return settle(_chained(matches.where(is_repeat)))
+        return settle(_chained(matches))
 
 
 def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -146,59 +137,72 @@ def _agreement(side: str, flank: int) -> Column:
     return length
 
 
-def _stray(anchor_words: int, flank: int) -> Column:
-    """A seed that its match does not cover: its span, its `wording` and the windows left over."""
-    before, after = F.size("before"), F.size("after")
-    stray = F.struct(
-        F.xxhash64(before, "before", "anchor", "after").alias("wording"),
-        (F.col("place") - before).alias("start"),
-        (F.col("place") + anchor_words + after).alias("stop"),
-        _unreached_windows(flank).alias("unreached"),
+def _repeated_wordings(
+    seeds: DataFrame, min_words: int, anchor_words: int, stage: Stage
+) -> DataFrame:
+    """Per wording, its `matches` in its first document, and its match as a `whole` in later ones.
+
+    Matches count words from the anchor. Wordings that repeat nothing anywhere are left out.
+    """
+    wordings = stage(
+        seeds.groupBy("wording", "anchor", "before", "after").agg(
+            F.min("doc_id").alias("doc_id"), F.count("*").alias("seeds")
+        )
+    )
+    whole = _match(
+        F.least("doc_id", F.array_min("matches.source_doc_id")), F.col("start"), F.col("stop")
+    )
+    span = {"start": -F.size("before"), "stop": anchor_words + F.size("after")}
+    return (
+        wordings.withColumns(span)
+        .join(_earlier_matches(wordings, min_words, anchor_words, stage), "wording", "left")
+        .where("seeds > 1 OR matches IS NOT NULL")
+        .select(
+            "wording",
+            "seeds",
+            F.col("doc_id").alias("first_doc_id"),
+            "matches",
+            whole.alias("whole"),
+        )
     )
-    return F.when((F.col("left") < before) | (F.col("right") < after), stray)
 
 
-def _stray_matches(strays: DataFrame, min_words: int, stage: Stage) -> DataFrame:
-    """What earlier documents hold of the strays. The windows of one wording are looked up once."""
-    wordings = stage(
-        strays.groupBy("wording").agg(
-            F.min("doc_id").alias("doc_id"),
-            F.count("*").alias("seeds"),
-            F.first("unreached").alias("unreached"),
+def _earlier_matches(
+    wordings: DataFrame, min_words: int, anchor_words: int, stage: Stage
+) -> DataFrame:
+    """Per wording, the `matches` that documents before its first one hold, if there are any."""
+    flank = min_words - anchor_words
+    extended = _with_earliest(wordings.drop("seeds"), ["before", "after"], stage).withColumns(
+        {"left": _agreement("before", flank), "right": _agreement("after", flank)}
+    )
+    reach = _match(F.col("earliest.doc_id"), -F.col("left"), anchor_words + F.col("right"))
+    extended = stage(
+        extended.select(
+            "wording", "doc_id", reach.alias("match"), _unreached_windows(flank).alias("unreached")
         )
     )
-    windows = wordings.select("wording", "doc_id", F.inline("unreached"))
-    held = (
-        _with_earliest(windows, [], stage)
-        .where("earliest.doc_id < doc_id")
+    windows = extended.select("wording", "doc_id", F.inline("unreached"))
+    window = _match(F.col("earliest.doc_id"), F.col("start"), F.col("start") + min_words)
+    held = _with_earliest(windows, [], stage).select("wording", "doc_id", window.alias("match"))
+    return (
+        held.unionByName(extended.drop("unreached"))
+        .where("match.source_doc_id < doc_id")
+        .where(F.expr("match.stop - match.start") >= min_words)
         .groupBy("wording")
-        .agg(F.collect_list(F.struct("earliest.doc_id", "offset")).alias("held"))
+        .agg(F.collect_list("match").alias("matches"))
     )
-    known = wordings.selectExpr("wording", "doc_id AS first_doc_id", "seeds")
-    known = stage(known.join(held, "wording", "left").where("seeds > 1 OR held IS NOT NULL"))
 
-    def match(source: Column, start: Column, stop: Column) -> Column:
-        return F.struct(source.alias("source_doc_id"), start.alias("start"), stop.alias("stop"))
 
-    def window_match(window: Column) -> Column:
-        start = F.col("start") + window["offset"]
-        return match(window["doc_id"], start, start + min_words)
-
-    source = F.least("first_doc_id", F.array_min("held.doc_id"))
-    whole = F.array(match(source, F.col("start"), F.col("stop")))
-    matches = F.when(F.expr("first_doc_id < doc_id"), whole).otherwise(
-        F.transform("held", window_match)
-    )
-    return lookup(strays, known, ["wording"], "seeds").select(*_DOCUMENT, F.inline(matches))
+def _match(source: Column, start: Column, stop: Column) -> Column:
+    return F.struct(source.alias("source_doc_id"), start.alias("start"), stop.alias("stop"))
 
 
 def _unreached_windows(flank: int) -> Column:
-    """A seed's windows that its match does not cover: each as an anchor, and its `offset`."""
+    """A wording's windows that its match does not cover: each as an anchor, and its `start`."""
 
     def window(lead: Column) -> Column:
         words = F.slice("before", 1, lead), F.col("anchor"), F.slice("after", 1, flank - lead)
-        offset = F.size("before") - lead
-        return F.struct(F.xxhash64(*words).alias("anchor"), offset.alias("offset"))
+        return F.struct(F.xxhash64(*words).alias("anchor"), (-lead).alias("start"))
 
     def is_unreached(lead: Column) -> Column:
         return (lead > F.col("left")) | (flank - lead > F.col("right"))

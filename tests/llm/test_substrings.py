@@ -89,3 +89,22 @@ def test_copies_of_an_edited_passage_add_no_windows_to_look_up(spark, monkeypatc
         found = values(spans, "doc_id", "start", "stop", "source_doc_id")
         assert found == list(all_repeats(texts, 13))
     assert 0 < sizes[0] == sizes[1]
+
+
+def test_each_further_copy_of_a_seed_is_joined_once(spark, monkeypatch):
+    lookup, passage = substrings.lookup, prose("passage", 300)
+
+    def join_sizes(copies):
+        sizes = []
+
+        def counted(*args):
+            joined = lookup(*args)
+            sizes.append(joined.count())
+            return joined
+
+        monkeypatch.setattr(substrings, "lookup", counted)
+        repeated_spans(documents(spark, enumerate([passage, *[edited(passage, 1, 8)] * copies])))
+        return sizes
+
+    grown = [many > few for few, many in zip(join_sizes(2), join_sizes(70), strict=True)]
+    assert grown.count(True) == 1
