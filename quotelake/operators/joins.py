@@ -10,6 +10,10 @@ from quotelake.session import shuffle_partitions
 
 MAX_SALTS = 64
 
+# Keys of this many `_key_bytes` make a hash table of about 10 MB, Spark's default broadcast limit.
+_MAX_BROADCAST_KEY_BYTES = 4 * 2**20
+_BYTES_PER_ENTRY = 64
+
 
 def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Like `left.join(right, keys, how)`, except that null matches null."""
@@ -40,14 +44,28 @@ def not_yet_stored(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) ->
     """The rows of `batch`, which has one row per key, whose key `stored` lacks.
 
     An anti join cannot broadcast its left side, so on its own it would shuffle all of `stored`
-    for the smallest batch. Finding the matches first lets Spark broadcast a batch that is under
-    its size threshold and stream the table past it. For a larger batch, the stored keys are made
-    distinct before they are joined, so none is heavy.
+    for the smallest batch. Finding the matches first lets Spark broadcast a small batch and stream
+    the table past it. For a larger batch, the stored keys are made distinct before they are joined,
+    so none is heavy.
+
+    The batch's keys are read at once, to measure them. Spark takes them for a share of compressed
+    rows, and by that estimate would build many times its broadcast limit on the driver.
     """
-    matches = join_on_equal(stored.select(*keys).distinct(), batch.select(*keys), keys, "left_semi")
+    known, wanted = stored.select(*keys).distinct(), batch.select(*keys)
+    if _key_bytes(wanted) <= _MAX_BROADCAST_KEY_BYTES:
+        matches = join_on_equal(known, wanted, keys, "left_semi")
+    else:
+        # Spark could move a semi join ahead of `distinct`, where a heavy key would fill one task.
+        matches = join_on_equal(known, wanted.hint("merge"), keys, "inner").hint("merge")
     return join_on_equal(batch, matches, keys, "left_anti")
 
 
+def _key_bytes(keys: DataFrame) -> int:
+    """The size of `keys` as text, with an allowance for each one's entry in a hash table."""
+    text = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    return keys.agg(F.sum(F.octet_length(text) + _BYTES_PER_ENTRY)).first()[0] or 0
+
+
 def with_group_figure(
     rows: DataFrame,
     keys: Sequence[str],
