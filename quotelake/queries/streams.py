@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotelake.lake import Lake
 from quotelake.queries import sql_parts as sql
-from quotelake.schemas import HISTORY_COLUMNS, RAW_PATH, RECORD_NO, RESPONSE_ID
+from quotelake.schemas import HISTORY_COLUMNS, RECORD_NO, RESPONSE_ID
 from quotelake.sources.datasets import read_dataset, stream_dataset
 from quotelake.streaming import ingest, monitors, quotes
 
@@ -15,7 +15,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark)
     lake.history.append(read_dataset(spark, data_dir, "asset_history"))
     ingest.ingest_raw_files(stream_dataset(spark, data_dir, "raw_files"), lake).awaitTermination()
-    return lake.history.read().where(F.isnotnull(RAW_PATH)).select(*HISTORY_COLUMNS)
+    return ingest.ingested_raw_rows(lake).select(*HISTORY_COLUMNS)
 
 
 INCREMENTAL_INGEST_SQL = f"FROM {sql.RAW_HISTORY_ROWS} ANTI JOIN asset_history USING (source_file)"

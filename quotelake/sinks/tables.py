@@ -12,7 +12,13 @@ from quotelake.folders import Folder
 from quotelake.functions.times import utc_date
 from quotelake.operators.joins import join_on_equal, not_yet_stored
 from quotelake.schemas import UTC_DAY
-from quotelake.session import cached, materialized, session_settings, shuffle_partitions
+from quotelake.session import (
+    cached,
+    many_small_files,
+    materialized,
+    session_settings,
+    shuffle_partitions,
+)
 from quotelake.sinks.partitioned import NULL_PARTITION, partition_name, write_partitioned
 from quotelake.sinks.staging import finish_interrupted, staged_change
 
@@ -29,6 +35,11 @@ def id_bucket(key: str = "id", buckets: int = 8) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
+def file_time() -> Column:
+    """When a row's file was written, in microseconds. A filter on this skips whole files."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
 def _partition_clause(levels: Sequence[str], folder: Sequence[str]) -> str:
     values = ("NULL" if name == NULL_PARTITION else f"'{name}'" for name in folder)
     return f"PARTITION ({', '.join(map('{} = {}'.format, levels, values))})"
@@ -100,6 +111,18 @@ class Table:
         """The partitions that `rows` belong to. There are at most as many as days or buckets."""
         return _partition_names(rows, F.col(self.partition_by))
 
+    def partitions_written_since(self, time: int) -> dict[str, int]:
+        """The partitions whose newest `file_time` is `time` or later, each with that time.
+
+        This is told from the list of files; none is opened.
+        """
+        folder = F.regexp_extract("path", f".*/{self.partition_by}=([^/]*)/", 1)
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        with many_small_files(self.spark):
+            files = reader.load(self.location).where(file_time() >= time)
+            newest = dict(files.groupBy(folder).agg(F.max(file_time())).collect())
+        return {name: newest[name] for name in self.partitions() if name in newest}
+
     def within(self, partitions: Collection[str]) -> Column:
         """A filter that prunes the table to `partitions`."""
         return _among(F.col(self.partition_by), partitions)

@@ -25,7 +25,7 @@ from quotelake.operators.snapshots import (
 from quotelake.plans.quarantine import quarantine_raw_files, quarantine_responses
 from quotelake.schemas import LINEAGE_COLUMNS, RAW_PATH, RECORD_NO, RESPONSE_ID
 from quotelake.session import cached, materialized
-from quotelake.sinks.tables import Table, id_bucket
+from quotelake.sinks.tables import Table, file_time, id_bucket
 from quotelake.sources.service import each_response_once
 from quotelake.streaming.runner import start
 
@@ -61,6 +61,20 @@ def load_raw_file_batch(raw_files: DataFrame, lake: Lake, batch_id: int) -> None
             lake.history.append_missing(rows_of(files), [RAW_PATH, RECORD_NO])
 
 
+def ingested_raw_rows(lake: Lake) -> DataFrame:
+    """The history rows with a RAW_PATH that were written since `ingest_raw_files` first ran.
+
+    The ledger's first mark precedes the stream's first write, so older files are not opened.
+    """
+    began = min(map(int, _ledger_marks(lake).names()), default=0)
+    return lake.history.read().where((file_time() >= began) & F.isnotnull(RAW_PATH))
+
+
+def _ledger_marks(lake: Lake) -> Folder:
+    """Named by the newest `file_time` in history before each batch, or 0 if it was empty."""
+    return Folder(lake.spark, lake.path("checkpoints/loaded_file_names"))
+
+
 def _name_bucket() -> Column:
     return id_bucket("source_file", _NAME_BUCKETS).alias("bucket")
 
@@ -68,13 +82,13 @@ def _name_bucket() -> Column:
 def _update_name_ledger(history: DataFrame, lake: Lake) -> Table:
     """The base names that other jobs loaded. Only history files that are new are opened."""
     ledger = lake.table("loaded_file_names", "bucket", "source_file")
-    marks = Folder(lake.spark, lake.path("checkpoints/loaded_file_names"))
-    written_at = F.unix_micros("_metadata.file_modification_time")
-    unseen = history.where(written_at >= max(map(int, marks.names()), default=0))
+    marks = _ledger_marks(lake)
+    since = max(map(int, marks.names()), default=0)
+    changed = lake.history.partitions_written_since(since)
+    unseen = history.where(lake.history.within(changed) & (file_time() >= since))
     names = unseen.where(F.isnull(RAW_PATH)).select("source_file", _name_bucket()).dropna()
     ledger.append_missing(names.distinct(), ["source_file"])
-    if newest := unseen.agg(F.max(written_at)).first()[0]:
-        marks.mark(str(newest))
+    marks.mark(str(max(changed.values(), default=since)))
     return ledger
 
 
