Replay the pages once in archive_by_run

Symptom: archive_by_run shuffled every answer's body about nine times.
Evidence: The pages were matched to runs and deduplicated anew for judging the attempts and for each of the two writes, and each write joined the pages of all attempts: nine shuffles of about 1.1 MB at sf0.1.
Fix: Keep the replayed pages in temporary Parquet for the length of the job, and give each write only the pages of its own attempts. No broadcast or cache is added.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 808 -> 731 s, shuffle 1.12 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 27 -> 35 s, peak JVM execution memory of a task 136 -> 75 MB; at 6 GB of input CPU 2034 -> 2047 s, shuffle 6.67 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 2.54 GB, longest task 111 -> 118 s, peak JVM execution memory of a task 308 -> 375 MB; with hot keys, at 1 GB of input CPU 848 -> 765 s, shuffle 1.12 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.43 GB, longest task 46 -> 25 s, peak JVM execution memory of a task 136 -> 75 MB.

@@ -21,7 +21,7 @@ from quotelake.schemas import (
     RECORD_NO,
     RESPONSE_ID,
 )
-from quotelake.session import many_small_files, materialize
+from quotelake.session import many_small_files, materialize, materialized
 from quotelake.sinks import raw
 from quotelake.sinks.processed import processed_layer, read_processed
 from quotelake.sinks.refined import refined_reader, write_refined
@@ -185,9 +185,11 @@ def archive_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     location = Lake.scratch(spark).run_archive
     runs = read_dataset(spark, data_dir, "ingest_runs")
     pages = RecordedService(read_dataset(spark, data_dir, "bulk_responses")).fetch_pages(runs)
-    attempts = bulk.check_attempts(pages, runs)
-    bulk.archive_attempts(pages, attempts.where("attempt_no <= 1"), location)
-    bulk.archive_attempts(pages, attempts.where("attempt_no > 1"), location)
+    # Every read of replayed pages would shuffle all their bodies again.
+    with materialized(pages) as fetched:
+        attempts = bulk.check_attempts(fetched, runs)
+        for turn in ("attempt_no <= 1", "attempt_no > 1"):
+            bulk.archive_attempts(fetched.where(turn), attempts.where(turn), location)
     return raw.read_run_archive(spark, location).select(
         "response_id", "run_id", "attempt_no", "page_no", "run_date", "run_stamp", "body"
     )
