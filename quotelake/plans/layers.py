@@ -4,10 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotelake.functions.times import utc_date
 from quotelake.lake import Lake
 from quotelake.schemas import DATA_FILE, UTC_DAY
+from quotelake.sinks.layers import AssetDayLayer
 from quotelake.sinks.processed import processed_layer
 from quotelake.sinks.raw import asset_layer
 
@@ -35,12 +37,9 @@ def layer_inventory(lake: Lake) -> DataFrame:
     """The rows, time span and data files of each layer, asset and day."""
     raw = asset_layer(lake.spark, lake.asset_archive)
     processed = processed_layer(lake.spark, lake.processed)
-    rows = raw.scan().select(F.lit("raw").alias("layer"), "asset_id_param", "fetched_at", DATA_FILE)
+    rows = _assets_and_times(raw, "raw", "fetched_at")
     if processed.has_data():
-        records = processed.scan()
-        rows = rows.union(
-            records.select(F.lit("processed"), "asset_id_param", "ingestion_timestamp", DATA_FILE)
-        )
+        rows = rows.union(_assets_and_times(processed, "processed", "ingestion_timestamp"))
     dated = rows.withColumn("folder_date", utc_date("fetched_at"))
     return dated.groupBy(*FOLDER_KEY).agg(
         F.count("*").alias("stored_rows"),
@@ -48,3 +47,8 @@ def layer_inventory(lake: Lake) -> DataFrame:
         F.max("fetched_at").alias("last_at"),
         F.count_distinct(DATA_FILE).alias("files"),
     )
+
+
+def _assets_and_times(layer: AssetDayLayer, name: str, instant: str) -> DataFrame:
+    columns = StructType.fromDDL(f"asset_id_param string, {instant} timestamp")
+    return layer.scan_columns(columns).withColumn("layer", F.lit(name))
